@@ -1,0 +1,134 @@
+"""What a watermarked stream keeps and drops when ticks arrive in deliveries.
+
+A stream processes deliveries (micro-batches) in arrival order.  Before
+delivery ``k`` the watermark is the greatest event time of the earlier
+deliveries minus the delay.  A tick of delivery ``k`` is dropped from every
+window whose end is at or before that watermark and still counts in its
+other windows; a window is final once its end is at or before the last
+watermark.
+
+This module computes those outcomes for a whole table as ordinary batch
+jobs, to size a watermark or audit a stream's reported drop counts before
+deploying it.  The drop decision depends only on a window end and the
+delivery's watermark, so ticks are first reduced to partial aggregates per
+``(key, minute, delivery)``; windows are expanded from those partials, never
+from single ticks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, WATERMARK_DELAY_US, Horizon
+from tickfeatures.functions.columns import minute_start_micros
+from tickfeatures.operators.joins import small_side
+from tickfeatures.operators.windows import window_ends
+
+HOUR_US = 3_600_000_000
+
+
+def hourly_delivery(received_at: str = "received_at") -> Column:
+    """Delivery of a frame when the feed lands one batch per UTC hour of arrival."""
+    us = F.unix_micros(received_at)
+    return us - F.pmod(us, F.lit(HOUR_US))
+
+
+def delivery_watermarks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+    """``delivery, watermark_us`` - the watermark in force while each delivery is processed.
+
+    Null for the first delivery.  One row per delivery, so the window over
+    them is small whatever the data volume.
+    """
+    per = ticks.groupBy("delivery").agg(F.max(F.unix_micros("ts")).alias("_max"))
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    return per.select("delivery", (F.max("_max").over(earlier) - F.lit(delay_us)).alias("watermark_us"))
+
+
+def _partials(ticks: DataFrame, keys: list[str]) -> DataFrame:
+    return ticks.groupBy(*keys, minute_start_micros("ts").alias("minute_start"), "delivery").agg(
+        F.count("*").alias("tick_count"),
+        F.sum(F.col("price").cast("double")).alias("price_sum"),
+        F.max("price").alias("price_max"),
+        F.min("price").alias("price_min"),
+    )
+
+
+def assignments(
+    ticks: DataFrame,
+    horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
+    keys: Sequence[str] = ("ticker",),
+    delay_us: int = WATERMARK_DELAY_US,
+) -> DataFrame:
+    """Window assignments of delivered ticks, aggregated per (key, minute, delivery, window).
+
+    ``ticks`` has ``*keys, ts, price, delivery``.  Returns ``fg_name, *keys,
+    timestamp`` (window end), ``tick_count, price_sum, price_max,
+    price_min`` and ``dropped`` (the window had closed before the delivery).
+    """
+    k = list(keys)
+    parts = _partials(ticks, k).join(small_side(delivery_watermarks(ticks, delay_us)), "delivery")
+    out = None
+    for h in horizons:
+        a = parts.select(
+            F.lit(h.name).alias("fg_name"), *k, "delivery", "watermark_us", "tick_count", "price_sum",
+            "price_max", "price_min",
+            F.explode(window_ends(F.col("minute_start"), MINUTE_US, h)).alias("timestamp"),
+        ).withColumn("dropped", F.coalesce(F.col("timestamp") <= F.col("watermark_us"), F.lit(False)))
+        out = a if out is None else out.unionByName(a)
+    return out
+
+
+def surviving_features(
+    ticks: DataFrame,
+    horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
+    keys: Sequence[str] = ("ticker",),
+    delay_us: int = WATERMARK_DELAY_US,
+) -> DataFrame:
+    """The rows a stream emits: closed windows, from the ticks it did not drop."""
+    k = list(keys)
+    final_wm = ticks.agg(F.max(F.unix_micros("ts"))).first()[0]
+    a = assignments(ticks, horizons, k, delay_us).where(~F.col("dropped"))
+    if final_wm is None:
+        a = a.where(F.lit(False))
+    else:
+        a = a.where(F.col("timestamp") <= F.lit(final_wm - delay_us))
+    return a.groupBy("fg_name", *k, "timestamp").agg(
+        (F.sum("price_sum") / F.sum("tick_count")).cast("float").alias("price_avg"),
+        F.max("price_max").alias("price_max"),
+        F.min("price_min").alias("price_min"),
+    )
+
+
+def dropped_counts(
+    ticks: DataFrame,
+    horizons: Sequence[Horizon] = REFERENCE_HORIZONS,
+    keys: Sequence[str] = ("ticker",),
+    delay_us: int = WATERMARK_DELAY_US,
+) -> DataFrame:
+    """Per horizon: dropped (tick, window) pairs and ticks dropped from at least one window.
+
+    A tick's windows end after its minute, so a tick is dropped from some
+    window exactly when the first window end of its minute is at or before
+    its delivery's watermark.  Horizons without drops report zeros.
+    """
+    k = list(keys)
+    a = assignments(ticks, horizons, k, delay_us)
+    pairs = a.groupBy("fg_name").agg(F.sum(F.when(F.col("dropped"), F.col("tick_count"))).alias("dropped"))
+    parts = _partials(ticks, k).join(small_side(delivery_watermarks(ticks, delay_us)), "delivery")
+    late = None
+    for h in horizons:
+        first_end = window_ends(F.col("minute_start"), MINUTE_US, h)[0]
+        hit = F.coalesce(first_end <= F.col("watermark_us"), F.lit(False))
+        x = parts.agg(F.sum(F.when(hit, F.col("tick_count"))).alias("late_ticks")).select(
+            F.lit(h.name).alias("fg_name"), "late_ticks"
+        )
+        late = x if late is None else late.unionByName(x)
+    names = ticks.sparkSession.createDataFrame([(h.name,) for h in horizons], "fg_name string")
+    return names.join(pairs, "fg_name", "left").join(late, "fg_name", "left").select(
+        "fg_name",
+        F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
+        F.coalesce("late_ticks", F.lit(0)).cast("long").alias("late_ticks"),
+    )
