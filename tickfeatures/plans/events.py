@@ -34,9 +34,10 @@ EVENTS_USER_PRICE_5_MIN_SQL = window_sql(_USER_TICKS_SQL, 5, 1, key="user_id")
 
 # Events rendered as frames and decoded again.
 EVENTS_FRAMES_ROUNDTRIP_SQL = """
-SELECT event_id AS frame_id, lower(trim(event_type)) AS ticker, timezone('UTC', ts) AS ts,
+SELECT DISTINCT ON (event_id) event_id AS frame_id, lower(trim(event_type)) AS ticker, timezone('UTC', ts) AS ts,
        CAST(value AS FLOAT) AS price
 FROM events WHERE event_type IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+ORDER BY event_id, ts, event_type, value
 """
 
 
