@@ -18,7 +18,7 @@ skipped by the parser.
 
 Rows sharing a ``frame_id`` are copies of one message and decode identically,
 so duplicates are removed after decoding, on the narrow decoded rows rather
-than the raw text.
+than the raw text.  The JSON text is parsed once per row (see :func:`once`).
 """
 
 from __future__ import annotations
@@ -51,10 +51,9 @@ TICK_COLUMNS = ("frame_id", "ticker", "ts", "price")
 
 
 def parse_frame(value: str | Column) -> Column:
-    """The frame's fields as a struct, or null unless the text is one JSON object."""
+    """The frame text as a JSON array of one element (an empty or longer array, or null, is not one object)."""
     v = F.col(value) if isinstance(value, str) else value
-    wrapped = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(FRAME_FIELDS), JSON_OPTIONS)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(FRAME_FIELDS), JSON_OPTIONS)
 
 
 def message_type(fields: Column) -> Column:
@@ -63,59 +62,76 @@ def message_type(fields: Column) -> Column:
     return F.when(F.schema_of_variant(t) == "STRING", F.variant_get(t, "$", "string"))
 
 
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    The expressions are produced by a generator, which the optimizer does not
+    inline into later filters and projections; a costly parse referenced by
+    several derived columns is therefore not repeated for each of them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def classify_frames(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoding outcome to every frame row.
 
     Adds ``msg_type`` (lower case), ``outcome`` (tick, skip or reject),
-    ``reason`` (rejects only) and the tick fields ``ticker``, ``ts`` and
-    ``price`` (ticks only).  All other input columns are kept.
+    ``reason`` (rejects only), ``is_object`` and the tick fields ``ticker``,
+    ``ts`` and ``price`` (ticks only).  All other input columns are kept.
     """
-    parsed = frames.withColumn("_f", parse_frame(value_col))
-    f = F.col("_f")
-    raw_type = message_type(f)
-    ts = event_time_from_text(f.getField("time"))
-    price = finite_price_from_text(f.getField("price"))
-    product = f.getField("product_id")
+    a = F.col("_a")
+    parsed = once(frames, _a=parse_frame(value_col))
+    f = F.when(F.size(a) == 1, F.get(a, 0))
+    fields = once(
+        parsed,
+        _object=f.isNotNull(),
+        _type=message_type(f),
+        _ts=event_time_from_text(f.getField("time")),
+        _price=finite_price_from_text(f.getField("price")),
+        _product=f.getField("product_id"),
+    )
+    v = F.col(value_col)
+    obj, mtype = F.col("_object"), F.lower("_type")
     reason = (
-        F.when(F.col(value_col).isNull(), F.lit(None))
-        .when(f.isNull(), F.lit("malformed_json"))
-        .when(raw_type.isNull(), F.lit("missing_type"))
-        .when(F.lower(raw_type) != "ticker", F.lit(None))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(price.isNull(), F.lit("bad_price"))
-        .when(product.isNull(), F.lit("missing_product"))
+        F.when(v.isNull(), F.lit(None))
+        .when(~obj, F.lit("malformed_json"))
+        .when(mtype.isNull(), F.lit("missing_type"))
+        .when(mtype != "ticker", F.lit(None))
+        .when(F.col("_ts").isNull(), F.lit("bad_time"))
+        .when(F.col("_price").isNull(), F.lit("bad_price"))
+        .when(F.col("_product").isNull(), F.lit("missing_product"))
     )
-    is_tick = F.col(value_col).isNotNull() & f.isNotNull() & (F.lower(raw_type) == "ticker")
-    out = (
-        parsed.withColumn("msg_type", F.lower(raw_type))
-        .withColumn("reason", reason.cast("string"))
-        .withColumn(
-            "outcome",
-            F.when(F.col("reason").isNotNull(), "reject").when(is_tick, "tick").otherwise("skip"),
-        )
+    is_tick = v.isNotNull() & obj & (mtype == "ticker")
+    out = fields.withColumn("reason", reason.cast("string")).withColumn(
+        "outcome", F.when(F.col("reason").isNotNull(), "reject").when(is_tick, "tick").otherwise("skip")
     )
     tick = F.col("outcome") == "tick"
-    return (
-        out.withColumn("ticker", F.when(tick, normalise_ticker(product)))
-        .withColumn("ts", F.when(tick, ts))
-        .withColumn("price", F.when(tick, price))
-        .withColumn("is_object", f.isNotNull())
-        .drop("_f")
+    return out.select(
+        *frames.columns,
+        mtype.alias("msg_type"),
+        "reason",
+        "outcome",
+        F.when(tick, normalise_ticker("_product")).alias("ticker"),
+        F.when(tick, F.col("_ts")).alias("ts"),
+        F.when(tick, F.col("_price")).alias("price"),
+        obj.alias("is_object"),
     )
 
 
 def decode_ticks(frames: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Valid ticks, one row per ``frame_id``: ``frame_id, ticker, ts, price``.
 
-    ``extra`` names further frame columns to carry (e.g. ``received_at``);
-    they must be equal across copies of a frame.
+    ``extra`` names further frame columns to carry (e.g. ``received_at``).
+    Rows sharing a ``frame_id`` are copies of one message, so they decode to
+    equal rows and a plain ``distinct`` - a hash aggregation on the narrow
+    decoded columns, partially applied before the shuffle - removes them.
     """
     cols = list(TICK_COLUMNS) + list(extra)
     return (
         classify_frames(frames.select("frame_id", "value", *extra))
         .where(F.col("outcome") == "tick")
         .select(*cols)
-        .dropDuplicates(["frame_id"])
+        .distinct()
     )
 
 
@@ -125,7 +141,7 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
         classify_frames(frames.select("frame_id", "value"))
         .where(F.col("outcome") == "reject")
         .select("frame_id", "reason", "value")
-        .dropDuplicates(["frame_id"])
+        .distinct()
     )
 
 
@@ -145,7 +161,7 @@ def message_type_counts(frames: DataFrame) -> DataFrame:
     c = classify_frames(frames.select("frame_id", "value")).where("is_object")
     return (
         c.select("frame_id", "msg_type")
-        .dropDuplicates(["frame_id"])
+        .distinct()
         .groupBy("msg_type")
         .agg(F.count("*").alias("frames"))
     )

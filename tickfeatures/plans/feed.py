@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickfeatures.plans import job
 from tickfeatures.config import REFERENCE_PRODUCT
 from tickfeatures.operators import decode
-from tickfeatures.sources.tables import read_table
+from tickfeatures.sources.tables import read_table, spread
 
 # DuckDB statement of the decoding rules over table feed_frames: one row per
 # frame with its outcome, reason and tick fields.  Shared by the checks below.
@@ -91,7 +91,8 @@ SELECT frame_id, count(*) AS copies FROM feed_frames GROUP BY frame_id HAVING co
 
 @job
 def frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "feed_frames")
+    """The landed frames, spread over the cluster's cores for decoding."""
+    return spread(read_table(spark, base_dir, "feed_frames"))
 
 
 @job

@@ -152,7 +152,7 @@ def write_decoded(frame_rows: DataFrame, folder: str) -> tuple[str, str]:
     kept = c.where(F.col("outcome") != "skip").select(
         "frame_id", "outcome", "ticker", "ts", "price", "received_at", "reason",
         F.when(F.col("outcome") == "reject", F.col("value")).alias("value"),
-    ).dropDuplicates(["frame_id"])
+    ).distinct()
     kept.write.mode("overwrite").partitionBy("outcome").parquet(folder)
     return f"{folder}/outcome=tick", f"{folder}/outcome=reject"
 

@@ -31,10 +31,14 @@ def events_as_frames(events: DataFrame) -> DataFrame:
 
     The frame carries ``type`` ticker, ``product_id`` (the event type), the
     UTC time as ``yyyy-MM-ddTHH:mm:ss.SSSSSSZ`` and the float price as text.
+    ``event_id`` becomes the frame id; events sharing an id are rendered as
+    one frame, the least by (ts, event_type, value).
     """
-    rows = events.where(
+    valid = events.where(
         F.col("event_type").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull()
     )
+    first = F.min(F.struct("ts", "event_type", "value")).alias("_e")
+    rows = valid.groupBy("event_id").agg(first).select("event_id", "_e.*")
     frame = F.struct(
         F.lit("ticker").alias("type"),
         F.col("event_type").alias("product_id"),

@@ -12,3 +12,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; columns are pruned by the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer scan partitions than the cluster has cores.
+
+    Parsing raw text is CPU-bound, so a feed landed as a handful of large
+    files would otherwise be decoded by a handful of tasks.  Tables already
+    split into at least as many partitions as cores are returned unchanged,
+    so large inputs are never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
