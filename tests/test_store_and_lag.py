@@ -88,3 +88,31 @@ def test_late_ticks_brute_force(spark):
             want[f] = (max(earlier) - t) * 1_000_000
     assert got == want
     assert pd.Series(list(got)).is_unique
+
+
+def test_backfill_rerun_replaces(spark, data_dir, tmp_path):
+    from tickfeatures.plans.backfill import archive_ticks
+    from tickfeatures.plans.jobs import read_horizons, write_backfill
+
+    fs = FeatureStore(spark, str(tmp_path / "backfill"), "backfill_rerun")
+    ticks = archive_ticks(spark, f"{data_dir}/sf0.001")
+    write_backfill(fs, ticks)
+    first = sorted(read_horizons(fs).collect())
+    reports = write_backfill(fs, ticks)
+    assert sorted(read_horizons(fs).collect()) == first
+    assert reports.count() == 3
+
+
+def test_merge_twice_is_the_same(spark, data_dir):
+    from tickfeatures.plans.store import new_live_rows, store_rows
+
+    base = f"{data_dir}/sf0.001"
+    new = new_live_rows(spark, base)
+    once = store.merge_features(store_rows(spark, base), new)
+    stored_again = once.select(
+        *store.STORE_KEY, F.lit(None).cast("timestamp").alias("committed_at"),
+        F.lit(None).cast("long").alias("commit_id"), *store.VALUES,
+    )
+    twice = store.merge_features(stored_again, new)
+    assert sorted(once.drop("source").collect()) == sorted(twice.drop("source").collect())
+    assert once.count() == once.select(*store.STORE_KEY).distinct().count()

@@ -132,6 +132,20 @@ def rollup_windows(
     return merged.select(*cols)
 
 
+def tagged_window_ends(start_us: Column, span_us: int, horizons: Iterable[Horizon]) -> Column:
+    """``(fg_name, timestamp, first)`` structs: the windows of every horizon containing a span.
+
+    ``first`` marks the earliest window end of each horizon.
+    """
+
+    def tag(name: str):
+        return lambda end, i: F.struct(
+            F.lit(name).alias("fg_name"), end.alias("timestamp"), (i == 0).alias("first")
+        )
+
+    return F.concat(*[F.transform(window_ends(start_us, span_us, h), tag(h.name)) for h in horizons])
+
+
 def horizon_features(
     ticks: DataFrame,
     horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
@@ -140,19 +154,34 @@ def horizon_features(
 ) -> DataFrame:
     """All horizons in one result, tagged with their feature table name.
 
-    The ticks are reduced to one-minute partials once; every horizon merges
-    from those.  Returns ``fg_name, *keys, timestamp, price_avg, price_max,
-    price_min`` (plus ``tick_count`` when asked).
+    The ticks are reduced to one-minute partials once; each partial is then
+    expanded into its windows of every horizon at once and merged by a single
+    aggregation keyed by table, key and window end.  Returns ``fg_name,
+    *keys, timestamp, price_avg, price_max, price_min`` (plus ``tick_count``
+    when asked).
     """
-    partials = minute_partials(ticks, keys)
-    parts = [
-        rollup_windows(partials, h, keys, with_count).select(F.lit(h.name).alias("fg_name"), "*")
-        for h in horizons
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    k = _keys(keys)
+    hs = list(horizons)
+    partials = minute_partials(ticks, k)
+    merged = (
+        partials.select(
+            *k, F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, hs)),
+            "tick_count", "price_sum", "price_max", "price_min",
+        )
+        .drop("first")
+        .groupBy("fg_name", *k, "timestamp")
+        .agg(
+            F.sum("tick_count").alias("tick_count"),
+            F.sum("price_sum").alias("price_sum"),
+            F.max("price_max").alias("price_max"),
+            F.min("price_min").alias("price_min"),
+        )
+    )
+    cols = ["fg_name", *k, "timestamp", (F.col("price_sum") / F.col("tick_count")).cast("float").alias("price_avg"),
+            "price_max", "price_min"]
+    if with_count:
+        cols.append("tick_count")
+    return merged.select(*cols)
 
 
 def with_nested_events(features: DataFrame) -> DataFrame:
@@ -189,10 +218,10 @@ MAX_SPECS = 10_000
 def spec_windows(ticks: DataFrame, specs: DataFrame, keys: str | Sequence[str] = "ticker") -> DataFrame:
     """Window features for every declared ``(fg_name, fg_version)`` from its own size and slide.
 
-    Windows are computed once per distinct (size, slide) from shared
-    one-minute partials and then fanned out to every declaration of that
-    shape with an equi-join, so equal shapes cost nothing extra and still
-    give separate rows.
+    Windows are computed once per distinct (size, slide) - in one expansion
+    of shared one-minute partials and one aggregation - and then fanned out
+    to every declaration of that shape with an equi-join, so equal shapes
+    cost nothing extra and still give separate rows.
     """
     from tickfeatures.operators.joins import small_side
 
@@ -200,23 +229,10 @@ def spec_windows(ticks: DataFrame, specs: DataFrame, keys: str | Sequence[str] =
     shapes = specs.select("window_minutes", "slide_minutes").distinct().limit(MAX_SPECS + 1).collect()
     if len(shapes) > MAX_SPECS:
         raise ValueError(f"more than {MAX_SPECS} window shapes declared")
-    partials = minute_partials(ticks, k)
-    parts = [
-        rollup_windows(partials, Horizon(f"{w}/{s}", w, s), k).select(
-            F.lit(w).alias("window_minutes"), F.lit(s).alias("slide_minutes"), "*"
-        )
-        for w, s in sorted((r["window_minutes"], r["slide_minutes"]) for r in shapes)
-    ]
-    decl = specs.select("fg_name", "fg_version", "window_minutes", "slide_minutes")
-    if not parts:
-        empty = rollup_windows(partials, Horizon("empty", 1, 1), k).where(F.lit(False))
-        return empty.select(
-            F.lit(None).cast("string").alias("fg_name"), F.lit(None).cast("int").alias("fg_version"),
-            *k, "timestamp", *VALUE_COLUMNS,
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(small_side(decl), ["window_minutes", "slide_minutes"]).select(
-        "fg_name", "fg_version", *k, "timestamp", *VALUE_COLUMNS
-    )
+    hs = [Horizon(f"{w}/{sl}", w, sl) for w, sl in sorted((r["window_minutes"], r["slide_minutes"]) for r in shapes)]
+    decl = specs.select("fg_name", "fg_version", F.format_string("%d/%d", "window_minutes", "slide_minutes").alias("_shape"))
+    out = ["fg_name", "fg_version", *k, "timestamp", *VALUE_COLUMNS]
+    if not hs:
+        return decl.select(*out[:2], *[F.lit(None).alias(c) for c in out[2:]]).where(F.lit(False))
+    rows = horizon_features(ticks, hs, k).withColumnRenamed("fg_name", "_shape")
+    return rows.join(small_side(decl), "_shape").select(*out)

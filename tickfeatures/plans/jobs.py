@@ -238,13 +238,20 @@ def eth_usd_features(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def write_backfill(fs: FeatureStore, ticks: DataFrame) -> DataFrame:
+    """Replace the backfill tables of ``fs`` with the horizons of ``ticks``; a rerun adds no rows.
+
+    The backfill store is kept apart from the live tables, so a backfill
+    never mixes with rows the live job wrote.  Returns the range reports.
+    """
+    return write_horizons(fs, windows.horizon_features(ticks), overwrite=True)
+
+
 @job
 def backfill_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the three horizons from the archive into a separate store, replacing any earlier run."""
-    features = windows.horizon_features(archive_ticks(spark, base_dir))
     fs = new_store(spark, "backfill_features")
-    write_horizons(fs, features, overwrite=True)
-    write_horizons(fs, features, overwrite=True)
+    write_backfill(fs, archive_ticks(spark, base_dir))
     return read_horizons(fs).select(
         "fg_name", "fg_version", "ticker", "timestamp", "price_avg", "price_max", "price_min"
     )
@@ -258,7 +265,6 @@ def merge_new_features(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = store.merge_features(store_rows(spark, base_dir), new_live_rows(spark, base_dir))
     path = f"{run_folder(spark, 'merge_new_features')}/history"
     merged.write.mode("overwrite").parquet(path)
-    merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

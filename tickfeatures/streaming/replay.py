@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, WATERMARK_DELAY_US, Horizon
 from tickfeatures.functions.columns import minute_start_micros
 from tickfeatures.operators.joins import small_side
-from tickfeatures.operators.windows import window_ends
+from tickfeatures.operators.windows import tagged_window_ends
 
 HOUR_US = 3_600_000_000
 
@@ -65,20 +65,17 @@ def assignments(
     """Window assignments of delivered ticks, aggregated per (key, minute, delivery, window).
 
     ``ticks`` has ``*keys, ts, price, delivery``.  Returns ``fg_name, *keys,
-    timestamp`` (window end), ``tick_count, price_sum, price_max,
-    price_min`` and ``dropped`` (the window had closed before the delivery).
+    timestamp`` (window end), ``first`` (the earliest window of the minute),
+    ``tick_count, price_sum, price_max, price_min`` and ``dropped`` (the
+    window had closed before the delivery).  All horizons are expanded in one
+    pass over the partials.
     """
     k = list(keys)
     parts = _partials(ticks, k).join(small_side(delivery_watermarks(ticks, delay_us)), "delivery")
-    out = None
-    for h in horizons:
-        a = parts.select(
-            F.lit(h.name).alias("fg_name"), *k, "delivery", "watermark_us", "tick_count", "price_sum",
-            "price_max", "price_min",
-            F.explode(window_ends(F.col("minute_start"), MINUTE_US, h)).alias("timestamp"),
-        ).withColumn("dropped", F.coalesce(F.col("timestamp") <= F.col("watermark_us"), F.lit(False)))
-        out = a if out is None else out.unionByName(a)
-    return out
+    return parts.select(
+        *k, "delivery", "watermark_us", "tick_count", "price_sum", "price_max", "price_min",
+        F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, list(horizons))),
+    ).withColumn("dropped", F.coalesce(F.col("timestamp") <= F.col("watermark_us"), F.lit(False)))
 
 
 def surviving_features(
@@ -110,24 +107,17 @@ def dropped_counts(
 ) -> DataFrame:
     """Per horizon: dropped (tick, window) pairs and ticks dropped from at least one window.
 
-    A tick's windows end after its minute, so a tick is dropped from some
-    window exactly when the first window end of its minute is at or before
-    its delivery's watermark.  Horizons without drops report zeros.
+    Window ends rise and a window is dropped when its end is at or before the
+    watermark, so a tick is dropped from some window exactly when the first
+    window of its minute is dropped.  Horizons without drops report zeros.
     """
-    k = list(keys)
-    a = assignments(ticks, horizons, k, delay_us)
-    pairs = a.groupBy("fg_name").agg(F.sum(F.when(F.col("dropped"), F.col("tick_count"))).alias("dropped"))
-    parts = _partials(ticks, k).join(small_side(delivery_watermarks(ticks, delay_us)), "delivery")
-    late = None
-    for h in horizons:
-        first_end = window_ends(F.col("minute_start"), MINUTE_US, h)[0]
-        hit = F.coalesce(first_end <= F.col("watermark_us"), F.lit(False))
-        x = parts.agg(F.sum(F.when(hit, F.col("tick_count"))).alias("late_ticks")).select(
-            F.lit(h.name).alias("fg_name"), "late_ticks"
-        )
-        late = x if late is None else late.unionByName(x)
+    a = assignments(ticks, horizons, keys, delay_us).where("dropped")
+    counts = a.groupBy("fg_name").agg(
+        F.sum("tick_count").alias("dropped"),
+        F.sum(F.when(F.col("first"), F.col("tick_count"))).alias("late_ticks"),
+    )
     names = ticks.sparkSession.createDataFrame([(h.name,) for h in horizons], "fg_name string")
-    return names.join(pairs, "fg_name", "left").join(late, "fg_name", "left").select(
+    return names.join(counts, "fg_name", "left").select(
         "fg_name",
         F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
         F.coalesce("late_ticks", F.lit(0)).cast("long").alias("late_ticks"),
