@@ -40,10 +40,12 @@ CASES = [
     (store.validation_per_commit, store.VALIDATION_PER_COMMIT_SQL),
     (backfill.backfill_tick_quality, backfill.BACKFILL_TICK_QUALITY_SQL),
     (backfill.backfill_ticker_normalisation, backfill.BACKFILL_TICKER_NORMALISATION_SQL),
+    (backfill.backfill_vs_live_diff, backfill.BACKFILL_VS_LIVE_DIFF_SQL),
     (jobs.feature_table_setup, jobs.FEATURE_TABLE_SETUP_SQL),
     (jobs.frame_decode_job, jobs.FRAME_DECODE_JOB_SQL),
+    (jobs.quarantine_table, feed.REJECTED_FRAMES_SQL),
     (jobs.eth_usd_features, jobs.ETH_USD_FEATURES_SQL),
-    (jobs.backfill_features, jobs.BACKFILL_FEATURES_SQL),
+    (jobs.backfill_features, backfill.BACKFILL_FEATURES_SQL),
     (jobs.merge_new_features, jobs.MERGE_NEW_FEATURES_SQL),
     (jobs.validate_range, jobs.VALIDATE_RANGE_SQL),
     (streams.feature_stream_job, streams.FEATURE_STREAM_JOB_SQL),

@@ -66,22 +66,14 @@ def ticker_normalisation(export: DataFrame) -> DataFrame:
 
 
 def compare_features(backfill: DataFrame, live: DataFrame) -> DataFrame:
-    """Backfilled against live rows on ``fg_name, ticker, timestamp``.
+    """Backfilled against live rows on ``fg_name, ticker, timestamp``; only keys on both sides.
 
-    Only the event-time range both sides cover can match, so each side is cut
-    to that range before the join; the bounds are two small aggregates.
+    A plain equi-join of the two feature sets, which are far smaller than the
+    ticks behind them; adaptive execution splits skewed keys.
     """
     keys = ["fg_name", "ticker", "timestamp"]
-    b_lo, b_hi = backfill.agg(F.min("timestamp"), F.max("timestamp")).first()
-    l_lo, l_hi = live.agg(F.min("timestamp"), F.max("timestamp")).first()
     b = backfill.select(*keys, F.col("price_avg").alias("backfill_avg"))
     lv = live.select(*keys, F.col("price_avg").alias("live_avg"))
-    if None in (b_lo, b_hi, l_lo, l_hi) or max(b_lo, l_lo) > min(b_hi, l_hi):
-        return b.join(lv, keys).where(F.lit(False)).withColumn("abs_diff", F.lit(None).cast("double"))
-    lo, hi = max(b_lo, l_lo), min(b_hi, l_hi)
-    span = F.col("timestamp").between(lo, hi)
-    return (
-        b.where(span)
-        .join(lv.where(span), keys)
-        .withColumn("abs_diff", F.abs(F.col("backfill_avg").cast("double") - F.col("live_avg").cast("double")))
+    return b.join(lv, keys).withColumn(
+        "abs_diff", F.abs(F.col("backfill_avg").cast("double") - F.col("live_avg").cast("double"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfeatures.config import WATERMARK_DELAY_US
-from tickfeatures.operators.joins import small_side
 
 HOUR_US = 3_600_000_000
 SECOND_US = 1_000_000
@@ -52,7 +51,10 @@ def max_event_time_before(arrivals: DataFrame) -> DataFrame:
     the maximum is carried down three levels - hours, seconds within an
     hour, microseconds within a second - each a window over a partition of
     bounded size (all hours; at most 3,600 seconds; at most 10^6 distinct
-    instants).  Returns ``r_us, before_us`` (null when nothing came earlier).
+    instants).  The hour and second tables are small aggregates; adaptive
+    execution measures them once materialised and broadcasts them when they
+    fit, without computing them twice.  Returns ``r_us, before_us`` (null
+    when nothing came earlier).
     """
     g = arrivals.groupBy("r_us").agg(F.max("ts_us").alias("_g")).withColumns(
         {"_h": F.col("r_us") - F.pmod("r_us", F.lit(HOUR_US)), "_s": F.col("r_us") - F.pmod("r_us", F.lit(SECOND_US))}
@@ -68,8 +70,8 @@ def max_event_time_before(arrivals: DataFrame) -> DataFrame:
         "r_us", "_h", "_s", F.max("_g").over(Window.partitionBy("_s").orderBy("r_us").rowsBetween(prior, -1)).alias("_before_r")
     )
     return (
-        within.join(small_side(secs), ["_h", "_s"], "left")
-        .join(small_side(hours), "_h", "left")
+        within.join(secs, ["_h", "_s"], "left")
+        .join(hours, "_h", "left")
         .select("r_us", F.greatest("_before_h", "_before_s", "_before_r").alias("before_us"))
     )
 

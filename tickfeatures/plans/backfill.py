@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfeatures.plans import job
 from tickfeatures.operators import backfill, windows
+from tickfeatures.plans import job
+from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
 from tickfeatures.sources.tables import read_table
 
 # Valid archived ticks, one per tick_id, with the normalised ticker.
@@ -35,6 +36,17 @@ FROM tick_backfill GROUP BY ticker HAVING ticker <> lower(trim(ticker))
 """
 
 
+# Three horizons over the valid archived ticks.
+BACKFILL_FEATURES_SQL = three_horizons_sql(BACKFILL_TICKS_SQL)
+
+# Backfilled and live averages on the keys both sides have.
+BACKFILL_VS_LIVE_DIFF_SQL = f"""
+SELECT b.fg_name, b.ticker, b."timestamp", b.price_avg AS backfill_avg, l.price_avg AS live_avg,
+       abs(CAST(b.price_avg AS DOUBLE) - CAST(l.price_avg AS DOUBLE)) AS abs_diff
+FROM ({BACKFILL_FEATURES_SQL}) b JOIN ({ALL_HORIZONS_SQL}) l USING (fg_name, ticker, "timestamp")
+"""
+
+
 @job
 def export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tick_backfill")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.plans import job
 from tickfeatures.config import LIVE_VERSION, REFERENCE_HORIZONS, Horizon
 from tickfeatures.operators import windows
+from tickfeatures.plans import job
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, feed_ticks
 from tickfeatures.sources.tables import read_table
 
@@ -31,6 +31,15 @@ GROUP BY ALL
 """
 
 
+def three_horizons_sql(ticks_sql: str) -> str:
+    """DuckDB statement of the three reference horizons over a tick query, tagged name and version 6."""
+    parts = [
+        f"SELECT '{n}' AS fg_name, 6 AS fg_version, * FROM ({window_sql(ticks_sql, w, sl)})"
+        for n, w, sl in (("eth_usd_price_5_min", 5, 1), ("eth_usd_price_10_min", 10, 5), ("eth_usd_price_60_min", 60, 10))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 # Window features of the decoded feed ticks for each reference horizon.
 PRICE_5_MIN_SQL = window_sql(DECODE_TICKS_SQL, 5, 1)
 PRICE_10_MIN_SQL = window_sql(DECODE_TICKS_SQL, 10, 5)

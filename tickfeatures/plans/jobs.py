@@ -15,9 +15,9 @@ from tickfeatures.config import LIVE_VERSION, REFERENCE_CHECK, REFERENCE_HORIZON
 from tickfeatures.operators import decode, store, validation, windows
 from tickfeatures.operators.windows import MAX_SPECS
 from tickfeatures.plans import job
-from tickfeatures.plans.backfill import BACKFILL_TICKS_SQL, archive_ticks
+from tickfeatures.plans.backfill import BACKFILL_FEATURES_SQL, archive_ticks
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, frames
-from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, window_sql
+from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
 from tickfeatures.plans.store import STORE_HISTORY_COMPACTION_SQL
 from tickfeatures.session import run_folder
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
@@ -37,14 +37,6 @@ FROM feature_specs
 
 
 
-def _three_horizons_sql(ticks_sql: str) -> str:
-    parts = [
-        f"SELECT '{n}' AS fg_name, 6 AS fg_version, * FROM ({window_sql(ticks_sql, w, sl)})"
-        for n, w, sl in (("eth_usd_price_5_min", 5, 1), ("eth_usd_price_10_min", 10, 5), ("eth_usd_price_60_min", 60, 10))
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
 # Tick table of a decode run: valid ticks with the arrival time of their frame.
 FRAME_DECODE_JOB_SQL = f"""
 SELECT t.*, f.received_at FROM ({DECODE_TICKS_SQL}) t
@@ -52,12 +44,10 @@ JOIN (SELECT DISTINCT frame_id, received_at FROM feed_frames) f USING (frame_id)
 """
 
 # Three horizons over ETH-USD ticks only, all keyed eth-usd.
-ETH_USD_FEATURES_SQL = _three_horizons_sql(
+ETH_USD_FEATURES_SQL = three_horizons_sql(
     f"SELECT 'eth-usd' AS ticker, ts, price FROM ({DECODE_TICKS_SQL}) d WHERE ticker = 'eth-usd'"
 )
 
-# Three horizons over the valid archived ticks.
-BACKFILL_FEATURES_SQL = _three_horizons_sql(BACKFILL_TICKS_SQL)
 
 # Stored history with freshly computed version 6 rows replacing their keys.
 MERGE_NEW_FEATURES_SQL = f"""

@@ -12,7 +12,9 @@ jobs, to size a watermark or audit a stream's reported drop counts before
 deploying it.  The drop decision depends only on a window end and the
 delivery's watermark, so ticks are first reduced to partial aggregates per
 ``(key, minute, delivery)``; windows are expanded from those partials, never
-from single ticks.
+from single ticks.  The per-delivery watermark table has one row per
+delivery and is joined without a hint: adaptive execution broadcasts it once
+its size is known.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, WATERMARK_DELAY_US, Horizon
 from tickfeatures.functions.columns import minute_start_micros
-from tickfeatures.operators.joins import small_side
 from tickfeatures.operators.windows import tagged_window_ends
 
 HOUR_US = 3_600_000_000
@@ -37,14 +38,21 @@ def hourly_delivery(received_at: str = "received_at") -> Column:
 
 
 def delivery_watermarks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
-    """``delivery, watermark_us`` - the watermark in force while each delivery is processed.
+    """``delivery, watermark_us, final_watermark_us`` per delivery.
 
-    Null for the first delivery.  One row per delivery, so the window over
-    them is small whatever the data volume.
+    ``watermark_us`` is the watermark in force while the delivery is
+    processed (null for the first); ``final_watermark_us`` the one after the
+    last delivery.  One row per delivery, so the windows over them are small
+    whatever the data volume.
     """
     per = ticks.groupBy("delivery").agg(F.max(F.unix_micros("ts")).alias("_max"))
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-    return per.select("delivery", (F.max("_max").over(earlier) - F.lit(delay_us)).alias("watermark_us"))
+    everything = Window.partitionBy()
+    return per.select(
+        "delivery",
+        (F.max("_max").over(earlier) - F.lit(delay_us)).alias("watermark_us"),
+        (F.max("_max").over(everything) - F.lit(delay_us)).alias("final_watermark_us"),
+    )
 
 
 def _partials(ticks: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,9 +79,9 @@ def assignments(
     pass over the partials.
     """
     k = list(keys)
-    parts = _partials(ticks, k).join(small_side(delivery_watermarks(ticks, delay_us)), "delivery")
+    parts = _partials(ticks, k).join(delivery_watermarks(ticks, delay_us), "delivery")
     return parts.select(
-        *k, "delivery", "watermark_us", "tick_count", "price_sum", "price_max", "price_min",
+        *k, "delivery", "watermark_us", "final_watermark_us", "tick_count", "price_sum", "price_max", "price_min",
         F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, list(horizons))),
     ).withColumn("dropped", F.coalesce(F.col("timestamp") <= F.col("watermark_us"), F.lit(False)))
 
@@ -86,12 +94,9 @@ def surviving_features(
 ) -> DataFrame:
     """The rows a stream emits: closed windows, from the ticks it did not drop."""
     k = list(keys)
-    final_wm = ticks.agg(F.max(F.unix_micros("ts"))).first()[0]
-    a = assignments(ticks, horizons, k, delay_us).where(~F.col("dropped"))
-    if final_wm is None:
-        a = a.where(F.lit(False))
-    else:
-        a = a.where(F.col("timestamp") <= F.lit(final_wm - delay_us))
+    a = assignments(ticks, horizons, k, delay_us).where(
+        ~F.col("dropped") & (F.col("timestamp") <= F.col("final_watermark_us"))
+    )
     return a.groupBy("fg_name", *k, "timestamp").agg(
         (F.sum("price_sum") / F.sum("tick_count")).cast("float").alias("price_avg"),
         F.max("price_max").alias("price_max"),
