@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfeatures.config import WATERMARK_DELAY_US
+from tickfeatures.session import materialize
 
 HOUR_US = 3_600_000_000
 SECOND_US = 1_000_000
@@ -80,9 +81,10 @@ def late_ticks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFram
     """Ticks more than ``delay_us`` behind the greatest event time that arrived before them.
 
     ``ticks`` has ``frame_id, ticker, ts, received_at``.  Returns those
-    columns plus ``behind_us``.
+    columns plus ``behind_us``.  The ticks are read by several branches, so
+    they are materialised once first.
     """
-    t = ticks.withColumns({"r_us": F.unix_micros("received_at"), "ts_us": F.unix_micros("ts")})
+    t = materialize(ticks.withColumns({"r_us": F.unix_micros("received_at"), "ts_us": F.unix_micros("ts")}))
     before = max_event_time_before(t.select("r_us", "ts_us"))
     return (
         t.join(before, "r_us")

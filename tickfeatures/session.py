@@ -61,3 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For plans that read one costly input in several branches (the optimizer
+    prunes each branch differently, so their scans are not shared): the
+    branches then read the stored rows instead of decoding the input again.
+    The rows survive the loss of an executor, unlike a cache.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

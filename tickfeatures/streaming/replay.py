@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, WATERMARK_DELAY_US, Horizon
 from tickfeatures.functions.columns import minute_start_micros
+from tickfeatures.session import materialize
 from tickfeatures.operators.windows import tagged_window_ends
 
 HOUR_US = 3_600_000_000
@@ -37,15 +38,15 @@ def hourly_delivery(received_at: str = "received_at") -> Column:
     return us - F.pmod(us, F.lit(HOUR_US))
 
 
-def delivery_watermarks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
-    """``delivery, watermark_us, final_watermark_us`` per delivery.
+def delivery_watermarks(partials: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+    """``delivery, watermark_us, final_watermark_us`` per delivery, from tick partials.
 
     ``watermark_us`` is the watermark in force while the delivery is
     processed (null for the first); ``final_watermark_us`` the one after the
     last delivery.  One row per delivery, so the windows over them are small
     whatever the data volume.
     """
-    per = ticks.groupBy("delivery").agg(F.max(F.unix_micros("ts")).alias("_max"))
+    per = partials.groupBy("delivery").agg(F.max("max_us").alias("_max"))
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     return per.select(
@@ -58,6 +59,7 @@ def delivery_watermarks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) ->
 def _partials(ticks: DataFrame, keys: list[str]) -> DataFrame:
     return ticks.groupBy(*keys, minute_start_micros("ts").alias("minute_start"), "delivery").agg(
         F.count("*").alias("tick_count"),
+        F.max(F.unix_micros("ts")).alias("max_us"),
         F.sum(F.col("price").cast("double")).alias("price_sum"),
         F.max("price").alias("price_max"),
         F.min("price").alias("price_min"),
@@ -76,10 +78,12 @@ def assignments(
     timestamp`` (window end), ``first`` (the earliest window of the minute),
     ``tick_count, price_sum, price_max, price_min`` and ``dropped`` (the
     window had closed before the delivery).  All horizons are expanded in one
-    pass over the partials.
+    pass over the partials, which are materialised once because the
+    watermark table is derived from them too.
     """
     k = list(keys)
-    parts = _partials(ticks, k).join(delivery_watermarks(ticks, delay_us), "delivery")
+    parts = materialize(_partials(ticks, k))
+    parts = parts.join(delivery_watermarks(parts, delay_us), "delivery")
     return parts.select(
         *k, "delivery", "watermark_us", "final_watermark_us", "tick_count", "price_sum", "price_max", "price_min",
         F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, list(horizons))),
