@@ -126,3 +126,31 @@ def test_stream_equals_batch_on_closed_windows(spark, data_dir, tmp_path):
     want = sorted(batch.where(F.col("timestamp") <= w - 30_000_000).collect())
     assert got == want
     assert len(got) < batch.count()
+
+
+def test_text_frames_decode_like_parquet_frames(spark, tmp_path):
+    from tickfeatures.operators import decode
+    from tickfeatures.streaming.live import decoded_frames, text_frames
+
+    # made-up feed lines: two ticks (one redelivered), a heartbeat and a broken line
+    lines = [
+        '{"type":"ticker","product_id":"ETH-USD","price":"2000.5","time":"2024-01-01T00:00:10.123456Z"}',
+        '{"type":"ticker","product_id":"ETH-USD","price":"2000.5","time":"2024-01-01T00:00:10.123456Z"}',
+        '{"type":"ticker","product_id":"BTC-USD","price":"40000","time":"2024-01-01T00:00:11Z"}',
+        '{"type":"heartbeat"}',
+        '{"type":"ticker","pri',
+    ]
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text("\n".join(lines) + "\n")
+    batch = text_frames(spark, str(folder), stream=False)
+    assert decode.decode_ticks(batch).count() == 2
+    assert [r.reason for r in decode.rejected_frames(batch).collect()] == ["malformed_json"]
+    q = (
+        decoded_frames(text_frames(spark, str(folder)))
+        .writeStream.format("memory").queryName("text_frames").option("checkpointLocation", str(tmp_path / "cp"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = {r.outcome for r in spark.table("text_frames").collect()}
+    assert spark.table("text_frames").count() == 3 and got == {"tick", "reject"}

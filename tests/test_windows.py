@@ -104,3 +104,15 @@ def test_one_shuffle_per_horizon(spark, data_dir, tmp_path):
     assert "Expand" in plan
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "props" not in read_schema and "event_id" not in read_schema, read_schema
+
+
+def test_window_counts_total_ticks_times_windows(spark, data_dir):
+    from tickfeatures.plans import feed, horizons
+
+    base = f"{data_dir}/sf0.001"
+    n = feed.decode_ticks(spark, base).count()
+    rows = horizons.horizon_rollup(spark, base)
+    totals = {r.fg_name: r.total for r in rows.groupBy("fg_name").agg(F.sum("tick_count").alias("total")).collect()}
+    assert totals == {h.name: n * (h.window_minutes // h.slide_minutes) for h in REFERENCE_HORIZONS}
+    partials = horizons.minute_partials(spark, base)
+    assert partials.agg(F.sum("tick_count")).first()[0] == n

@@ -77,6 +77,23 @@ def frame_stream(
     return r.parquet(folder)
 
 
+def text_frames(spark: SparkSession, folder: str, stream: bool = True) -> DataFrame:
+    """Frames landed as text files, one JSON message per line, in the frame layout.
+
+    Text files carry no message id or arrival time, so ``frame_id`` is a
+    64-bit hash of the message text (a redelivered copy has the same text,
+    hence the same id) and ``received_at`` is the landing time of the file.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = reader.format("text").load(folder)
+    return raw.select(
+        F.xxhash64("value").alias("frame_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit(None).cast("string").alias("msg_key"),
+        "value",
+    )
+
+
 def decoded_frames(frames: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """Ticks and rejects of a frame stream, one row per frame, raw text kept for rejects only."""
     c = decode.classify_frames(frames.select("frame_id", "received_at", "value"))
