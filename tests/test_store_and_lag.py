@@ -116,3 +116,16 @@ def test_merge_twice_is_the_same(spark, data_dir):
     twice = store.merge_features(stored_again, new)
     assert sorted(once.drop("source").collect()) == sorted(twice.drop("source").collect())
     assert once.count() == once.select(*store.STORE_KEY).distinct().count()
+
+
+def test_hot_lookup_buckets_split_without_changing_answers(spark, data_dir):
+    from tickfeatures.functions.columns import normalise_ticker
+    from tickfeatures.sources.tables import read_table
+
+    base = f"{data_dir}/odd"
+    requests = read_table(spark, base, "lookup_requests").withColumn("ticker", normalise_ticker("ticker"))
+    rows = read_table(spark, base, "store_rows")
+    whole = sorted(store.as_of_lookup(requests, rows).collect())
+    split = sorted(store.as_of_lookup(requests, rows, max_requests_per_task=1).collect())
+    assert whole == split
+    assert len(whole) == requests.count()

@@ -106,10 +106,15 @@ def merge_features(store_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
+# Most requests of one key and time bucket ordered together in one task.
+MAX_REQUESTS_PER_TASK = 1_000_000
+
+
 def as_of_lookup(
     requests: DataFrame,
     store_rows: DataFrame,
     bucket: str = "hour",
+    max_requests_per_task: int = MAX_REQUESTS_PER_TASK,
 ) -> DataFrame:
     """Answer each request with the row the online table held at request time.
 
@@ -122,8 +127,12 @@ def as_of_lookup(
     This is an as-of join computed as a running maximum: requests and store
     rows are ordered together by time within each key and time bucket, and
     the best row of all earlier buckets of the key is carried in from a small
-    per-bucket table.  A hot key is thus split over its buckets instead of
-    landing in one task, and no request is paired with more than one row.
+    per-bucket table.  A hot key is thus split over its buckets.  A bucket
+    with more than ``max_requests_per_task`` requests is split further: its
+    requests are spread over several sub-partitions, each of which receives
+    a copy of the bucket's store rows (few: one per window and rewrite), so
+    no task orders more than that many requests and no request is paired
+    with more than its own answer.
     """
     keys = ["fg_name", "fg_version", "ticker"]
     rank = F.struct("timestamp", "committed_at", "commit_id", *VALUES)
@@ -131,18 +140,36 @@ def as_of_lookup(
         *keys, F.col("committed_at").alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast("long").alias("request_id"), rank.alias("_row"),
     )
+    row_type = s.schema["_row"].dataType
     q = requests.where(F.col("ticker").isNotNull()).select(
         *keys, F.col("requested_at").alias("_t"), F.lit(1).alias("_kind"), "request_id",
-        F.lit(None).cast(s.schema["_row"].dataType).alias("_row"),
+        F.lit(None).cast(row_type).alias("_row"),
     )
     events = s.unionByName(q).withColumn("_bucket", F.date_trunc(bucket, "_t"))
-    per_bucket = events.groupBy(*keys, "_bucket").agg(F.max("_row").alias("_bmax"))
+    per_bucket = events.groupBy(*keys, "_bucket").agg(
+        F.max("_row").alias("_bmax"), F.count_if(F.col("_kind") == 1).alias("_n")
+    )
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
-    running = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    within = events.withColumn("_run", F.max("_row").over(running)).where(F.col("_kind") == 1)
+    hot = per_bucket.where(F.col("_n") > max_requests_per_task).select(
+        *keys, "_bucket", F.ceil(F.col("_n") / F.lit(max_requests_per_task)).cast("int").alias("_salts")
+    )
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    spread = F.when(F.col("_kind") == 0, F.sequence(F.lit(0), salts - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("request_id"), salts).cast("int"))
+    )
+    salted = (
+        events.join(hot, [*keys, "_bucket"], "left")
+        .withColumn("_salt", F.explode(spread))
+        .repartition(*keys, "_bucket", "_salt")
+    )
+    running = (
+        Window.partitionBy(*keys, "_bucket", "_salt").orderBy("_t", "_kind")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    within = salted.withColumn("_run", F.max("_row").over(running)).where(F.col("_kind") == 1)
     answered = within.join(carry, [*keys, "_bucket"], "left").withColumn("_ans", F.greatest("_run", "_carry"))
-    unkeyed = requests.where(F.col("ticker").isNull()).withColumn("_ans", F.lit(None).cast(s.schema["_row"].dataType))
+    unkeyed = requests.where(F.col("ticker").isNull()).withColumn("_ans", F.lit(None).cast(row_type))
     cols = ["request_id", "ticker", "fg_name", "fg_version", "_ans"]
     return answered.select(*cols).unionByName(unkeyed.select(*cols)).select(
         "request_id", "ticker", "fg_name", "fg_version",

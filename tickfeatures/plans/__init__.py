@@ -6,17 +6,13 @@ tables do so under the session's checkpoint folder (see
 :mod:`tickfeatures.session`).
 """
 
-
 import functools
 from collections.abc import Callable
-from typing import TypeVar
 
 from tickfeatures.session import use_utc
 
-F_ = TypeVar("F_", bound=Callable)
-
 
-def job(fn: F_) -> F_:
+def job(fn: Callable) -> Callable:
     """Mark a ``(spark, base_dir, ...)`` job; it runs with the session pinned to UTC."""
 
     @functools.wraps(fn)

@@ -16,12 +16,17 @@ from pyspark.sql import SparkSession
 
 UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
-# Settings this library relies on; sizes are for a cluster and are overridden in tests.
+# Settings this library relies on; sizes are for a large cluster and are overridden in tests.
+# Shuffles start wide and adaptive execution coalesces them to about 256 MB per task,
+# splits skewed join partitions and turns joins with a small measured side into broadcasts.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
