@@ -154,3 +154,23 @@ def test_text_frames_decode_like_parquet_frames(spark, tmp_path):
     q.awaitTermination()
     got = {r.outcome for r in spark.table("text_frames").collect()}
     assert spark.table("text_frames").count() == 3 and got == {"tick", "reject"}
+
+
+def test_check_reports_survive_a_restart(spark, tmp_path, data_dir):
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/feed_frames.parquet")
+    lo, hi = frames.agg(F.min("received_at"), F.max("received_at")).first()
+    cut = lo + (hi - lo) / 2
+    root, landing = str(tmp_path / "job"), str(tmp_path / "landing")
+    frames.where(F.col("received_at") < F.lit(cut)).write.parquet(landing)
+    LiveFeatureJob(spark, root, "reports_test", live_specs()).run_available(frame_stream(spark, landing))
+    frames.where(F.col("received_at") >= F.lit(cut)).write.mode("append").parquet(landing)
+    job = LiveFeatureJob(spark, root, "reports_test", live_specs())
+    job.run_available(frame_stream(spark, landing))
+    totals = {r.fg_name: r for r in job.check_totals().collect()}
+    written = {r.fg_name: r["count"] for r in job.features().groupBy("fg_name").count().collect()}
+    for name, n in written.items():
+        assert totals[name].rows == n
+        assert totals[name].violations + totals[name].null_values <= n

@@ -174,13 +174,8 @@ def stream_decode_to_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_validation_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Range-check totals observed on the live horizon streams, summed over micro-batches."""
     j = live_job(spark, base_dir, "stream_validation_metrics")
-    observed = j.run_available(landed_frames(spark, base_dir))
-    rows = []
-    for s in j.specs:
-        batches = observed.get(s.name, [])
-        total = {k: sum(int(b[k]) for b in batches) for k in ("rows", "null_values", "violations")}
-        rows.append((s.name, total["rows"], total["null_values"], total["violations"], total["violations"] == 0))
-    return spark.createDataFrame(rows, "fg_name string, rows bigint, null_values bigint, violations bigint, success boolean")
+    j.run_available(landed_frames(spark, base_dir))
+    return j.check_totals()
 
 
 @job

@@ -202,12 +202,45 @@ class LiveFeatureJob:
             q.awaitTermination()
             _raise(q)
             observed[spec.name] = [
-                p.observedMetrics[metric_name(spec)].asDict()
+                {"batch_id": p.batchId, **p.observedMetrics[metric_name(spec)].asDict()}
                 for p in q.recentProgress
                 if metric_name(spec) in (p.observedMetrics or {})
             ]
+        self.record_checks(observed)
         return observed
 
+    @property
+    def reports_path(self) -> str:
+        return f"{self.root}/check_reports"
+
+    def record_checks(self, observed: dict[str, list[dict]]) -> None:
+        """Append the range-check counts of each micro-batch to the job's report table.
+
+        Batches are identified by table and batch id, so a batch reported
+        twice (after a restart) is counted once when the reports are read.
+        """
+        by_name = {s.name: s for s in self.specs}
+        rows = [
+            (name, by_name[name].version, int(b["batch_id"]), int(b["rows"]), int(b["null_values"]), int(b["violations"]))
+            for name, batches in observed.items()
+            for b in batches
+        ]
+        schema = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
+        self.spark.createDataFrame(rows, schema).write.mode("append").parquet(self.reports_path)
+
+    def check_totals(self) -> DataFrame:
+        """Range-check totals per table over every reported micro-batch."""
+        reports = self.spark.read.parquet(self.reports_path).dropDuplicates(["fg_name", "fg_version", "batch_id"])
+        totals = reports.groupBy("fg_name").agg(
+            F.sum("rows").alias("rows"), F.sum("null_values").alias("null_values"),
+            F.sum("violations").alias("violations"),
+        )
+        names = self.spark.createDataFrame([(s.name,) for s in self.specs], "fg_name string")
+        return names.join(totals, "fg_name", "left").select(
+            "fg_name",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "null_values", "violations")],
+        ).withColumn("success", F.col("violations") == 0)
+
     def start(self, frames: DataFrame, interval: str = "5 seconds") -> list[StreamingQuery]:
         """Start the job continuously, one micro-batch every ``interval``."""
         self.setup()
