@@ -128,6 +128,24 @@ FROM a WHERE NOT dropped
 GROUP BY ALL
 """
 
+# Dropped pairs per horizon and candidate delay under hourly deliveries.
+WATERMARK_SIZING_SQL = f"""
+WITH t AS (
+  SELECT ticker, epoch_us(ts) AS us, epoch_us(received_at) // 3600000000 AS d FROM ({_TICKS_WITH_ARRIVAL_SQL}) x
+), dm AS (SELECT d, max(us) AS m FROM t GROUP BY d),
+w AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM dm),
+h AS ({_HORIZONS_SQL}),
+a AS (
+  SELECT h.fg_name, w.wm,
+         (t.us // (h.slide_m * 60000000::BIGINT) + g.k) * (h.slide_m * 60000000::BIGINT) AS e
+  FROM t JOIN w USING (d) CROSS JOIN h CROSS JOIN LATERAL generate_series(1, h.size_m // h.slide_m) AS g(k)
+), c AS (SELECT * FROM (VALUES (0), (10), (30), (60), (120), (300), (900), (3600)) v(delay_s))
+SELECT a.fg_name, c.delay_s, count(*) AS assignments,
+       count(*) FILTER (WHERE a.e <= a.wm - c.delay_s * 1000000::BIGINT) AS dropped,
+       count(*) FILTER (WHERE a.e <= a.wm - c.delay_s * 1000000::BIGINT) / count(*) AS dropped_share
+FROM a CROSS JOIN c GROUP BY ALL
+"""
+
 # Dropped (tick, window) pairs and ticks per horizon under hourly deliveries.
 WATERMARK_DROPPED_TICKS_SQL = f"""
 WITH a AS ({_HOURLY_ASSIGNMENTS_SQL}), h AS ({_HORIZONS_SQL})
@@ -293,3 +311,14 @@ def stream_late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 def watermark_dropped_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick-to-window assignments the watermark drops per horizon under hourly deliveries."""
     return replay.dropped_counts(hourly_ticks(spark, base_dir))
+
+
+@job
+def watermark_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tick-to-window assignments each candidate watermark delay would drop.
+
+    Frames land one micro-batch per arrival hour; the result shows, per
+    horizon, the share of assignments lost at delays from zero to an hour, to
+    choose the delay before deploying the stream.
+    """
+    return replay.delay_trade_off(hourly_ticks(spark, base_dir))

@@ -131,3 +131,35 @@ def dropped_counts(
         F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
         F.coalesce("late_ticks", F.lit(0)).cast("long").alias("late_ticks"),
     )
+
+
+# Watermark delays compared when sizing the watermark, in seconds.
+CANDIDATE_DELAYS_S = (0, 10, 30, 60, 120, 300, 900, 3600)
+
+
+def delay_trade_off(
+    ticks: DataFrame,
+    horizons: Sequence[Horizon] = REFERENCE_HORIZONS,
+    delays_s: Sequence[int] = CANDIDATE_DELAYS_S,
+    keys: Sequence[str] = ("ticker",),
+) -> DataFrame:
+    """Dropped (tick, window) pairs per horizon for each candidate watermark delay.
+
+    A longer delay drops fewer late ticks but holds every window open longer.
+    All delays are evaluated in one pass: the partials and their windows are
+    expanded once and each delay is one conditional sum.  Returns
+    ``fg_name, delay_s, assignments, dropped, dropped_share``.
+    """
+    a = assignments(ticks, horizons, keys, 0)
+    sums = [F.sum("tick_count").alias("assignments")] + [
+        F.sum(F.when(F.col("timestamp") <= F.col("watermark_us") - F.lit(d * 1_000_000), F.col("tick_count")))
+        .alias(f"d{d}")
+        for d in delays_s
+    ]
+    per = a.groupBy("fg_name").agg(*sums)
+    pairs = ", ".join(f"{d}, d{d}" for d in delays_s)
+    return per.select("fg_name", "assignments", F.expr(f"stack({len(delays_s)}, {pairs}) AS (delay_s, dropped)")).select(
+        "fg_name", F.col("delay_s").cast("int").alias("delay_s"), "assignments",
+        F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"),
+        (F.coalesce("dropped", F.lit(0)) / F.col("assignments")).alias("dropped_share"),
+    )
