@@ -174,3 +174,34 @@ def test_check_reports_survive_a_restart(spark, tmp_path, data_dir):
     for name, n in written.items():
         assert totals[name].rows == n
         assert totals[name].violations + totals[name].null_values <= n
+
+
+def test_continuous_job_records_checks(spark, tmp_path, data_dir):
+    import time
+
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{data_dir}/sf0.001/feed_frames.parquet").write.parquet(landing)
+    job = LiveFeatureJob(spark, str(tmp_path / "job"), "continuous_test", live_specs())
+    queries = job.start(frame_stream(spark, landing), interval="1 second")
+
+    def counts():
+        totals = {r.fg_name: r.rows for r in job.check_totals().collect()}
+        written = {r.fg_name: r["count"] for r in job.features().groupBy("fg_name").count().collect()}
+        return totals, written
+
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        deadline = time.time() + 60
+        while True:
+            job.flush_checks()
+            totals, written = counts()
+            if written and all(totals.get(n) == c for n, c in written.items()) or time.time() > deadline:
+                break
+            time.sleep(1)
+    finally:
+        job.stop(queries)
+    assert written and all(totals[n] == c for n, c in written.items())

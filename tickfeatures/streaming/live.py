@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickfeatures.config import WATERMARK_DELAY
 from tickfeatures.operators import decode, validation, windows
@@ -131,6 +131,40 @@ def metric_name(spec: FeatureTableSpec) -> str:
     return f"check:{spec.name}:v{spec.version}"
 
 
+class CheckRecorder(StreamingQueryListener):
+    """Collects the range-check counts of every micro-batch of the horizon queries.
+
+    Progress events arrive on the listener thread; :meth:`LiveFeatureJob.flush_checks`
+    writes what was collected from the caller's thread.
+    """
+
+    def __init__(self, specs: Sequence[FeatureTableSpec]) -> None:
+        self.names = {metric_name(s): s.name for s in specs}
+        self.pending: list[tuple[str, dict]] = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        for metric, name in self.names.items():
+            if metric in (p.observedMetrics or {}):
+                self.pending.append((name, {"batch_id": p.batchId, **p.observedMetrics[metric].asDict()}))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def drain(self) -> dict[str, list[dict]]:
+        taken, self.pending = self.pending, []
+        out: dict[str, list[dict]] = {}
+        for name, batch in taken:
+            out.setdefault(name, []).append(batch)
+        return out
+
+
 @dataclass
 class LiveFeatureJob:
     """Folders, tables and queries of one deployment of the live job."""
@@ -242,13 +276,32 @@ class LiveFeatureJob:
         ).withColumn("success", F.col("violations") == 0)
 
     def start(self, frames: DataFrame, interval: str = "5 seconds") -> list[StreamingQuery]:
-        """Start the job continuously, one micro-batch every ``interval``."""
+        """Start the job continuously, one micro-batch every ``interval``.
+
+        A listener collects each micro-batch's range-check counts; call
+        :meth:`flush_checks` from time to time to append them to the report table.
+        """
         self.setup()
+        self.recorder = CheckRecorder(self.specs)
+        self.spark.streams.addListener(self.recorder)
         trig = {"processingTime": interval}
         qs = [self.start_decode(frames, trig)]
         qs += [self.start_features(s, trig) for s in self.specs]
         return qs
 
+    def flush_checks(self) -> int:
+        """Append the check counts collected since the last flush; returns the batches written."""
+        observed = self.recorder.drain()
+        self.record_checks(observed)
+        return sum(len(b) for b in observed.values())
+
+    def stop(self, queries: Sequence[StreamingQuery]) -> None:
+        """Stop the queries, record their last checks and detach the listener."""
+        for q in queries:
+            q.stop()
+        self.flush_checks()
+        self.spark.streams.removeListener(self.recorder)
+
     def ticks(self) -> DataFrame:
         """The shared tick table (batch read of the committed decode output)."""
         d = self.spark.read.schema(DECODED_SCHEMA).parquet(self.decoded_path)
