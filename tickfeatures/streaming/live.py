@@ -61,6 +61,9 @@ DECODED_SCHEMA = T.StructType(
 
 DEFAULT_DEDUPE_DELAY = "6 hours"
 
+# Range-check counts of one micro-batch of one feature table.
+REPORT_SCHEMA = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
+
 
 def frame_stream(
     spark: SparkSession,
@@ -259,12 +262,14 @@ class LiveFeatureJob:
             for name, batches in observed.items()
             for b in batches
         ]
-        schema = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
-        self.spark.createDataFrame(rows, schema).write.mode("append").parquet(self.reports_path)
+        self.spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(self.reports_path)
 
     def check_totals(self) -> DataFrame:
         """Range-check totals per table over every reported micro-batch."""
-        reports = self.spark.read.parquet(self.reports_path).dropDuplicates(["fg_name", "fg_version", "batch_id"])
+        reports = (
+            self.spark.read.schema(REPORT_SCHEMA).parquet(self.reports_path)
+            .dropDuplicates(["fg_name", "fg_version", "batch_id"])
+        )
         totals = reports.groupBy("fg_name").agg(
             F.sum("rows").alias("rows"), F.sum("null_values").alias("null_values"),
             F.sum("violations").alias("violations"),
