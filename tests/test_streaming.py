@@ -6,7 +6,6 @@ All ticks below are made up for the test.
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickfeatures.config import REFERENCE_HORIZONS, WATERMARK_DELAY
