@@ -129,3 +129,12 @@ def test_hot_lookup_buckets_split_without_changing_answers(spark, data_dir):
     split = sorted(store.as_of_lookup(requests, rows, max_requests_per_task=1).collect())
     assert whole == split
     assert len(whole) == requests.count()
+
+
+def test_online_view_in_one_pass_equals_two(spark, data_dir):
+    from tickfeatures.sources.tables import read_table
+
+    rows = read_table(spark, f"{data_dir}/odd", "store_rows")
+    two = sorted(store.online_view(store.compact_history(rows)).collect())
+    one = sorted(store.online_view_of_rows(rows).collect())
+    assert one == two

@@ -38,13 +38,31 @@ def compact_history(store_rows: DataFrame) -> DataFrame:
 
 
 def online_view(history: DataFrame) -> DataFrame:
-    """Per table version and ticker, the row with the greatest event time."""
+    """Per table version and ticker, the row with the greatest event time.
+
+    ``history`` is compacted (one row per key, with ``committed_at``).
+    """
     cols = ["timestamp", *VALUES, "committed_at"]
     best = F.max(F.struct(*cols)).alias("_b")
     keys = ["fg_name", "fg_version", "ticker"]
     return history.groupBy(*keys).agg(best).select(*keys, *[F.col("_b").getField(c).alias(c) for c in cols])
 
 
+def online_view_of_rows(store_rows: DataFrame) -> DataFrame:
+    """The online view straight from raw store rows, in one aggregation.
+
+    The greatest ``(timestamp, committed_at, commit_id, values)`` of a
+    ticker is the current write of its newest key, so compaction and the
+    latest-row choice share one shuffle.
+    """
+    keys = ["fg_name", "fg_version", "ticker"]
+    best = F.max(F.struct("timestamp", *WRITE_ORDER, *VALUES)).alias("_b")
+    return store_rows.groupBy(*keys).agg(best).select(
+        *keys, F.col("_b.timestamp").alias("timestamp"), *[F.col("_b").getField(c).alias(c) for c in VALUES],
+        F.col("_b.committed_at").alias("committed_at"),
+    )
+
+
 def conflicting_rewrites(store_rows: DataFrame) -> DataFrame:
     """Keys written with at least two distinct value triples (null equals null)."""
     triple = F.struct(*VALUES)

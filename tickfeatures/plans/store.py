@@ -121,7 +121,7 @@ def store_history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def online_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current feature row per ticker of each stored table version."""
-    return store.online_view(store_history_compaction(spark, base_dir))
+    return store.online_view_of_rows(store_rows(spark, base_dir))
 
 
 @job
