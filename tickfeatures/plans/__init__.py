@@ -20,4 +20,18 @@ def job(fn: Callable) -> Callable:
         use_utc(spark)
         return fn(spark, base_dir, *args, **kwargs)
 
+    run.is_job = True
     return run
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every public job of the plan modules, by name."""
+    import importlib
+
+    found = {}
+    for mod in ("feed", "horizons", "events", "lag", "products", "store", "backfill", "jobs", "streams"):
+        m = importlib.import_module(f"tickfeatures.plans.{mod}")
+        for name, fn in vars(m).items():
+            if getattr(fn, "is_job", False) and not name.startswith("_") and fn.__module__ == m.__name__:
+                found[name] = fn
+    return dict(sorted(found.items()))

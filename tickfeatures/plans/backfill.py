@@ -49,6 +49,7 @@ FROM ({BACKFILL_FEATURES_SQL}) b JOIN ({ALL_HORIZONS_SQL}) l USING (fg_name, tic
 
 @job
 def export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archived tick export."""
     return read_table(spark, base_dir, "tick_backfill")
 
 

@@ -43,11 +43,13 @@ ORDER BY event_id, ts, event_type, value
 
 @job
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shared events table."""
     return read_table(spark, base_dir, "events")
 
 
 @job
 def event_ticks(spark: SparkSession, base_dir: str, key: str = "event_type") -> DataFrame:
+    """Events as ticks, keyed by event type or another column."""
     alias = "ticker" if key == "event_type" else key
     return events_as_ticks(events(spark, base_dir), key, alias)
 

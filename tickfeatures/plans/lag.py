@@ -34,6 +34,7 @@ FROM t JOIN m USING (r_us) WHERE ts_us < m - 30000000
 
 @job
 def ticks_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid feed ticks with the arrival time of their frame."""
     return feed_ticks(spark, base_dir, extra=["received_at"])
 
 

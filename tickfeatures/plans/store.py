@@ -109,6 +109,7 @@ VALIDATION_PER_COMMIT_SQL = _store_check_sql("commit_id, fg_name, fg_version")
 
 @job
 def store_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows committed to the feature store."""
     return read_table(spark, base_dir, "store_rows")
 
 
