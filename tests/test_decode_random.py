@@ -17,7 +17,7 @@ TIME_RE = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z")
 DECIMAL_RE = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 
 
-def reference(value):
+def expected_outcome(value):
     """(outcome, reason, ticker, epoch micros, price) by the decoding rules."""
     if value is None:
         return ("skip", None, None, None, None)
@@ -110,7 +110,7 @@ def test_random_frames_follow_the_rules(spark, values):
         us = None if r.ts is None else int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
         got[r.frame_id] = (r.outcome, r.reason, r.ticker, us, r.price)
     for i, v in enumerate(values):
-        want = reference(v)
+        want = expected_outcome(v)
         g = got[i]
         assert g[:3] == want[:3], (v, g, want)
         if want[0] == "tick":

@@ -20,6 +20,7 @@ CASES = [
     (horizons.all_horizons, horizons.ALL_HORIZONS_SQL),
     (horizons.minute_partials, horizons.MINUTE_PARTIALS_SQL),
     (horizons.horizon_rollup, horizons.HORIZON_ROLLUP_SQL),
+    (horizons.nested_events_column, horizons.NESTED_EVENTS_COLUMN_SQL),
     (horizons.spec_driven_windows, horizons.SPEC_DRIVEN_WINDOWS_SQL),
     (horizons.missing_windows, horizons.MISSING_WINDOWS_SQL),
     (horizons.latest_features, horizons.LATEST_FEATURES_SQL),

@@ -8,11 +8,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from tickfeatures.config import REFERENCE_HORIZONS, WATERMARK_DELAY
+from tickfeatures.config import LIVE_HORIZONS, WATERMARK_DELAY
 from tickfeatures.operators import windows
 from tickfeatures.streaming import replay
 
-H5 = REFERENCE_HORIZONS[0]
+H5 = LIVE_HORIZONS[0]
 T0 = 1704067200
 TICK_SCHEMA = "ticker string, ts timestamp, price float"
 

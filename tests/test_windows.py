@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickfeatures.config import REFERENCE_HORIZONS, Horizon
+from tickfeatures.config import LIVE_HORIZONS, Horizon
 from tickfeatures.operators import windows
 
-H5, H10, H60 = REFERENCE_HORIZONS
+H5, H10, H60 = LIVE_HORIZONS
 T0 = 1704067200
 SCHEMA = "ticker string, ts timestamp, price float"
 
@@ -72,7 +72,7 @@ def test_long_sum_stays_accurate(spark):
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 7200), st.integers(-50, 50)), max_size=40))
 def test_rollup_equals_direct(spark, rows):
     t = ticks(spark, rows)
-    for h in (*REFERENCE_HORIZONS, Horizon("odd", 15, 5), Horizon("tumble", 1, 1)):
+    for h in (*LIVE_HORIZONS, Horizon("odd", 15, 5), Horizon("tumble", 1, 1)):
         direct = sorted(windows.window_features(t, h).collect())
         rolled = sorted(windows.rollup_windows(windows.minute_partials(t), h).collect())
         assert direct == rolled
@@ -113,6 +113,6 @@ def test_window_counts_total_ticks_times_windows(spark, data_dir):
     n = feed.decode_ticks(spark, base).count()
     rows = horizons.horizon_rollup(spark, base)
     totals = {r.fg_name: r.total for r in rows.groupBy("fg_name").agg(F.sum("tick_count").alias("total")).collect()}
-    assert totals == {h.name: n * (h.window_minutes // h.slide_minutes) for h in REFERENCE_HORIZONS}
+    assert totals == {h.name: n * (h.window_minutes // h.slide_minutes) for h in LIVE_HORIZONS}
     partials = horizons.minute_partials(spark, base)
     assert partials.agg(F.sum("tick_count")).first()[0] == n

@@ -18,9 +18,9 @@ Sub-packages:
 
 from tickfeatures.config import (
     FEATURE_COLUMNS,
-    REFERENCE_HORIZONS,
+    LIVE_HORIZONS,
     Horizon,
     RangeCheck,
 )
 
-__all__ = ["FEATURE_COLUMNS", "REFERENCE_HORIZONS", "Horizon", "RangeCheck"]
+__all__ = ["FEATURE_COLUMNS", "LIVE_HORIZONS", "Horizon", "RangeCheck"]

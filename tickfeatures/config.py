@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 # Sliding horizons of the live job: (feature table name, window minutes, slide minutes).
-REFERENCE_HORIZON_SPECS = (
+LIVE_HORIZON_SPECS = (
     ("eth_usd_price_5_min", 5, 1),
     ("eth_usd_price_10_min", 10, 5),
     ("eth_usd_price_60_min", 60, 10),
@@ -21,13 +21,13 @@ WATERMARK_DELAY = "30 seconds"
 WATERMARK_DELAY_US = 30_000_000
 
 # Product the live job subscribes to, and the constant key it stamps on ticks.
-REFERENCE_PRODUCT = "ETH-USD"
-REFERENCE_KEY = "eth-usd"
+SUBSCRIBED_PRODUCT = "ETH-USD"
+SUBSCRIBED_KEY = "eth-usd"
 
 # The one range check declared on the current tables: price_avg in [-1, 0].
-REFERENCE_CHECK_COLUMN = "price_avg"
-REFERENCE_CHECK_MIN = -1.0
-REFERENCE_CHECK_MAX = 0.0
+LIVE_CHECK_COLUMN = "price_avg"
+LIVE_CHECK_MIN = -1.0
+LIVE_CHECK_MAX = 0.0
 
 # Constant nested list carried by the output record: one (sku, timestamp) pair.
 NESTED_EVENT_SKU = "sku-1"
@@ -68,7 +68,7 @@ class Horizon:
         return f"{self.slide_minutes} minutes"
 
 
-REFERENCE_HORIZONS = tuple(Horizon(n, w, s) for n, w, s in REFERENCE_HORIZON_SPECS)
+LIVE_HORIZONS = tuple(Horizon(n, w, s) for n, w, s in LIVE_HORIZON_SPECS)
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class RangeCheck:
     max_value: float | None
 
 
-REFERENCE_CHECK = RangeCheck(REFERENCE_CHECK_COLUMN, REFERENCE_CHECK_MIN, REFERENCE_CHECK_MAX)
+LIVE_CHECK = RangeCheck(LIVE_CHECK_COLUMN, LIVE_CHECK_MIN, LIVE_CHECK_MAX)
 
 # Columns of a feature table, in order.
 FEATURE_COLUMNS = ("ticker", "timestamp", "price_avg", "price_max", "price_min")

@@ -26,7 +26,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, Horizon
+from tickfeatures.config import MINUTE_US, LIVE_HORIZONS, Horizon
 from tickfeatures.functions.columns import minute_start_micros, nested_events, window_end_micros
 
 VALUE_COLUMNS = ("price_avg", "price_max", "price_min")
@@ -148,7 +148,7 @@ def tagged_window_ends(start_us: Column, span_us: int, horizons: Iterable[Horizo
 
 def horizon_features(
     ticks: DataFrame,
-    horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
     keys: str | Sequence[str] = "ticker",
     with_count: bool = False,
 ) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfeatures.config import REFERENCE_HORIZONS
+from tickfeatures.config import LIVE_HORIZONS
 from tickfeatures.operators import decode, windows
 from tickfeatures.plans import job
 from tickfeatures.plans.horizons import window_sql
 from tickfeatures.sources.events import events_as_frames, events_as_ticks
 from tickfeatures.sources.tables import read_table
 
-H5, H10, H60 = REFERENCE_HORIZONS
+H5, H10, H60 = LIVE_HORIZONS
 
 # Events as ticks: event type as key, the UTC reading of ts, value as float.
 EVENT_TICKS_SQL = """

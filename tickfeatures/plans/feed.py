@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfeatures.config import REFERENCE_PRODUCT
+from tickfeatures.config import SUBSCRIBED_PRODUCT
 from tickfeatures.operators import decode
 from tickfeatures.plans import job
 from tickfeatures.sources.tables import read_table, spread
@@ -125,7 +125,7 @@ def message_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_products(
-    spark: SparkSession, base_dir: str, products: Iterable[str] = (REFERENCE_PRODUCT,)
+    spark: SparkSession, base_dir: str, products: Iterable[str] = (SUBSCRIBED_PRODUCT,)
 ) -> DataFrame:
     """Ticks of the subscribed products only (by default ETH-USD)."""
     return decode.select_products(feed_ticks(spark, base_dir), products)

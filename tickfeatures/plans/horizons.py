@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.config import LIVE_VERSION, REFERENCE_HORIZONS, Horizon
+from tickfeatures.config import LIVE_VERSION, LIVE_HORIZONS, Horizon
 from tickfeatures.operators import windows
 from tickfeatures.plans import job
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, feed_ticks
 from tickfeatures.sources.tables import read_table
 
-H5, H10, H60 = REFERENCE_HORIZONS
+H5, H10, H60 = LIVE_HORIZONS
 
 
 def window_sql(ticks_sql: str, size_minutes: int, slide_minutes: int, key: str = "ticker") -> str:
@@ -32,7 +32,7 @@ GROUP BY ALL
 
 
 def three_horizons_sql(ticks_sql: str) -> str:
-    """DuckDB statement of the three reference horizons over a tick query, tagged name and version 6."""
+    """DuckDB statement of the three live horizons over a tick query, tagged name and version 6."""
     parts = [
         f"SELECT '{n}' AS fg_name, 6 AS fg_version, * FROM ({window_sql(ticks_sql, w, sl)})"
         for n, w, sl in (("eth_usd_price_5_min", 5, 1), ("eth_usd_price_10_min", 10, 5), ("eth_usd_price_60_min", 60, 10))
@@ -40,7 +40,7 @@ def three_horizons_sql(ticks_sql: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Window features of the decoded feed ticks for each reference horizon.
+# Window features of the decoded feed ticks for each live horizon.
 PRICE_5_MIN_SQL = window_sql(DECODE_TICKS_SQL, 5, 1)
 PRICE_10_MIN_SQL = window_sql(DECODE_TICKS_SQL, 10, 5)
 PRICE_60_MIN_SQL = window_sql(DECODE_TICKS_SQL, 60, 10)
@@ -52,6 +52,11 @@ UNION ALL SELECT 'eth_usd_price_10_min', * FROM ({PRICE_10_MIN_SQL})
 UNION ALL SELECT 'eth_usd_price_60_min', * FROM ({PRICE_60_MIN_SQL})
 """
 
+# 5-minute features with the constant nested events list.
+NESTED_EVENTS_COLUMN_SQL = f"""
+SELECT *, [{{'sku': 'sku-1', 'timestamp': CAST(123 AS BIGINT)}}] AS events FROM ({PRICE_5_MIN_SQL}) f
+"""
+
 # One-minute partial aggregates of the decoded ticks.
 MINUTE_PARTIALS_SQL = f"""
 SELECT ticker, (epoch_us(ts) // 60000000) * 60000000 AS minute_start, count(*) AS tick_count,

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.config import LIVE_VERSION, REFERENCE_CHECK, REFERENCE_HORIZONS, REFERENCE_KEY, Horizon
+from tickfeatures.config import LIVE_VERSION, LIVE_CHECK, LIVE_HORIZONS, SUBSCRIBED_KEY, Horizon
 from tickfeatures.operators import decode, store, validation, windows
 from tickfeatures.operators.windows import MAX_SPECS
 from tickfeatures.plans import job
@@ -96,8 +96,8 @@ def spec_rows(specs: DataFrame) -> list[FeatureTableSpec]:
 def live_specs() -> list[FeatureTableSpec]:
     """Declarations of the current live tables."""
     return [
-        FeatureTableSpec(h.name, h.version, h.window_minutes, h.slide_minutes, check=REFERENCE_CHECK)
-        for h in REFERENCE_HORIZONS
+        FeatureTableSpec(h.name, h.version, h.window_minutes, h.slide_minutes, check=LIVE_CHECK)
+        for h in LIVE_HORIZONS
     ]
 
 
@@ -208,7 +208,7 @@ def write_horizons(
     return fs.spark.read.parquet(path)
 
 
-def read_horizons(fs: FeatureStore, horizons: tuple[Horizon, ...] = REFERENCE_HORIZONS) -> DataFrame:
+def read_horizons(fs: FeatureStore, horizons: tuple[Horizon, ...] = LIVE_HORIZONS) -> DataFrame:
     parts = [fs.history(h.name, h.version) for h in horizons]
     out = parts[0]
     for p in parts[1:]:
@@ -218,9 +218,9 @@ def read_horizons(fs: FeatureStore, horizons: tuple[Horizon, ...] = REFERENCE_HO
 
 @job
 def eth_usd_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference job as a batch: ETH-USD only, key eth-usd, three horizons to version 6."""
+    """The single-product job as a batch: ETH-USD only, key eth-usd, three horizons to version 6."""
     ticks = decode.select_products(decode.decode_ticks(frames(spark, base_dir)), ["ETH-USD"])
-    ticks = ticks.withColumn("ticker", F.lit(REFERENCE_KEY))
+    ticks = ticks.withColumn("ticker", F.lit(SUBSCRIBED_KEY))
     fs = new_store(spark, "eth_usd_features")
     write_horizons(fs, windows.horizon_features(ticks))
     return read_horizons(fs).select(
@@ -260,7 +260,7 @@ def merge_new_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def live_version_specs(specs: DataFrame, version: int = LIVE_VERSION) -> list[FeatureTableSpec]:
     """Declarations of ``version`` for the live horizon tables, from a spec table."""
-    names = [h.name for h in REFERENCE_HORIZONS]
+    names = [h.name for h in LIVE_HORIZONS]
     declared = {s.name: s for s in spec_rows(specs.where(F.col("fg_version") == version))}
     return [declared.get(n) or d for n, d in zip(names, live_specs())]
 

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.config import LIVE_VERSION, REFERENCE_HORIZONS, WATERMARK_DELAY
+from tickfeatures.config import LIVE_VERSION, LIVE_HORIZONS, WATERMARK_DELAY
 from tickfeatures.operators import windows
 from tickfeatures.operators.store import latest_per_key
 from tickfeatures.plans import job
@@ -284,7 +284,7 @@ def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base_dir, "events")).schema
     events = spark.readStream.schema(schema).option("pathGlobFilter", "events.parquet").parquet(base_dir)
     ticks = events_as_ticks(events).withWatermark("ts", WATERMARK_DELAY)
-    rows = windows.window_features(ticks, REFERENCE_HORIZONS[0])
+    rows = windows.window_features(ticks, LIVE_HORIZONS[0])
     q = (
         rows.writeStream.format("parquet").outputMode("append")
         .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")

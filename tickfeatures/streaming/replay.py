@@ -24,7 +24,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfeatures.config import MINUTE_US, REFERENCE_HORIZONS, WATERMARK_DELAY_US, Horizon
+from tickfeatures.config import MINUTE_US, LIVE_HORIZONS, WATERMARK_DELAY_US, Horizon
 from tickfeatures.functions.columns import minute_start_micros
 from tickfeatures.session import materialize
 from tickfeatures.operators.windows import tagged_window_ends
@@ -68,7 +68,7 @@ def _partials(ticks: DataFrame, keys: list[str]) -> DataFrame:
 
 def assignments(
     ticks: DataFrame,
-    horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
     keys: Sequence[str] = ("ticker",),
     delay_us: int = WATERMARK_DELAY_US,
 ) -> DataFrame:
@@ -92,7 +92,7 @@ def assignments(
 
 def surviving_features(
     ticks: DataFrame,
-    horizons: Iterable[Horizon] = REFERENCE_HORIZONS,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
     keys: Sequence[str] = ("ticker",),
     delay_us: int = WATERMARK_DELAY_US,
 ) -> DataFrame:
@@ -110,7 +110,7 @@ def surviving_features(
 
 def dropped_counts(
     ticks: DataFrame,
-    horizons: Sequence[Horizon] = REFERENCE_HORIZONS,
+    horizons: Sequence[Horizon] = LIVE_HORIZONS,
     keys: Sequence[str] = ("ticker",),
     delay_us: int = WATERMARK_DELAY_US,
 ) -> DataFrame:
@@ -139,7 +139,7 @@ CANDIDATE_DELAYS_S = (0, 10, 30, 60, 120, 300, 900, 3600)
 
 def delay_trade_off(
     ticks: DataFrame,
-    horizons: Sequence[Horizon] = REFERENCE_HORIZONS,
+    horizons: Sequence[Horizon] = LIVE_HORIZONS,
     delays_s: Sequence[int] = CANDIDATE_DELAYS_S,
     keys: Sequence[str] = ("ticker",),
 ) -> DataFrame:
