@@ -290,9 +290,11 @@ class LiveFeatureJob:
         self.recorder = CheckRecorder(self.specs)
         self.spark.streams.addListener(self.recorder)
         trig = {"processingTime": interval}
-        qs = [self.start_decode(frames, trig)]
-        qs += [self.start_features(s, trig) for s in self.specs]
-        return qs
+        decode_query = self.start_decode(frames, trig)
+        # The horizon queries read the decoded table through its commit log, so
+        # they start once the decode query has committed what is already landed.
+        decode_query.processAllAvailable()
+        return [decode_query] + [self.start_features(s, trig) for s in self.specs]
 
     def flush_checks(self) -> int:
         """Append the check counts collected since the last flush; returns the batches written."""
