@@ -20,7 +20,7 @@ from tickfeatures.plans.events import EVENTS_PRICE_5_MIN_SQL, EVENT_TICKS_SQL
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, REJECT_COUNTS_SQL, feed_ticks
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL
 from tickfeatures.plans.jobs import live_version_specs
-from tickfeatures.session import run_folder
+from tickfeatures.session import run_folder, use_rocksdb_state
 from tickfeatures.sources.events import events_as_ticks
 from tickfeatures.sources.tables import table_path
 from tickfeatures.streaming import replay
@@ -280,6 +280,7 @@ def stream_restart(spark: SparkSession, base_dir: str, restart_at=None) -> DataF
 @job
 def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """5-minute event features as a stream: each window appended once, when the watermark closes it."""
+    use_rocksdb_state(spark)
     folder = run_folder(spark, "events_stream_price_5_min")
     schema = spark.read.parquet(table_path(base_dir, "events")).schema
     events = spark.readStream.schema(schema).option("pathGlobFilter", "events.parquet").parquet(base_dir)

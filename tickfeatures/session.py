@@ -81,3 +81,19 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider of its own.
+
+    Window state grows with open windows times keys; RocksDB holds it off the
+    JVM heap and evicts closed windows far faster than the default in-memory
+    store.  The provider is fixed per query at its first checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE) == DEFAULT_STATE:
+        spark.conf.set(key, ROCKSDB_STATE)

@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickfeatures.config import WATERMARK_DELAY
 from tickfeatures.operators import decode, validation, windows
+from tickfeatures.session import use_rocksdb_state
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
 
 FRAME_SCHEMA = T.StructType(
@@ -180,6 +181,7 @@ class LiveFeatureJob:
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY
 
     def __post_init__(self) -> None:
+        use_rocksdb_state(self.spark)
         self.root = self.root.rstrip("/")
         self.store = FeatureStore(self.spark, f"{self.root}/tables", self.database)
 
