@@ -138,3 +138,30 @@ def test_online_view_in_one_pass_equals_two(spark, data_dir):
     two = sorted(store.online_view(store.compact_history(rows)).collect())
     one = sorted(store.online_view_of_rows(rows).collect())
     assert one == two
+
+
+def test_store_checks_follow_each_declaration(spark):
+    # made-up store rows for four table versions: checked, unchecked, open-ended and undeclared
+    rows = [
+        (1, "t", 1, "a", 60, -0.5, 0.0, -1.0),
+        (1, "t", 1, "a", 120, 0.5, 1.0, 0.0),
+        (2, "t", 1, "a", 180, None, None, None),
+        (1, "t", 2, "a", 60, 5.0, 6.0, 4.0),
+        (1, "t", 3, "a", 60, -3.0, 1.0, -4.0),
+        (1, "t", 3, "a", 120, 3.0, 4.0, 2.0),
+        (1, "t", 9, "a", 60, 1.0, 1.0, 1.0),
+    ]
+    store_df = spark.createDataFrame(
+        rows, "commit_id long, fg_name string, fg_version int, ticker string, timestamp long, "
+              "price_avg float, price_max float, price_min float",
+    )
+    specs = spark.createDataFrame(
+        [("t", 1, "price_avg", -1.0, 0.0), ("t", 2, None, None, None), ("t", 3, "price_min", 0.0, None)],
+        "fg_name string, fg_version int, expect_column string, expect_min double, expect_max double",
+    )
+    got = {r.fg_version: (r.rows, r.checked, r.violations, r.success)
+           for r in validation.report_by_spec(store_df, specs).collect()}
+    assert got == {1: (3, 2, 1, False), 2: (1, 0, 0, True), 3: (2, 2, 1, False), 9: (1, None, None, None)}
+    per_commit = {(r.commit_id, r.fg_version): r.violations
+                  for r in validation.report_by_spec(store_df, specs, ["commit_id", "fg_name", "fg_version"]).collect()}
+    assert per_commit[(1, 1)] == 1 and per_commit[(2, 1)] == 0
