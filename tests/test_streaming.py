@@ -204,3 +204,33 @@ def test_continuous_job_records_checks(spark, tmp_path, data_dir):
     finally:
         job.stop(queries)
     assert written and all(totals[n] == c for n, c in written.items())
+
+
+def test_stream_decode_ignores_landing_order_and_split_copies(spark, tmp_path, data_dir):
+    from pyspark.sql import Window
+
+    from tickfeatures.plans import feed
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    base = f"{data_dir}/sf0.001"
+    frames = spark.read.parquet(f"{base}/feed_frames.parquet")
+    lo, hi = frames.agg(F.min("received_at"), F.max("received_at")).first()
+    third = (hi - lo) / 3
+    copy_no = F.row_number().over(Window.partitionBy("frame_id").orderBy(F.lit(1)))
+    ranked = frames.withColumn("_copy", copy_no)
+    late, early = F.col("received_at") >= F.lit(lo + 2 * third), F.col("received_at") < F.lit(lo + third)
+    deliveries = [
+        ranked.where(late & (F.col("_copy") == 1)),
+        ranked.where(early),
+        ranked.where(~late & ~early),
+        ranked.where(late & (F.col("_copy") > 1)),
+    ]
+    landing = str(tmp_path / "landing")
+    job = LiveFeatureJob(spark, str(tmp_path / "job"), "order_test", [])
+    for d in deliveries:
+        d.drop("_copy").write.mode("append").parquet(landing)
+        q = job.start_decode(frame_stream(spark, landing), {"availableNow": True})
+        q.awaitTermination()
+    got = sorted(job.ticks().select("frame_id", "ticker", "ts", "price").collect())
+    want = sorted(feed.decode_ticks(spark, base).collect())
+    assert got == want

@@ -9,9 +9,9 @@ Dataflow (each arrow is a checkpointed streaming query)::
   ``_spark_metadata`` log makes it an exactly-once source for the horizon
   queries; its ``outcome=tick`` part is the shared tick table and its
   ``outcome=reject`` part the quarantine.
-* Redelivered copies of a frame are exact copies, including ``received_at``,
-  so duplicates are dropped on ``(frame_id, received_at)`` under a watermark
-  on arrival time; state is kept only for ``dedupe_delay`` of arrival time.
+* Redelivered copies of a frame are exact copies, so duplicates are dropped
+  on ``frame_id`` whatever the landing order; a ``dedupe_delay`` bounds that
+  state for feeds known to land in arrival order (see :func:`decoded_frames`).
 * Each horizon groups ticks by ``F.window`` under one event-time watermark
   for all tickers and appends every window once, when the watermark passes
   its end.  Late ticks are dropped only from windows already closed.
@@ -60,7 +60,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_DEDUPE_DELAY = "6 hours"
+# No delay: dedupe state keeps every frame id, exact for any landing order.
+DEFAULT_DEDUPE_DELAY = None
 
 # Range-check counts of one micro-batch of one feature table.
 REPORT_SCHEMA = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
@@ -98,13 +99,22 @@ def text_frames(spark: SparkSession, folder: str, stream: bool = True) -> DataFr
     )
 
 
-def decoded_frames(frames: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Ticks and rejects of a frame stream, one row per frame, raw text kept for rejects only."""
+def decoded_frames(frames: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+    """Ticks and rejects of a frame stream, one row per frame, raw text kept for rejects only.
+
+    With ``dedupe_delay`` None (the default) every frame id seen is kept in
+    state, so copies are dropped whatever the order in which frames land.
+    Naming a delay bounds that state to the frames that arrived within the
+    delay of the latest arrival; frames landing later than that are then
+    dropped, so use it only for feeds that land in arrival order.
+    """
     c = decode.classify_frames(frames.select("frame_id", "received_at", "value"))
     kept = c.where(F.col("outcome") != "skip").select(
         "frame_id", "received_at", "ticker", "ts", "price", "reason",
         F.when(F.col("outcome") == "reject", F.col("value")).alias("value"), "outcome",
     )
+    if dedupe_delay is None:
+        return kept.dropDuplicates(["frame_id"])
     return kept.withWatermark("received_at", dedupe_delay).dropDuplicates(["frame_id", "received_at"])
 
 
@@ -178,7 +188,7 @@ class LiveFeatureJob:
     database: str
     specs: Sequence[FeatureTableSpec]
     watermark: str = WATERMARK_DELAY
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY
+    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY
 
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
