@@ -14,6 +14,7 @@ CASES = [
     (feed.redelivered_frames, feed.REDELIVERED_FRAMES_SQL),
     (lag.arrival_lag_profile, lag.ARRIVAL_LAG_PROFILE_SQL),
     (lag.late_ticks, lag.LATE_TICKS_SQL),
+    (lag.late_tick_alerts, lag.LATE_TICK_ALERTS_SQL),
     (horizons.price_5_min, horizons.PRICE_5_MIN_SQL),
     (horizons.price_10_min, horizons.PRICE_10_MIN_SQL),
     (horizons.price_60_min, horizons.PRICE_60_MIN_SQL),
@@ -71,7 +72,7 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "online_lookup",
+    "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "online_lookup",
     "store_history_compaction", "store_consistency_violations", "backfill_tick_quality", "feature_stream_job",
     "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting",
 }]

@@ -90,6 +90,33 @@ def test_late_ticks_brute_force(spark):
     assert pd.Series(list(got)).is_unique
 
 
+
+def test_late_tick_alerts_brute_force(spark):
+    # made-up arrivals: (frame, ticker, event second, arrival second); several land at one instant,
+    # and hour 1 of ticker "b" holds no late tick
+    arrivals = [(1, "a", 100, 101), (2, "a", 50, 102), (3, "b", 200, 103), (4, "a", 150, 104),
+                (5, "b", 180, 104), (6, "a", 169, 105), (7, "a", 3700, 3700), (8, "b", 10, 3701),
+                (9, "a", 20, 3701), (10, "b", 3695, 3702), (11, "a", 3690, 3702)]
+    df = spark.createDataFrame(arrivals, "frame_id long, ticker string, t long, r long").select(
+        "frame_id", "ticker", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("r").alias("received_at")
+    )
+    from tickfeatures.operators.lag import late_tick_alerts
+
+    rows = late_tick_alerts(df).withColumn("hour_start", F.unix_seconds("hour_start")).collect()
+    got = {(r.ticker, r.hour_start): (r.ticks, r.late_ticks, r.late_share, r.max_behind_us) for r in rows}
+    hours: dict = {}
+    for _, k, t, r in arrivals:
+        earlier = [t2 for _, _, t2, r2 in arrivals if r2 < r]
+        behind = max(earlier) - t if earlier else None
+        n, late, worst = hours.get((k, t // 3600 * 3600), (0, 0, None))
+        if behind is not None and behind > 30:
+            late, worst = late + 1, max(worst or 0, behind * 1_000_000)
+        hours[(k, t // 3600 * 3600)] = (n + 1, late, worst)
+    want = {key: (n, late, late / n, worst) for key, (n, late, worst) in hours.items() if late}
+    assert got == want
+    assert ("b", 3600) not in got
+
+
 def test_backfill_rerun_replaces(spark, data_dir, tmp_path):
     from tickfeatures.plans.backfill import archive_ticks
     from tickfeatures.plans.jobs import read_horizons, write_backfill

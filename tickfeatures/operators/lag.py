@@ -77,17 +77,56 @@ def max_event_time_before(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def behind_seen(ticks: DataFrame) -> DataFrame:
+    """Every tick with how far it lies behind the greatest event time that arrived before it.
+
+    ``ticks`` has ``frame_id, ticker, ts, received_at``.  Adds ``ts_us``,
+    ``r_us`` and ``behind_us`` (null for ticks of the earliest arrival
+    instant).  The watermark of a stream is that greatest event time minus
+    its delay, so a tick with ``behind_us`` over the delay misses windows
+    already closed.  The ticks are read by several branches, so they are
+    materialised once first.  The join on the arrival instant is left to
+    adaptive execution, which splits an instant holding very many ticks
+    (a delivery stamped once) over several tasks.
+    """
+    t = materialize(ticks.withColumns({"r_us": F.unix_micros("received_at"), "ts_us": F.unix_micros("ts")}))
+    before = max_event_time_before(t.select("r_us", "ts_us"))
+    return t.join(before, "r_us").withColumn("behind_us", F.col("before_us") - F.col("ts_us"))
+
+
 def late_ticks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
     """Ticks more than ``delay_us`` behind the greatest event time that arrived before them.
 
     ``ticks`` has ``frame_id, ticker, ts, received_at``.  Returns those
-    columns plus ``behind_us``.  The ticks are read by several branches, so
-    they are materialised once first.
+    columns plus ``behind_us``.
     """
-    t = materialize(ticks.withColumns({"r_us": F.unix_micros("received_at"), "ts_us": F.unix_micros("ts")}))
-    before = max_event_time_before(t.select("r_us", "ts_us"))
+    return behind_seen(ticks).where(F.col("behind_us") > delay_us).select(
+        "frame_id", "ticker", "ts", "received_at", "behind_us"
+    )
+
+
+def late_tick_alerts(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+    """Per ticker and UTC hour of event time holding late ticks: how many a watermark drops.
+
+    A tick is late as in :func:`late_ticks`.  Returns ``ticker, hour_start,
+    ticks, late_ticks, late_share, max_behind_us`` for every hour with at
+    least one late tick: the hours whose windows a stream with this delay
+    leaves incomplete.  The counts are summed partially on every executor
+    before the shuffle, so a hot ticker does not gather in one task.
+    """
+    late = F.col("behind_us") > delay_us
+    hour = F.timestamp_micros(F.col("ts_us") - F.pmod("ts_us", F.lit(HOUR_US)))
     return (
-        t.join(before, "r_us")
-        .where(F.col("ts_us") < F.col("before_us") - delay_us)
-        .select("frame_id", "ticker", "ts", "received_at", (F.col("before_us") - F.col("ts_us")).alias("behind_us"))
+        behind_seen(ticks)
+        .groupBy("ticker", hour.alias("hour_start"))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.count_if(late).alias("late_ticks"),
+            F.max(F.when(late, F.col("behind_us"))).alias("max_behind_us"),
+        )
+        .where(F.col("late_ticks") > 0)
+        .select(
+            "ticker", "hour_start", "ticks", "late_ticks",
+            (F.col("late_ticks") / F.col("ticks")).alias("late_share"), "max_behind_us",
+        )
     )

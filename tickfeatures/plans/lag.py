@@ -31,6 +31,20 @@ SELECT frame_id, ticker, ts, received_at, m - ts_us AS behind_us
 FROM t JOIN m USING (r_us) WHERE ts_us < m - 30000000
 """
 
+# Per ticker and event hour with late ticks: ticks, late ticks, their share, greatest distance behind.
+LATE_TICK_ALERTS_SQL = f"""
+WITH t AS (SELECT ticker, ts, epoch_us(ts) AS ts_us, epoch_us(received_at) AS r_us
+           FROM ({_TICKS_WITH_ARRIVAL_SQL}) x),
+g AS (SELECT r_us, max(ts_us) AS g FROM t GROUP BY r_us),
+m AS (SELECT r_us, max(g) OVER (ORDER BY r_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM g),
+h AS (SELECT ticker, date_trunc('hour', ts) AS hour_start, count(*) AS ticks,
+             count(*) FILTER (WHERE m - ts_us > 30000000) AS late_ticks,
+             max(m - ts_us) FILTER (WHERE m - ts_us > 30000000) AS max_behind_us
+      FROM t JOIN m USING (r_us) GROUP BY ALL)
+SELECT ticker, hour_start, ticks, late_ticks, late_ticks / ticks AS late_share, max_behind_us
+FROM h WHERE late_ticks > 0
+"""
+
 
 @job
 def ticks_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +68,9 @@ def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks a closed window would drop: over 30 s behind the event time seen."""
     return lag.late_ticks(ticks_with_arrival(spark, base_dir))
+
+
+@job
+def late_tick_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker and event hour, the ticks a 30 s watermark drops, for hours that have any."""
+    return lag.late_tick_alerts(ticks_with_arrival(spark, base_dir))
