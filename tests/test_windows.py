@@ -95,6 +95,21 @@ def test_missing_windows(spark):
     assert got == [360, 420, 480, 540, 600]
 
 
+
+@pytest.mark.parametrize("bucket_min", [7, 60, 1440])
+def test_missing_windows_brute_force(spark, bucket_min):
+    # made-up window ends in minutes per key, with a repeated row, one-row keys and gaps that span buckets
+    ends = {"a": [0, 1, 5, 6, 6, 30, 31, 90], "b": [3], "c": [10, 12, 13, 14, 40], "d": [2, 3, 4]}
+    rows = [(k, T0 * 1_000_000 + m * 60_000_000) for k, ms in ends.items() for m in ms]
+    f = spark.createDataFrame(rows, "ticker string, timestamp long")
+    got = sorted(
+        (r.ticker, (r.timestamp - T0 * 1_000_000) // 60_000_000)
+        for r in windows.missing_windows(f, Horizon("1/1", 1, 1), bucket_us=bucket_min * 60_000_000).collect()
+    )
+    want = sorted((k, m) for k, ms in ends.items() for m in range(min(ms), max(ms) + 1) if m not in ms)
+    assert got == want
+
+
 def test_one_shuffle_per_horizon(spark, data_dir, tmp_path):
     from tickfeatures.plans import events
 

@@ -30,6 +30,7 @@ from tickfeatures.config import MINUTE_US, LIVE_HORIZONS, Horizon
 from tickfeatures.functions.columns import minute_start_micros, nested_events, window_end_micros
 
 VALUE_COLUMNS = ("price_avg", "price_max", "price_min")
+DAY_US = 1440 * MINUTE_US
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -189,28 +190,40 @@ def with_nested_events(features: DataFrame) -> DataFrame:
     return features.withColumn("events", nested_events())
 
 
-def missing_windows(features: DataFrame, horizon: Horizon, keys: str | Sequence[str] = "ticker") -> DataFrame:
+def missing_windows(
+    features: DataFrame,
+    horizon: Horizon,
+    keys: str | Sequence[str] = "ticker",
+    bucket_us: int = DAY_US,
+) -> DataFrame:
     """Window ends absent between each key's first and last feature row.
 
     Looks at consecutive rows of a key and emits the ends inside each gap, so
     the work is proportional to the rows and the gaps, never to a full
-    calendar of every key.
+    calendar of every key.  Rows are ordered within ``(key, day)`` only, so a
+    key holding most of the rows is spread over one task per day; the last
+    row of each day is then paired with the first row of the key's next day,
+    an ordering over one row per day.  Both steps read the same shuffle of
+    ``features``, which is computed once.
     """
     k = _keys(keys)
     step = horizon.slide_us
-    w = Window.partitionBy(*k).orderBy("timestamp")
-    gaps = (
+    day = Window.partitionBy(*k, "_b")
+    inner = (
         features.select(*k, "timestamp")
-        .withColumn("_next", F.lead("timestamp").over(w))
-        .where(F.col("_next") - F.col("timestamp") > step)
+        .withColumn("_b", F.col("timestamp") - F.pmod("timestamp", F.lit(bucket_us)))
+        .withColumns({"_next": F.lead("timestamp").over(day.orderBy("timestamp")), "_first": F.min("timestamp").over(day)})
     )
+    across = inner.where(F.col("_next").isNull()).select(
+        *k, "timestamp", F.lead("_first").over(Window.partitionBy(*k).orderBy("_b")).alias("_next")
+    )
+    gaps = inner.select(*k, "timestamp", "_next").unionByName(across).where(F.col("_next") - F.col("timestamp") > step)
     return gaps.select(
         *k,
         F.explode(F.sequence(F.col("timestamp") + step, F.col("_next") - step, F.lit(step))).alias("timestamp"),
     )
 
 
-
 # Most feature table declarations read into one job.
 MAX_SPECS = 10_000
 
