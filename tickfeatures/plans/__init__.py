@@ -7,6 +7,7 @@ tables do so under the session's checkpoint folder (see
 """
 
 import functools
+import inspect
 from collections.abc import Callable
 
 from tickfeatures.session import use_utc
@@ -24,6 +25,12 @@ def job(fn: Callable) -> Callable:
     return run
 
 
+def _runs_on_tables_alone(fn: Callable) -> bool:
+    """True when ``fn`` needs nothing beyond ``(spark, base_dir)``."""
+    params = list(inspect.signature(fn).parameters.values())[2:]
+    return all(p.default is not p.empty or p.kind in (p.VAR_POSITIONAL, p.VAR_KEYWORD) for p in params)
+
+
 def all_jobs() -> dict[str, Callable]:
     """Every public job of the plan modules, by name."""
     import importlib
@@ -33,5 +40,6 @@ def all_jobs() -> dict[str, Callable]:
         m = importlib.import_module(f"tickfeatures.plans.{mod}")
         for name, fn in vars(m).items():
             if getattr(fn, "is_job", False) and not name.startswith("_") and fn.__module__ == m.__name__:
-                found[name] = fn
+                if _runs_on_tables_alone(fn):
+                    found[name] = fn
     return dict(sorted(found.items()))
