@@ -155,6 +155,34 @@ def test_text_frames_decode_like_parquet_frames(spark, tmp_path):
     assert spark.table("text_frames").count() == 3 and got == {"tick", "reject"}
 
 
+
+def test_delayed_dedupe_drops_copies_landed_in_other_files(spark, tmp_path):
+    import os
+
+    from tickfeatures.streaming.live import decoded_frames, text_frames
+
+    # made-up feed lines: the first message is landed again in a second file five seconds later
+    tick = '{"type":"ticker","product_id":"ETH-USD","price":"2000.5","time":"2024-01-01T00:00:10Z"}'
+    other = '{"type":"ticker","product_id":"ETH-USD","price":"2001","time":"2024-01-01T00:00:12Z"}'
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for i, (body, landed) in enumerate([([tick], T0 + 20), ([tick, other], T0 + 25)]):
+        f = folder / f"part-{i}.txt"
+        f.write_text("\n".join(body) + "\n")
+        os.utime(f, (landed, landed))
+    counts = {}
+    for delay in (None, "1 minute"):
+        name = f"dedupe_{'none' if delay is None else 'delay'}"
+        q = (
+            decoded_frames(text_frames(spark, str(folder)), delay)
+            .writeStream.format("memory").queryName(name).option("checkpointLocation", str(tmp_path / name))
+            .trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+        counts[delay] = sorted(r.price for r in spark.table(name).collect())
+    assert counts == {None: [2000.5, 2001.0], "1 minute": [2000.5, 2001.0]}
+
+
 def test_check_reports_survive_a_restart(spark, tmp_path, data_dir):
     from tickfeatures.plans.jobs import live_specs
     from tickfeatures.streaming.live import LiveFeatureJob, frame_stream

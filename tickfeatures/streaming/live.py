@@ -104,9 +104,12 @@ def decoded_frames(frames: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_
 
     With ``dedupe_delay`` None (the default) every frame id seen is kept in
     state, so copies are dropped whatever the order in which frames land.
-    Naming a delay bounds that state to the frames that arrived within the
-    delay of the latest arrival; frames landing later than that are then
-    dropped, so use it only for feeds that land in arrival order.
+    Naming a delay bounds that state: a frame id is remembered until the
+    arrival watermark (latest arrival minus the delay) passes its first
+    arrival, so copies landing within the delay are dropped even when they
+    carry another arrival time (text copies landed in two files), and
+    frames landing later than the watermark are dropped too.  Use it only
+    for feeds that land in arrival order.
     """
     c = decode.classify_frames(frames.select("frame_id", "received_at", "value"))
     kept = c.where(F.col("outcome") != "skip").select(
@@ -115,7 +118,7 @@ def decoded_frames(frames: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_
     )
     if dedupe_delay is None:
         return kept.dropDuplicates(["frame_id"])
-    return kept.withWatermark("received_at", dedupe_delay).dropDuplicates(["frame_id", "received_at"])
+    return kept.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["frame_id"])
 
 
 def checked_features(
