@@ -24,6 +24,7 @@ CASES = [
     (horizons.nested_events_column, horizons.NESTED_EVENTS_COLUMN_SQL),
     (horizons.spec_driven_windows, horizons.SPEC_DRIVEN_WINDOWS_SQL),
     (horizons.missing_windows, horizons.MISSING_WINDOWS_SQL),
+    (horizons.window_coverage, horizons.WINDOW_COVERAGE_SQL),
     (horizons.latest_features, horizons.LATEST_FEATURES_SQL),
     (events.events_price_5_min, events.EVENTS_PRICE_5_MIN_SQL),
     (events.events_price_10_min, events.EVENTS_PRICE_10_MIN_SQL),
@@ -72,7 +73,7 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "online_lookup",
+    "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "window_coverage", "online_lookup",
     "store_history_compaction", "store_consistency_violations", "backfill_tick_quality", "feature_stream_job",
     "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting",
 }]

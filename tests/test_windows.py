@@ -110,6 +110,28 @@ def test_missing_windows_brute_force(spark, bucket_min):
     assert got == want
 
 
+
+@pytest.mark.parametrize("bucket_min", [7, 1440])
+def test_window_coverage_brute_force(spark, bucket_min):
+    # made-up window ends in minutes per (table, key); day 1 starts at minute 1440
+    hs = [Horizon("one", 1, 1), Horizon("five", 5, 5)]
+    ends = {("one", "a"): [0, 1, 5, 1438, 1441], ("one", "b"): [7], ("five", "a"): [0, 10, 15, 1445, 1460]}
+    rows = [(t, k, T0 * 1_000_000 + m * 60_000_000) for (t, k), ms in ends.items() for m in ms]
+    f = spark.createDataFrame(rows, "fg_name string, ticker string, timestamp long")
+    got = sorted(
+        (r.fg_name, r.ticker, (r.day_start - T0 * 1_000_000) // 86_400_000_000, r.windows, r.missing_windows, r.coverage)
+        for r in windows.window_coverage(f, hs, bucket_us=bucket_min * 60_000_000)
+        .withColumn("day_start", F.unix_micros("day_start")).collect()
+    )
+    step = {"one": 1, "five": 5}
+    want = {}
+    for (t, k), ms in ends.items():
+        for m in range(min(ms), max(ms) + 1, step[t]):
+            n, miss = want.get((t, k, m // 1440), (0, 0))
+            want[(t, k, m // 1440)] = (n + (m in ms), miss + (m not in ms))
+    assert got == sorted((*key, n, miss, n / (n + miss)) for key, (n, miss) in want.items())
+
+
 def test_one_shuffle_per_horizon(spark, data_dir, tmp_path):
     from tickfeatures.plans import events
 

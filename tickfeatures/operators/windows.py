@@ -190,6 +190,40 @@ def with_nested_events(features: DataFrame) -> DataFrame:
     return features.withColumn("events", nested_events())
 
 
+def _gap_pairs(
+    features: DataFrame, keys: list[str], step: Column, bucket_us: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every feature row, and each pair of consecutive rows of a key further apart than ``step``.
+
+    Rows are ordered within ``(key, bucket)`` only, so a key holding most of
+    the rows is spread over one task per bucket; the last row of each bucket
+    is then paired with the first row of the key's next bucket, an ordering
+    over one row per bucket.  Both results read the same shuffle of
+    ``features``, which is computed once.  Returns ``(rows, gaps)``: ``rows``
+    has ``*keys, timestamp``; ``gaps`` has ``*keys, _step, timestamp, _next``.
+    """
+    day = Window.partitionBy(*keys, "_b")
+    inner = (
+        features.select(*keys, "timestamp", step.alias("_step"))
+        .withColumn("_b", F.col("timestamp") - F.pmod("timestamp", F.lit(bucket_us)))
+        .withColumns({"_next": F.lead("timestamp").over(day.orderBy("timestamp")), "_first": F.min("timestamp").over(day)})
+    )
+    across = inner.where(F.col("_next").isNull()).select(
+        *keys, "_step", "timestamp", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_next")
+    )
+    gaps = (
+        inner.select(*keys, "_step", "timestamp", "_next")
+        .unionByName(across)
+        .where(F.col("_next") - F.col("timestamp") > F.col("_step"))
+    )
+    return inner.select(*keys, "timestamp"), gaps
+
+
+def _gap_ends(gaps: DataFrame, keys: list[str]) -> DataFrame:
+    seq = F.sequence(F.col("timestamp") + F.col("_step"), F.col("_next") - F.col("_step"), F.col("_step"))
+    return gaps.select(*keys, F.explode(seq).alias("timestamp"))
+
+
 def missing_windows(
     features: DataFrame,
     horizon: Horizon,
@@ -200,27 +234,39 @@ def missing_windows(
 
     Looks at consecutive rows of a key and emits the ends inside each gap, so
     the work is proportional to the rows and the gaps, never to a full
-    calendar of every key.  Rows are ordered within ``(key, day)`` only, so a
-    key holding most of the rows is spread over one task per day; the last
-    row of each day is then paired with the first row of the key's next day,
-    an ordering over one row per day.  Both steps read the same shuffle of
-    ``features``, which is computed once.
+    calendar of every key.  Rows are ordered within ``(key, day)`` and then
+    across one row per day, so no key gathers in one task.
     """
     k = _keys(keys)
-    step = horizon.slide_us
-    day = Window.partitionBy(*k, "_b")
-    inner = (
-        features.select(*k, "timestamp")
-        .withColumn("_b", F.col("timestamp") - F.pmod("timestamp", F.lit(bucket_us)))
-        .withColumns({"_next": F.lead("timestamp").over(day.orderBy("timestamp")), "_first": F.min("timestamp").over(day)})
-    )
-    across = inner.where(F.col("_next").isNull()).select(
-        *k, "timestamp", F.lead("_first").over(Window.partitionBy(*k).orderBy("_b")).alias("_next")
+    _, gaps = _gap_pairs(features, k, F.lit(horizon.slide_us), bucket_us)
+    return _gap_ends(gaps, k)
+
+
+def window_coverage(
+    features: DataFrame,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
+    keys: str | Sequence[str] = "ticker",
+    bucket_us: int = DAY_US,
+) -> DataFrame:
+    """Per feature table, key and UTC day: windows present, windows missing and the share present.
+
+    ``features`` has ``fg_name, *keys, timestamp`` for the tables named by
+    ``horizons`` (each gap is measured in its table's slide).  A window is
+    missing when it lies between the key's first and last row and has no
+    row; it counts in the day of its end.  Returns ``fg_name, *keys,
+    day_start, windows, missing_windows, coverage``.
+    """
+    k = ["fg_name", *_keys(keys)]
+    slides = F.create_map(*[F.lit(x) for h in horizons for x in (h.name, h.slide_us)])
+    rows, gaps = _gap_pairs(features, k, slides[F.col("fg_name")], bucket_us)
+    marked = rows.withColumn("_present", F.lit(True)).unionByName(
+        _gap_ends(gaps, k).withColumn("_present", F.lit(False))
     )
-    gaps = inner.select(*k, "timestamp", "_next").unionByName(across).where(F.col("_next") - F.col("timestamp") > step)
-    return gaps.select(
-        *k,
-        F.explode(F.sequence(F.col("timestamp") + step, F.col("_next") - step, F.lit(step))).alias("timestamp"),
+    day = F.timestamp_micros(F.col("timestamp") - F.pmod("timestamp", F.lit(DAY_US)))
+    return (
+        marked.groupBy(*k, day.alias("day_start"))
+        .agg(F.count_if("_present").alias("windows"), F.count_if(~F.col("_present")).alias("missing_windows"))
+        .withColumn("coverage", F.col("windows") / (F.col("windows") + F.col("missing_windows")))
     )
 
 

@@ -100,6 +100,22 @@ e AS (SELECT ticker, unnest(range(lo, hi + 60000000, 60000000)) AS "timestamp" F
 SELECT ticker, "timestamp" FROM e ANTI JOIN f USING (ticker, "timestamp")
 """
 
+# Windows present and missing per table, ticker and UTC day of the window end, and the share present.
+WINDOW_COVERAGE_SQL = f"""
+WITH f AS ({ALL_HORIZONS_SQL}),
+s AS (SELECT * FROM (VALUES {", ".join(f"('{h.name}', {h.slide_us})" for h in LIVE_HORIZONS)}) v(fg_name, step)),
+r AS (SELECT fg_name, ticker, step, min("timestamp") AS lo, max("timestamp") AS hi
+      FROM f JOIN s USING (fg_name) GROUP BY ALL),
+e AS (SELECT fg_name, ticker, unnest(range(lo, hi + step, step)) AS "timestamp" FROM r),
+m AS (SELECT fg_name, ticker, "timestamp" FROM e ANTI JOIN f USING (fg_name, ticker, "timestamp")),
+u AS (SELECT fg_name, ticker, "timestamp", true AS present FROM f
+      UNION ALL SELECT fg_name, ticker, "timestamp", false FROM m),
+c AS (SELECT fg_name, ticker, make_timestamp("timestamp" - "timestamp" % 86400000000) AS day_start,
+             count(*) FILTER (WHERE present) AS windows, count(*) FILTER (WHERE NOT present) AS missing_windows
+      FROM u GROUP BY ALL)
+SELECT *, windows / (windows + missing_windows) AS coverage FROM c
+"""
+
 # Window features for every declared (name, version, size, slide).
 SPEC_DRIVEN_WINDOWS_SQL = f"""
 WITH t AS (SELECT ticker, epoch_us(ts) AS us, price FROM ({DECODE_TICKS_SQL}) x),
@@ -183,6 +199,12 @@ def missing_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.missing_windows(price_5_min(spark, base_dir), H5)
 
 
+@job
+def window_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per horizon, ticker and day: windows present, windows missing and the share present."""
+    return windows.window_coverage(all_horizons(spark, base_dir))
+
+
 @job
 def spec_driven_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window features for every declared feature table version."""
