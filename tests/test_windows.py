@@ -143,6 +143,21 @@ def test_one_shuffle_per_horizon(spark, data_dir, tmp_path):
     assert "props" not in read_schema and "event_id" not in read_schema, read_schema
 
 
+
+@pytest.mark.parametrize("name", ["missing_windows", "window_coverage"])
+def test_gap_search_reads_features_once(spark, data_dir, name):
+    from tickfeatures.plans import horizons
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = getattr(horizons, name)(spark, f"{data_dir}/sf0.001")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1, plan
+    assert "ReusedExchange" in plan, plan
+
+
 def test_window_counts_total_ticks_times_windows(spark, data_dir):
     from tickfeatures.plans import feed, horizons
 
