@@ -113,9 +113,10 @@ def test_missing_windows_brute_force(spark, bucket_min):
 
 @pytest.mark.parametrize("bucket_min", [7, 1440])
 def test_window_coverage_brute_force(spark, bucket_min):
-    # made-up window ends in minutes per (table, key); day 1 starts at minute 1440
+    # made-up window ends in minutes per (table, key); day 1 starts at minute 1440; key c has a three-day gap
     hs = [Horizon("one", 1, 1), Horizon("five", 5, 5)]
-    ends = {("one", "a"): [0, 1, 5, 1438, 1441], ("one", "b"): [7], ("five", "a"): [0, 10, 15, 1445, 1460]}
+    ends = {("one", "a"): [0, 1, 5, 1438, 1441], ("one", "b"): [7], ("five", "a"): [0, 10, 15, 1445, 1460],
+            ("one", "c"): [100, 4440]}
     rows = [(t, k, T0 * 1_000_000 + m * 60_000_000) for (t, k), ms in ends.items() for m in ms]
     f = spark.createDataFrame(rows, "fg_name string, ticker string, timestamp long")
     got = sorted(

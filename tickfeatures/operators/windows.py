@@ -202,11 +202,11 @@ def _gap_pairs(
     ``features``, which is computed once.  Returns ``(rows, gaps)``: ``rows``
     has ``*keys, timestamp``; ``gaps`` has ``*keys, _step, timestamp, _next``.
     """
-    day = Window.partitionBy(*keys, "_b")
+    bucket = Window.partitionBy(*keys, "_b")
     inner = (
         features.select(*keys, "timestamp", step.alias("_step"))
         .withColumn("_b", F.col("timestamp") - F.pmod("timestamp", F.lit(bucket_us)))
-        .withColumns({"_next": F.lead("timestamp").over(day.orderBy("timestamp")), "_first": F.min("timestamp").over(day)})
+        .withColumns({"_next": F.lead("timestamp").over(bucket.orderBy("timestamp")), "_first": F.min("timestamp").over(bucket)})
     )
     across = inner.where(F.col("_next").isNull()).select(
         *keys, "_step", "timestamp", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_next")
@@ -242,6 +242,26 @@ def missing_windows(
     return _gap_ends(gaps, k)
 
 
+def _day_start(us: Column) -> Column:
+    return us - F.pmod(us, F.lit(DAY_US))
+
+
+def _missing_per_day(gaps: DataFrame, keys: list[str]) -> DataFrame:
+    """Count of missing window ends per key and UTC day, without listing them.
+
+    A gap from ``timestamp`` to ``_next`` misses the ends ``timestamp + i *
+    _step`` strictly between them; each gap gives one row per day it spans,
+    and the ends falling in that day are counted by integer division.
+    """
+    lo, hi = F.col("timestamp") + F.col("_step"), F.col("_next") - F.col("_step")
+    g = gaps.select(*keys, "timestamp", "_step", lo.alias("_lo"), hi.alias("_hi")).withColumn(
+        "_day", F.explode(F.sequence(_day_start(F.col("_lo")), _day_start(F.col("_hi")), F.lit(DAY_US)))
+    )
+    last = F.expr(f"(least(_hi, _day + {DAY_US - 1}) - timestamp) div _step")
+    first = F.expr("(greatest(_lo, _day) - timestamp + _step - 1) div _step")
+    return g.select(*keys, "_day", (last - first + 1).alias("_missing")).where(F.col("_missing") > 0)
+
+
 def window_coverage(
     features: DataFrame,
     horizons: Iterable[Horizon] = LIVE_HORIZONS,
@@ -253,19 +273,20 @@ def window_coverage(
     ``features`` has ``fg_name, *keys, timestamp`` for the tables named by
     ``horizons`` (each gap is measured in its table's slide).  A window is
     missing when it lies between the key's first and last row and has no
-    row; it counts in the day of its end.  Returns ``fg_name, *keys,
-    day_start, windows, missing_windows, coverage``.
+    row; it counts in the day of its end.  Missing windows are counted per
+    day, never listed, so a long outage costs one row per day.  Returns
+    ``fg_name, *keys, day_start, windows, missing_windows, coverage``.
     """
     k = ["fg_name", *_keys(keys)]
     slides = F.create_map(*[F.lit(x) for h in horizons for x in (h.name, h.slide_us)])
     rows, gaps = _gap_pairs(features, k, slides[F.col("fg_name")], bucket_us)
-    marked = rows.withColumn("_present", F.lit(True)).unionByName(
-        _gap_ends(gaps, k).withColumn("_present", F.lit(False))
-    )
-    day = F.timestamp_micros(F.col("timestamp") - F.pmod("timestamp", F.lit(DAY_US)))
+    present = rows.select(*k, _day_start(F.col("timestamp")).alias("_day"), F.lit(1).alias("_present"),
+                          F.lit(0).cast("long").alias("_missing"))
+    missing = _missing_per_day(gaps, k).withColumn("_present", F.lit(0))
     return (
-        marked.groupBy(*k, day.alias("day_start"))
-        .agg(F.count_if("_present").alias("windows"), F.count_if(~F.col("_present")).alias("missing_windows"))
+        present.unionByName(missing)
+        .groupBy(*k, F.timestamp_micros("_day").alias("day_start"))
+        .agg(F.sum("_present").cast("long").alias("windows"), F.sum("_missing").alias("missing_windows"))
         .withColumn("coverage", F.col("windows") / (F.col("windows") + F.col("missing_windows")))
     )
 
