@@ -145,6 +145,17 @@ def test_one_shuffle_per_horizon(spark, data_dir, tmp_path):
 
 
 
+
+def test_coverage_agrees_with_missing_windows(spark, data_dir):
+    from tickfeatures.plans import horizons
+
+    base = f"{data_dir}/sf0.01"
+    cov = horizons.window_coverage(spark, base).where(F.col("fg_name") == H5.name)
+    totals = cov.agg(F.sum("windows").alias("w"), F.sum("missing_windows").alias("m")).first()
+    assert totals.m == horizons.missing_windows(spark, base).count()
+    assert totals.w == horizons.price_5_min(spark, base).count()
+
+
 @pytest.mark.parametrize("name", ["missing_windows", "window_coverage"])
 def test_gap_search_reads_features_once(spark, data_dir, name):
     from tickfeatures.plans import horizons
