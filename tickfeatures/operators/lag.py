@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,19 +79,19 @@ def max_event_time_before(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def behind_seen(ticks: DataFrame) -> DataFrame:
+def behind_seen(ticks: DataFrame, keep: Sequence[str] = ("frame_id", "ticker", "ts", "received_at")) -> DataFrame:
     """Every tick with how far it lies behind the greatest event time that arrived before it.
 
-    ``ticks`` has ``frame_id, ticker, ts, received_at``.  Adds ``ts_us``,
-    ``r_us`` and ``behind_us`` (null for ticks of the earliest arrival
-    instant).  The watermark of a stream is that greatest event time minus
+    ``ticks`` has ``ts``, ``received_at`` and the ``keep`` columns.  Returns
+    ``keep`` plus ``ts_us``, ``r_us`` and ``behind_us`` (null for ticks of
+    the earliest arrival instant).  The watermark of a stream is that greatest event time minus
     its delay, so a tick with ``behind_us`` over the delay misses windows
     already closed.  The ticks are read by several branches, so they are
     materialised once first.  The join on the arrival instant is left to
     adaptive execution, which splits an instant holding very many ticks
     (a delivery stamped once) over several tasks.
     """
-    t = materialize(ticks.withColumns({"r_us": F.unix_micros("received_at"), "ts_us": F.unix_micros("ts")}))
+    t = materialize(ticks.select(*keep, F.unix_micros("received_at").alias("r_us"), F.unix_micros("ts").alias("ts_us")))
     before = max_event_time_before(t.select("r_us", "ts_us"))
     return t.join(before, "r_us").withColumn("behind_us", F.col("before_us") - F.col("ts_us"))
 
@@ -117,7 +119,7 @@ def late_tick_alerts(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> Da
     late = F.col("behind_us") > delay_us
     hour = F.timestamp_micros(F.col("ts_us") - F.pmod("ts_us", F.lit(HOUR_US)))
     return (
-        behind_seen(ticks)
+        behind_seen(ticks, keep=["ticker"])
         .groupBy("ticker", hour.alias("hour_start"))
         .agg(
             F.count("*").alias("ticks"),
