@@ -115,6 +115,8 @@ def test_late_tick_alerts_brute_force(spark):
     want = {key: (n, late, late / n, worst) for key, (n, late, worst) in hours.items() if late}
     assert got == want
     assert ("b", 3600) not in got
+    over_half = {(r.ticker, r.late_share) for r in late_tick_alerts(df, min_share=0.5).collect()}
+    assert over_half == {(k[0], v[2]) for k, v in want.items() if v[2] > 0.5} and over_half
 
 
 def test_backfill_rerun_replaces(spark, data_dir, tmp_path):

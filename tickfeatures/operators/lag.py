@@ -107,13 +107,13 @@ def late_ticks(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFram
     )
 
 
-def late_tick_alerts(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+def late_tick_alerts(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US, min_share: float = 0.0) -> DataFrame:
     """Per ticker and UTC hour of event time holding late ticks: how many a watermark drops.
 
     A tick is late as in :func:`late_ticks`.  Returns ``ticker, hour_start,
     ticks, late_ticks, late_share, max_behind_us`` for every hour with at
-    least one late tick: the hours whose windows a stream with this delay
-    leaves incomplete.  The counts are summed partially on every executor
+    least one late tick and a late share above ``min_share``: the hours
+    whose windows a stream with this delay leaves incomplete.  The counts are summed partially on every executor
     before the shuffle, so a hot ticker does not gather in one task.
     """
     late = F.col("behind_us") > delay_us
@@ -131,4 +131,5 @@ def late_tick_alerts(ticks: DataFrame, delay_us: int = WATERMARK_DELAY_US) -> Da
             "ticker", "hour_start", "ticks", "late_ticks",
             (F.col("late_ticks") / F.col("ticks")).alias("late_share"), "max_behind_us",
         )
+        .where(F.col("late_share") > min_share)
     )
