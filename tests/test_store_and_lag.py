@@ -194,3 +194,14 @@ def test_store_checks_follow_each_declaration(spark):
     per_commit = {(r.commit_id, r.fg_version): r.violations
                   for r in validation.report_by_spec(store_df, specs, ["commit_id", "fg_name", "fg_version"]).collect()}
     assert per_commit[(1, 1)] == 1 and per_commit[(2, 1)] == 0
+
+
+def test_late_tick_alerts_count_before_the_shuffle(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = lag.late_tick_alerts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    cut = plan.index("Exchange hashpartitioning(ticker")
+    # the tree prints the final aggregate above the shuffle and its partial step below it
+    assert "HashAggregate" in plan[:cut] and "partial_count" in plan[cut:], plan
