@@ -180,3 +180,20 @@ def test_window_counts_total_ticks_times_windows(spark, data_dir):
     assert totals == {h.name: n * (h.window_minutes // h.slide_minutes) for h in LIVE_HORIZONS}
     partials = horizons.minute_partials(spark, base)
     assert partials.agg(F.sum("tick_count")).first()[0] == n
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    ends=st.dictionaries(st.sampled_from("abc"), st.lists(st.integers(0, 4000), min_size=1, max_size=12), min_size=1),
+    bucket_min=st.sampled_from([1, 7, 60, 1440]),
+)
+def test_missing_windows_random(spark, ends, bucket_min):
+    # made-up window ends in minutes per key, repeats allowed
+    rows = [(k, T0 * 1_000_000 + m * 60_000_000) for k, ms in ends.items() for m in ms]
+    f = spark.createDataFrame(rows, "ticker string, timestamp long")
+    got = sorted(
+        (r.ticker, (r.timestamp - T0 * 1_000_000) // 60_000_000)
+        for r in windows.missing_windows(f, Horizon("1/1", 1, 1), bucket_us=bucket_min * 60_000_000).collect()
+    )
+    want = sorted((k, m) for k, ms in ends.items() for m in range(min(ms), max(ms) + 1) if m not in ms)
+    assert got == want
