@@ -197,3 +197,29 @@ def test_missing_windows_random(spark, ends, bucket_min):
     )
     want = sorted((k, m) for k, ms in ends.items() for m in range(min(ms), max(ms) + 1) if m not in ms)
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    one=st.lists(st.integers(0, 5000), min_size=1, max_size=10),
+    ten=st.lists(st.integers(0, 500), min_size=1, max_size=10),
+    bucket_min=st.sampled_from([7, 1440]),
+)
+def test_window_coverage_random(spark, one, ten, bucket_min):
+    # made-up window ends: table "one" every minute, table "ten" every 10 minutes (ends as multiples)
+    hs = [Horizon("one", 1, 1), Horizon("ten", 10, 10)]
+    ends = {"one": sorted(set(one)), "ten": sorted({m * 10 for m in ten})}
+    rows = [(t, "a", T0 * 1_000_000 + m * 60_000_000) for t, ms in ends.items() for m in ms]
+    f = spark.createDataFrame(rows, "fg_name string, ticker string, timestamp long")
+    got = sorted(
+        (r.fg_name, (r.day_start - T0 * 1_000_000) // 86_400_000_000, r.windows, r.missing_windows)
+        for r in windows.window_coverage(f, hs, bucket_us=bucket_min * 60_000_000)
+        .withColumn("day_start", F.unix_micros("day_start")).collect()
+    )
+    want = {}
+    for t, ms in ends.items():
+        step = 1 if t == "one" else 10
+        for m in range(min(ms), max(ms) + 1, step):
+            n, miss = want.get((t, m // 1440), (0, 0))
+            want[(t, m // 1440)] = (n + (m in ms), miss + (m not in ms))
+    assert got == sorted((*key, n, miss) for key, (n, miss) in want.items())
