@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm import packing, secret_scan
+from tickfeatures.llm import languages, near_duplicates, packing, secret_scan
 from tickfeatures.sources.tables import read_table
 
 
@@ -32,6 +32,20 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents, by CRC-32 of the id, is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.identify("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near duplicates and number of linked documents, for every document."""
+    return near_duplicates.similar_documents(read_table(spark, base_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048, one row per piece."""
     return packing.pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))
