@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm import languages, near_duplicates, packing, secret_scan
+from tickfeatures.llm import decontamination, languages, near_duplicates, packing, secret_scan
 from tickfeatures.sources.tables import read_table
 
 
@@ -32,6 +32,13 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, whole or with up to a fifth of their words edited."""
+    return decontamination.benchmark_leaks(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    )
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents, by CRC-32 of the id, is held out from learning."""
     docs = read_table(spark, base_dir, "documents")
