@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm import decontamination, languages, near_duplicates, packing, secret_scan
+from tickfeatures.llm import decontamination, fingerprints, languages, licences, near_duplicates, packing, secret_scan
 from tickfeatures.sources.tables import read_table
 
 
@@ -39,6 +39,30 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document: their number, where they stand, and which licences."""
+    docs = read_table(spark, base_dir, "documents")
+    marks = docs.select("doc_id", licences.licence_marks("text", licences.order_notices(docs)).alias("m")).select(
+        "doc_id", "m.*"
+    )
+    starts, base = F.col("places.start"), F.col("places.label")
+    return marks.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("blocks.label"))), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, of an edited version of it, and how alike they are."""
+    return fingerprints.fingerprint_documents(read_table(spark, base_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents, by CRC-32 of the id, is held out from learning."""
     docs = read_table(spark, base_dir, "documents")
