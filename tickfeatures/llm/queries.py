@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm import decontamination, fingerprints, languages, licences, near_duplicates, packing, secret_scan
+from tickfeatures.llm import decontamination, fingerprints, languages, licences, near_duplicates, packing, page_text, secret_scan
 from tickfeatures.sources.tables import read_table
 
 
@@ -39,6 +39,14 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = page_text.extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence phrases and notices in every document: their number, where they stand, and which licences."""
     docs = read_table(spark, base_dir, "documents")
