@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickfeatures.session import materialize
 
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every node of ``edges`` (``a``, ``b``); a component is named by its least node.
@@ -15,10 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     them, first the greater neighbours and then the smaller ones, until only
     stars around the least nodes are left.  Each step moves a few values per
     edge, and a node with very many edges is split over tasks by the join.
-    Edges with a null end and edges from a node to itself name no link.
+    Edges with a null end and edges from a node to itself name no link.  The
+    number of tasks follows the number of edges, since every step is a small
+    job and there are several.
     """
     greater, less = F.greatest("a", "b"), F.least("a", "b")
     edges = materialize(edges.where("a != b").select(greater.alias("a"), less.alias("b")).distinct())
+    tasks = 1 + edges.count() // EDGES_PER_TASK
+    edges = edges.coalesce(tasks)
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -28,13 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         before = state
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = _hang_on_least(both, greater_only=True)
-        edges = _hang_on_least(edges, greater_only=False)
+        edges = _hang_on_least(both, tasks, greater_only=True)
+        edges = _hang_on_least(edges, tasks, greater_only=False)
 
 
-def _hang_on_least(edges: DataFrame, greater_only: bool) -> DataFrame:
+def _hang_on_least(edges: DataFrame, tasks: int, greater_only: bool) -> DataFrame:
     """Join each neighbour ``b`` of ``a`` to the least of ``a`` and its neighbours."""
-    least = materialize(edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = materialize(least.coalesce(tasks))
     linked = edges.join(least, "a")
     if greater_only:
         out = linked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -42,4 +49,4 @@ def _hang_on_least(edges: DataFrame, greater_only: bool) -> DataFrame:
         out = linked.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b"))
         )
-    return materialize(out.where("a != b").distinct())
+    return materialize(out.where("a != b").distinct().coalesce(tasks))

@@ -121,11 +121,17 @@ def forward_backward(
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
         sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
-    """Learn from at most ``sample_documents`` labelled documents, chosen by a hash of their key."""
+    """Learn from at most ``sample_documents`` labelled documents, those with the least hashes of their key.
+
+    All but about twice that number are left out by a bound on the hash before they are ordered.
+    """
+    labelled = docs.where(F.col(lang).isNotNull())
+    share = min(1.0, 2 * sample_documents / max(1, labelled.count()))
     length = F.length(text)
     start = F.pmod(F.xxhash64(F.lit("passage"), key), F.greatest(F.lit(1), length - PASSAGE_CHARS)) + 1
     sample = (
-        docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+        labelled.where(F.xxhash64(key) <= int(-(2**63) + share * (2**64 - 1025)))
+        .where(F.col(text).isNotNull())
         .select(F.xxhash64(key).alias("_order"), F.col(key).alias("_key"), F.col(lang).alias("lang"),
                 F.substring(F.col(text), start, F.lit(PASSAGE_CHARS)).alias("text"))
         .orderBy("_order", "_key")

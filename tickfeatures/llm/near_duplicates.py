@@ -18,7 +18,7 @@ two documents are linked when the Jaccard similarity of their sets is at least
 
 The result has one row per document: the least key of its class and the number
 of documents it is linked to.  A document without words (or null) is a class of
-its own without links.
+its own without links.  A repeated row counts as a copy.
 """
 
 from __future__ import annotations
@@ -299,7 +299,9 @@ def similar_documents(
     small, large = meeting_buckets(sets.select("id", "sketch").join(firsts, "id"), runs_needed(similarity, recall))
     near = sketch_links(small.join(sets.select("id", "sketch"), "id"), similarity)
     groups = materialize(connected_components(near.unionByName(large)))
-    members = groups.select("id", F.col("component").alias("group")).join(firsts, "id").join(sets.select("id", "tokens"), "id")
+    members = groups.select("id", F.col("component").alias("group")).join(firsts, "id").join(
+        sets.select("id", "tokens"), "id"
+    ).dropDuplicates(["id"])
     links = materialize(exact_links(members, similarity))
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -312,7 +314,7 @@ def similar_documents(
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    of_each = sets.select("id", "content").join(of_first, "content").select(F.col("id").alias(key), "class_id", "n_links")
+    of_each = sets.select(F.col("id").alias(key), "content").distinct().join(of_first, "content").drop("content")
     return docs.select(key).join(of_each, key, "left").select(
         key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

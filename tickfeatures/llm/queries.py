@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.llm import decontamination, fingerprints, languages, licences, near_duplicates, packing, page_text, secret_scan
+from tickfeatures.llm import (
+    decontamination,
+    fingerprints,
+    languages,
+    licences,
+    lm_scores,
+    near_duplicates,
+    packing,
+    page_text,
+    repeats,
+    secret_scan,
+)
 from tickfeatures.sources.tables import read_table
 
 
@@ -39,6 +50,16 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words and more that an earlier document has."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents"), with_text=False)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of every document under a trigram model of all documents."""
+    return lm_scores.document_scores(read_table(spark, base_dir, "documents"))
+
+
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every web page."""
     pages = page_text.extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
