@@ -40,6 +40,11 @@ FRAMES = [
     (28, '{}', "missing_type"),
     (29, BASE.replace('"2000.5"', '"0.00000000"'), "tick"),
     (30, '{"type": "ticker", "product_id": "X", "time": "2024-01-01T00:00:10Z", "price": "abc"}', "bad_price"),
+    (31, BASE + "]", "malformed_json"),
+    (32, BASE + "] junk", "malformed_json"),
+    (33, BASE + "],[1", "malformed_json"),
+    (34, BASE.replace('123456Z"', '123456Z\\n"'), "bad_time"),
+    (35, BASE.replace('"2000.5"', '"2000.5\\n"'), "bad_price"),
 ]
 
 

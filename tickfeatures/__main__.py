@@ -1,9 +1,14 @@
-"""Command line: list the jobs, or run one over a folder of tables.
+"""Command line: list the jobs, run one over a folder of tables, or run the live job.
 
     python -m tickfeatures list
     python -m tickfeatures run JOB BASE_DIR OUTPUT [--master URL] [--checkpoint-dir DIR]
+    python -m tickfeatures live LANDING FOLDER [--product ID ...] [--once] [--master URL]
 
 ``run`` writes the job's result to ``OUTPUT`` as Parquet (replacing it).
+``live`` reads the frames that land in ``LANDING`` and keeps its tables and
+checkpoints in ``FOLDER``: it starts there if the folder is new and resumes
+where it stopped if not.  It runs until interrupted; with ``--once`` it stops
+when all landed frames are processed.
 """
 
 from __future__ import annotations
@@ -12,6 +17,26 @@ import argparse
 import sys
 
 
+def run_live(args: argparse.Namespace) -> None:
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.session import builder, use_utc
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    spark = builder(args.master).getOrCreate()
+    use_utc(spark)
+    job = LiveFeatureJob(spark, args.folder, "live_features", live_specs(), products=args.product)
+    frames = frame_stream(spark, args.landing)
+    if args.once:
+        job.run_available(frames, online=True)
+        return
+    queries = job.start(frames, online=True)
+    try:
+        while not spark.streams.awaitAnyTermination(60):
+            job.flush_checks()
+    finally:
+        job.stop(queries)
+
+
 def main(argv: list[str] | None = None) -> int:
     from tickfeatures.plans import all_jobs
 
@@ -24,7 +49,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output", help="Parquet folder for the result")
     run.add_argument("--master", default=None)
     run.add_argument("--checkpoint-dir", default=None, help="shared folder for tables and checkpoints")
+    live = sub.add_parser("live", help="start or resume the live job in a folder")
+    live.add_argument("landing", help="folder where frames land as Parquet")
+    live.add_argument("folder", help="shared folder of the job's tables and checkpoints")
+    live.add_argument("--product", action="append", help="product id to subscribe to (repeatable; default: all)")
+    live.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    live.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "live":
+        run_live(args)
+        return 0
 
     jobs = all_jobs()
     if args.command == "list":

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tickfeatures.config import MINUTE_US, NESTED_EVENT_SKU, NESTED_EVENT_TIMESTAMP
 
 # Shape of an event time on the feed: date, 'T', time of day, optional fraction, 'Z'.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 
 # Shape of a finite decimal price, as JSON text or a rendered JSON number.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: str | Column) -> Column:

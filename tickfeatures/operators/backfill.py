@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,17 @@ def _outcome() -> F.Column:
     )
 
 
-def backfill_ticks(export: DataFrame) -> DataFrame:
-    """Valid archived ticks, one per ``tick_id``: ``tick_id, ticker, ts, price``.
+def backfill_ticks(export: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Valid archived ticks, one per ``tick_id``: ``tick_id, ticker, ts, price`` and the columns ``extra``.
 
     Null times and prices, NaN and infinite prices are set aside; zero and
-    negative prices are kept.  The ticker is trimmed and lower-cased.
+    negative prices are kept.  The ticker is trimmed and lower-cased.  Rows of
+    one ``tick_id`` are copies, so they are equal and one of them is kept.
     """
     return (
-        export.select("tick_id", "ticker", "ts", "price")
-        .dropDuplicates(["tick_id"])
-        .where(_outcome() == "used")
-        .select("tick_id", normalise_ticker("ticker").alias("ticker"), "ts", "price")
+        export.where(_outcome() == "used")
+        .select("tick_id", normalise_ticker("ticker").alias("ticker"), "ts", "price", *extra)
+        .distinct()
     )
 
 

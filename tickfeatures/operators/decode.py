@@ -41,6 +41,7 @@ FRAME_FIELDS = T.StructType(
         T.StructField("product_id", T.StringType()),
         T.StructField("time", T.StringType()),
         T.StructField("price", T.StringType()),
+        T.StructField("_end", T.BooleanType()),
     ]
 )
 
@@ -51,9 +52,14 @@ TICK_COLUMNS = ("frame_id", "ticker", "ts", "price")
 
 
 def parse_frame(value: str | Column) -> Column:
-    """The frame text as a JSON array of one element (an empty or longer array, or null, is not one object)."""
+    """The frame text as the first of two elements of a JSON array, the second being an end mark.
+
+    Text that closes the array itself, or that holds more than one value,
+    leaves the mark elsewhere than in second place.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(FRAME_FIELDS), JSON_OPTIONS)
+    marked = F.concat(F.lit("["), v, F.lit(',{"_end":true}]'))
+    return F.from_json(marked, T.ArrayType(FRAME_FIELDS), JSON_OPTIONS)
 
 
 def message_type(fields: Column) -> Column:
@@ -81,7 +87,7 @@ def classify_frames(frames: DataFrame, value_col: str = "value") -> DataFrame:
     """
     a = F.col("_a")
     parsed = once(frames, _a=parse_frame(value_col))
-    f = F.when(F.size(a) == 1, F.get(a, 0))
+    f = F.when((F.size(a) == 2) & F.get(a, 1).getField("_end"), F.get(a, 0))
     fields = once(
         parsed,
         _object=f.isNotNull(),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickfeatures.config import RangeCheck
@@ -37,6 +37,18 @@ def range_report(features: DataFrame, check: RangeCheck, group: Sequence[str] =
     ).withColumn("success", F.col("violations") == 0)
 
 
+def counted(rows: DataFrame, name: str | Observation, check: RangeCheck) -> DataFrame:
+    """``rows`` as they are, with ``rows``, ``null_values`` and ``violations`` of the check observed while they are written."""
+    v = F.col(check.column) if check.column else F.lit(None).cast("double")
+    bad = outside(v.cast("double"), F.lit(check.min_value).cast("double"), F.lit(check.max_value).cast("double"))
+    return rows.observe(
+        name,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("null_values"),
+        F.count_if(bad).alias("violations"),
+    )
+
+
 def spec_checked_value(check_column: Column) -> Column:
     """The value a spec's ``expect_column`` points at, or null."""
     out = F.lit(None).cast("double")
@@ -75,20 +87,3 @@ def report_by_spec(
         F.when(has, F.col("_violations")).alias("violations"),
         F.when(has, F.col("_violations") == 0).alias("success"),
     )
-
-
-def live_spec_report(features: DataFrame, specs: DataFrame, version: int) -> DataFrame:
-    """``rows, null_values, violations, success`` per ``fg_name`` against version ``version`` specs.
-
-    The checked column and bounds come from the spec row of each name; null
-    values are those of the checked column.
-    """
-    s = specs.where(F.col("fg_version") == version).select("fg_name", "expect_column", "expect_min", "expect_max")
-    joined = features.join(small_side(s), "fg_name", "left")
-    v = spec_checked_value(F.col("expect_column"))
-    bad = outside(v, F.col("expect_min"), F.col("expect_max"))
-    return joined.groupBy("fg_name").agg(
-        F.count("*").alias("rows"),
-        F.count_if(v.isNull()).alias("null_values"),
-        F.count_if(bad).alias("violations"),
-    ).withColumn("success", F.col("violations") == 0)

@@ -21,7 +21,7 @@ Two equivalent plans are offered:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,6 +152,7 @@ def horizon_features(
     horizons: Iterable[Horizon] = LIVE_HORIZONS,
     keys: str | Sequence[str] = "ticker",
     with_count: bool = False,
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """All horizons in one result, tagged with their feature table name.
 
@@ -159,7 +160,8 @@ def horizon_features(
     expanded into its windows of every horizon at once and merged by a single
     aggregation keyed by table, key and window end.  Returns ``fg_name,
     *keys, timestamp, price_avg, price_max, price_min`` (plus ``tick_count``
-    when asked).
+    when asked).  ``counts`` adds columns that count the ticks whose
+    ``minute_start`` meets a condition.
     """
     k = _keys(keys)
     hs = list(horizons)
@@ -167,7 +169,7 @@ def horizon_features(
     merged = (
         partials.select(
             *k, F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, hs)),
-            "tick_count", "price_sum", "price_max", "price_min",
+            "minute_start", "tick_count", "price_sum", "price_max", "price_min",
         )
         .drop("first")
         .groupBy("fg_name", *k, "timestamp")
@@ -176,13 +178,14 @@ def horizon_features(
             F.sum("price_sum").alias("price_sum"),
             F.max("price_max").alias("price_max"),
             F.min("price_min").alias("price_min"),
+            *[F.sum(F.when(c, F.col("tick_count")).otherwise(0)).alias(name) for name, c in (counts or {}).items()],
         )
     )
     cols = ["fg_name", *k, "timestamp", (F.col("price_sum") / F.col("tick_count")).cast("float").alias("price_avg"),
             "price_max", "price_min"]
     if with_count:
         cols.append("tick_count")
-    return merged.select(*cols)
+    return merged.select(*cols, *(counts or {}))
 
 
 def with_nested_events(features: DataFrame) -> DataFrame:
@@ -219,11 +222,6 @@ def _gap_pairs(
     return inner.select(*keys, "timestamp"), gaps
 
 
-def _gap_ends(gaps: DataFrame, keys: list[str]) -> DataFrame:
-    seq = F.sequence(F.col("timestamp") + F.col("_step"), F.col("_next") - F.col("_step"), F.col("_step"))
-    return gaps.select(*keys, F.explode(seq).alias("timestamp"))
-
-
 def missing_windows(
     features: DataFrame,
     horizon: Horizon,
@@ -239,19 +237,21 @@ def missing_windows(
     """
     k = _keys(keys)
     _, gaps = _gap_pairs(features, k, F.lit(horizon.slide_us), bucket_us)
-    return _gap_ends(gaps, k)
+    days = _days_of_gaps(gaps, k).withColumn("_i", F.explode(F.sequence("_first", "_last")))
+    return days.select(*k, (F.col("timestamp") + F.col("_i") * F.col("_step")).alias("timestamp"))
 
 
 def _day_start(us: Column) -> Column:
     return us - F.pmod(us, F.lit(DAY_US))
 
 
-def _missing_per_day(gaps: DataFrame, keys: list[str]) -> DataFrame:
-    """Count of missing window ends per key and UTC day, without listing them.
+def _days_of_gaps(gaps: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per gap and UTC day in which a window end is missing.
 
     A gap from ``timestamp`` to ``_next`` misses the ends ``timestamp + i *
-    _step`` strictly between them; each gap gives one row per day it spans,
-    and the ends falling in that day are counted by integer division.
+    _step`` strictly between them; ``_first`` and ``_last`` are the least and
+    the greatest ``i`` whose end falls in the day, so a gap of any length is
+    handled day by day.
     """
     lo, hi = F.col("timestamp") + F.col("_step"), F.col("_next") - F.col("_step")
     g = gaps.select(*keys, "timestamp", "_step", lo.alias("_lo"), hi.alias("_hi")).withColumn(
@@ -259,7 +259,7 @@ def _missing_per_day(gaps: DataFrame, keys: list[str]) -> DataFrame:
     )
     last = F.expr(f"(least(_hi, _day + {DAY_US - 1}) - timestamp) div _step")
     first = F.expr("(greatest(_lo, _day) - timestamp + _step - 1) div _step")
-    return g.select(*keys, "_day", (last - first + 1).alias("_missing")).where(F.col("_missing") > 0)
+    return g.select(*keys, "timestamp", "_step", "_day", first.alias("_first"), last.alias("_last")).where("_last >= _first")
 
 
 def window_coverage(
@@ -282,7 +282,7 @@ def window_coverage(
     rows, gaps = _gap_pairs(features, k, slides[F.col("fg_name")], bucket_us)
     present = rows.select(*k, _day_start(F.col("timestamp")).alias("_day"), F.lit(1).alias("_present"),
                           F.lit(0).cast("long").alias("_missing"))
-    missing = _missing_per_day(gaps, k).withColumn("_present", F.lit(0))
+    missing = _days_of_gaps(gaps, k).select(*k, "_day", F.lit(0).alias("_present"), F.expr("_last - _first + 1").alias("_missing"))
     return (
         present.unionByName(missing)
         .groupBy(*k, F.timestamp_micros("_day").alias("day_start"))
@@ -291,10 +291,6 @@ def window_coverage(
     )
 
 
-# Most feature table declarations read into one job.
-MAX_SPECS = 10_000
-
-
 def spec_windows(ticks: DataFrame, specs: DataFrame, keys: str | Sequence[str] = "ticker") -> DataFrame:
     """Window features for every declared ``(fg_name, fg_version)`` from its own size and slide.
 
@@ -306,9 +302,7 @@ def spec_windows(ticks: DataFrame, specs: DataFrame, keys: str | Sequence[str] =
     from tickfeatures.operators.joins import small_side
 
     k = _keys(keys)
-    shapes = specs.select("window_minutes", "slide_minutes").distinct().limit(MAX_SPECS + 1).collect()
-    if len(shapes) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} window shapes declared")
+    shapes = specs.select("window_minutes", "slide_minutes").distinct().toLocalIterator()
     hs = [Horizon(f"{w}/{sl}", w, sl) for w, sl in sorted((r["window_minutes"], r["slide_minutes"]) for r in shapes)]
     decl = specs.select("fg_name", "fg_version", F.format_string("%d/%d", "window_minutes", "slide_minutes").alias("_shape"))
     out = ["fg_name", "fg_version", *k, "timestamp", *VALUE_COLUMNS]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickfeatures.operators import backfill, windows
+from tickfeatures.operators.candles import candles as candle_rows
 from tickfeatures.plans import job
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
 from tickfeatures.sources.tables import read_table
@@ -16,6 +18,20 @@ FROM tick_backfill
 WHERE ts IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND isfinite(price)
 """
 
+# Candles over valid archived ticks of finite, non-negative size.
+CANDLES_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (tick_id) tick_id, lower(trim(ticker)) AS ticker, epoch_us(ts) AS us, price, size
+  FROM tick_backfill
+  WHERE ts IS NOT NULL AND price IS NOT NULL AND isfinite(price) AND isfinite(size) AND size >= 0
+)
+SELECT m.minutes, ticker, us // (m.minutes * 60000000::BIGINT) * (m.minutes * 60000000::BIGINT) AS candle_start,
+       arg_min(price, (us, tick_id)) AS open, max(price) AS high, min(price) AS low, arg_max(price, (us, tick_id)) AS close,
+       count(*) AS ticks, sum(size) AS volume,
+       CASE WHEN sum(size) <> 0 THEN sum(price::DOUBLE * size) / sum(size) END AS vwap
+FROM t CROSS JOIN (VALUES (5), (10), (60)) m(minutes) GROUP BY ALL
+"""
+
 # Outcome of every archived row.
 BACKFILL_TICK_QUALITY_SQL = """
 WITH t AS (SELECT tick_id, count(*) AS n, any_value(ts) AS ts, any_value(price) AS price
@@ -59,6 +75,13 @@ def archive_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return backfill.backfill_ticks(export(spark, base_dir))
 
 
+@job
+def candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price candles of 5, 10 and 60 minutes with traded volume, from the archive."""
+    ticks = backfill.backfill_ticks(export(spark, base_dir), extra=["size"])
+    return candle_rows(ticks.where((F.col("size") >= 0) & (F.col("size") < float("inf"))))
+
+
 @job
 def backfill_tick_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every archived row accounted for: used, or set aside and why."""

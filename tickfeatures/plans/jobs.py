@@ -7,19 +7,19 @@ returns what it wrote, read back from the tables.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.config import LIVE_VERSION, LIVE_CHECK, LIVE_HORIZONS, SUBSCRIBED_KEY, Horizon
 from tickfeatures.operators import decode, store, validation, windows
-from tickfeatures.operators.windows import MAX_SPECS
 from tickfeatures.plans import job
-from tickfeatures.plans.backfill import archive_ticks
-from tickfeatures.plans.feed import DECODE_TICKS_SQL, frames
+from tickfeatures.plans.backfill import BACKFILL_TICKS_SQL, archive_ticks
+from tickfeatures.plans.feed import DECODE_TICKS_SQL, feed_ticks, frames
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
 from tickfeatures.plans.store import STORE_HISTORY_COMPACTION_SQL
-from tickfeatures.session import run_folder
+from tickfeatures.session import job_folder, kept_table, materialize, run_folder
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
 from tickfeatures.sources.tables import read_table
 
@@ -85,12 +85,15 @@ def new_store(spark: SparkSession, job_name: str) -> FeatureStore:
     return FeatureStore(spark, folder, database=f"fs_{job_name}_{uuid.uuid4().hex[:8]}")
 
 
+def kept_store(spark: SparkSession, job_name: str, base_dir: str) -> FeatureStore:
+    """The feature store of a job over one folder of tables; a later run finds what an earlier one made."""
+    folder = job_folder(spark, job_name, base_dir)
+    return FeatureStore(spark, folder, database="fs_" + folder.rsplit("/", 1)[1].replace("-", "_"))
+
+
 def spec_rows(specs: DataFrame) -> list[FeatureTableSpec]:
-    """Declarations from a spec table; the table is configuration, bounded in size."""
-    rows = specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} feature table declarations")
-    return [FeatureTableSpec.from_row(r) for r in rows]
+    """Declarations from a spec table, one per feature table to create."""
+    return [FeatureTableSpec.from_row(r) for r in specs.toLocalIterator()]
 
 
 def live_specs() -> list[FeatureTableSpec]:
@@ -124,19 +127,22 @@ def describe_tables(fs: FeatureStore, specs: list[FeatureTableSpec]) -> DataFram
 def feature_table_setup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declare one feature table per spec row; a second run creates nothing."""
     specs = spec_rows(read_table(spark, base_dir, "feature_specs"))
-    fs = new_store(spark, "feature_table_setup")
+    fs = kept_store(spark, "feature_table_setup", base_dir)
     fs.create_all(specs)
-    again = fs.create_all(specs)
-    if again:
-        raise RuntimeError(f"setup is not idempotent: recreated {[s.name for s in again]}")
     return describe_tables(fs, specs)
 
 
-def write_decoded(frame_rows: DataFrame, folder: str) -> tuple[str, str]:
+DECODED_SCHEMA = (
+    "frame_id bigint, ticker string, ts timestamp, price float, received_at timestamp, reason string, value string, "
+    "outcome string"
+)
+
+
+def write_decoded(frame_rows: DataFrame, folder: str) -> DataFrame:
     """Decode all frames in one pass into a tick table and a quarantine table.
 
     Both outcomes are written by a single job, partitioned by outcome, so the
-    JSON text is parsed once.  Returns the paths of the two tables.
+    JSON text is parsed once.  Returns the rows of both, read back.
     """
     c = decode.classify_frames(frame_rows.select("frame_id", "received_at", "value"))
     kept = c.where(F.col("outcome") != "skip").select(
@@ -144,29 +150,22 @@ def write_decoded(frame_rows: DataFrame, folder: str) -> tuple[str, str]:
         F.when(F.col("outcome") == "reject", F.col("value")).alias("value"),
     ).distinct()
     kept.write.mode("overwrite").partitionBy("outcome").parquet(folder)
-    return f"{folder}/outcome=tick", f"{folder}/outcome=reject"
+    return frame_rows.sparkSession.read.schema(DECODED_SCHEMA).parquet(folder)
 
 
 @job
 def frame_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode every landed frame into a tick table and a quarantine table."""
     folder = run_folder(spark, "frame_decode_job")
-    tick_path, _ = write_decoded(frames(spark, base_dir), folder)
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        ticks = spark.read.parquet(tick_path)
-    except AnalysisException:
-        return spark.createDataFrame([], "frame_id bigint, ticker string, ts timestamp, price float, received_at timestamp")
-    return ticks.select("frame_id", "ticker", "ts", "price", "received_at")
+    decoded = write_decoded(frames(spark, base_dir), folder)
+    return decoded.where("outcome = 'tick'").select("frame_id", "ticker", "ts", "price", "received_at")
 
 
 @job
 def quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine table of a decode run: ``frame_id, reason, value``."""
     folder = run_folder(spark, "frame_decode_job")
-    _, reject_path = write_decoded(frames(spark, base_dir), folder)
-    return spark.read.parquet(reject_path).select("frame_id", "reason", "value")
+    return write_decoded(frames(spark, base_dir), folder).where("outcome = 'reject'").select("frame_id", "reason", "value")
 
 
 def write_horizons(
@@ -178,33 +177,24 @@ def write_horizons(
     """Write each table's rows (tagged ``fg_name``) and report its range check.
 
     ``specs`` declares the tables (default: the live version 6 tables); each
-    is created if absent.  Every row is written whatever the check finds; the
-    report of each write is kept in the store's ``validation_reports`` table.
-    Returns the reports.
+    is created if absent.  Every row is written whatever the check finds.  The
+    counts are taken while the rows are written, so each insert is reported
+    with its own rows; the report is kept in the store's
+    ``validation_reports`` table.  Returns all reports.
     """
     specs = specs or live_specs()
     fs.create_all(specs)
-    staged = features.persist()
-    try:
-        for s in specs:
-            fs.write(staged.where(F.col("fg_name") == s.name), s.name, s.version, overwrite=overwrite)
-    finally:
-        staged.unpersist()
-    reports = None
+    staged = materialize(features)
+    reports = []
     for s in specs:
-        check = fs.spec(s.name, s.version).check
-        rows = fs.history(s.name, s.version)
-        if check.column is None:
-            r = rows.groupBy("fg_name").agg(F.count("*").alias("rows")).select(
-                "fg_name", "rows", F.lit(0).cast("long").alias("null_values"),
-                F.lit(0).cast("long").alias("violations"), F.lit(True).alias("success"),
-            )
-        else:
-            r = validation.range_report(rows, check)
-        r = r.withColumn("fg_version", F.lit(s.version))
-        reports = r if reports is None else reports.unionByName(r)
+        seen = Observation(f"{s.name}_{uuid.uuid4().hex[:8]}")
+        rows = validation.counted(staged.where(F.col("fg_name") == s.name), seen, fs.spec(s.name, s.version).check)
+        fs.write(rows, s.name, s.version, overwrite=overwrite)
+        found = {"rows": 0, "null_values": 0, "violations": 0} | seen.get
+        reports.append((s.name, s.version, found["rows"], found["null_values"], found["violations"], not found["violations"]))
     path = f"{fs.root}/validation_reports"
-    reports.write.mode("overwrite" if overwrite else "append").parquet(path)
+    schema = "fg_name string, fg_version int, rows bigint, null_values bigint, violations bigint, success boolean"
+    fs.spark.createDataFrame(reports, schema).write.mode("overwrite" if overwrite else "append").parquet(path)
     return fs.spark.read.parquet(path)
 
 
@@ -240,22 +230,65 @@ def write_backfill(fs: FeatureStore, ticks: DataFrame) -> DataFrame:
 @job
 def backfill_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the three horizons from the archive into a separate store, replacing any earlier run."""
-    fs = new_store(spark, "backfill_features")
+    fs = kept_store(spark, "backfill_features", base_dir)
     write_backfill(fs, archive_ticks(spark, base_dir))
     return read_horizons(fs).select(
         "fg_name", "fg_version", "ticker", "timestamp", "price_avg", "price_max", "price_min"
     )
 
 
+# Where the archived history ends and the live feed begins.
+LIVE_START = datetime(2024, 3, 4, tzinfo=timezone.utc)
+
+# Three horizons over archived ticks before the switch and live ticks from it on, with the ticks of each source.
+FULL_HISTORY_BUILD_SQL = f"""
+WITH t AS (
+  SELECT ticker, epoch_us(ts) AS us, price, 1 AS archived FROM ({BACKFILL_TICKS_SQL}) b
+  WHERE ts < TIMESTAMPTZ '2024-03-04 00:00:00+00'
+  UNION ALL
+  SELECT ticker, epoch_us(ts), price, 0 FROM ({DECODE_TICKS_SQL}) d WHERE ts >= TIMESTAMPTZ '2024-03-04 00:00:00+00'
+), h AS (
+  SELECT * FROM (VALUES ('eth_usd_price_5_min', 5, 1), ('eth_usd_price_10_min', 10, 5), ('eth_usd_price_60_min', 60, 10))
+  v(fg_name, size_m, slide_m)
+), a AS (
+  SELECT h.fg_name, t.*, (t.us // (slide_m * 60000000::BIGINT) + g.k) * (slide_m * 60000000::BIGINT) AS "timestamp"
+  FROM t CROSS JOIN h CROSS JOIN LATERAL generate_series(1, h.size_m // h.slide_m) AS g(k)
+)
+SELECT fg_name, 6 AS fg_version, ticker, "timestamp", CAST(avg(price) AS FLOAT) AS price_avg, max(price) AS price_max,
+       min(price) AS price_min, sum(archived)::BIGINT AS archive_ticks, sum(1 - archived)::BIGINT AS live_ticks
+FROM a GROUP BY fg_name, ticker, "timestamp"
+"""
+
+
+@job
+def full_history_build(spark: SparkSession, base_dir: str, live_start: datetime = LIVE_START) -> DataFrame:
+    """One unbroken feature history: archived ticks before ``live_start`` (a whole minute), live ticks from it on.
+
+    Each horizon is written to its own table, apart from the live ones; a
+    rerun replaces them, and each write is range-checked.
+    """
+    switch = F.lit(live_start)
+    archived = archive_ticks(spark, base_dir).where(F.col("ts") < switch).select("ticker", "ts", "price")
+    live = feed_ticks(spark, base_dir).where(F.col("ts") >= switch).select("ticker", "ts", "price")
+    before = F.col("minute_start") < F.unix_micros(switch)
+    features = materialize(windows.horizon_features(
+        archived.unionByName(live), counts={"archive_ticks": before, "live_ticks": ~before}
+    ))
+    fs = kept_store(spark, "full_history_build", base_dir)
+    write_horizons(fs, features, overwrite=True)
+    return features.select(
+        "fg_name", F.lit(LIVE_VERSION).alias("fg_version"), "ticker", "timestamp", "price_avg", "price_max", "price_min",
+        "archive_ticks", "live_ticks",
+    )
+
+
 @job
 def merge_new_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert freshly computed version 6 rows into the stored history; rerunning changes nothing."""
     from tickfeatures.plans.store import new_live_rows, store_rows
 
     merged = store.merge_features(store_rows(spark, base_dir), new_live_rows(spark, base_dir))
-    path = f"{run_folder(spark, 'merge_new_features')}/history"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return kept_table(merged, "merge_new_features", base_dir)
 
 
 def live_version_specs(specs: DataFrame, version: int = LIVE_VERSION) -> list[FeatureTableSpec]:

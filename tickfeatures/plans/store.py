@@ -9,6 +9,7 @@ from tickfeatures.config import LIVE_VERSION
 from tickfeatures.functions.columns import normalise_ticker
 from tickfeatures.operators import store, validation
 from tickfeatures.plans import job
+from tickfeatures.session import kept_table
 from tickfeatures.sources.tables import read_table
 
 # Current row per store key (latest commit, then commit id, then values, nulls lowest).
@@ -115,14 +116,14 @@ def store_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def store_history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per stored key, keeping the last committed write."""
-    return store.compact_history(store_rows(spark, base_dir))
+    """Write the history table with one row per key, keeping the last committed write."""
+    return kept_table(store.compact_history(store_rows(spark, base_dir)), "store_history_compaction", base_dir)
 
 
 @job
 def online_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current feature row per ticker of each stored table version."""
-    return store.online_view_of_rows(store_rows(spark, base_dir))
+    """Write the online table: the current feature row per ticker of each stored table version."""
+    return kept_table(store.online_view_of_rows(store_rows(spark, base_dir)), "online_view", base_dir)
 
 
 @job

@@ -8,24 +8,28 @@ the tables it wrote, read back in batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfeatures.config import LIVE_VERSION, LIVE_HORIZONS, WATERMARK_DELAY
+from tickfeatures.config import LIVE_HORIZONS, LIVE_VERSION, SUBSCRIBED_PRODUCT, WATERMARK_DELAY
 from tickfeatures.operators import windows
-from tickfeatures.operators.store import latest_per_key
 from tickfeatures.plans import job
 from tickfeatures.plans.events import EVENTS_PRICE_5_MIN_SQL, EVENT_TICKS_SQL
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, REJECT_COUNTS_SQL, feed_ticks
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL
 from tickfeatures.plans.jobs import live_version_specs
-from tickfeatures.session import run_folder, use_rocksdb_state
+from tickfeatures.session import path_exists, run_folder, use_rocksdb_state
 from tickfeatures.sources.events import events_as_ticks
-from tickfeatures.sources.tables import table_path
+from tickfeatures.sources.tables import read_table, stream_path, table_path
 from tickfeatures.streaming import replay
 from tickfeatures.streaming.live import FRAME_SCHEMA, LiveFeatureJob, frame_stream
 
+# When the live job is stopped and resumed: after the feed's first day.
+SECOND_DELIVERY = datetime(2024, 3, 5, tzinfo=timezone.utc)
+
 FEATURE_ROW = ("fg_name", "fg_version", "ticker", "timestamp", "price_avg", "price_max", "price_min")
 
 _TICKS_WITH_ARRIVAL_SQL = f"""
@@ -97,12 +101,14 @@ FROM t JOIN w USING (d) CROSS JOIN h
 CROSS JOIN LATERAL generate_series(1, h.size_m // h.slide_m) AS g(k)
 """
 
-# Live job stopped after the frames received before the middle of the arrival span, then resumed.
-STREAM_RESTART_SQL = f"""
-WITH r AS (SELECT min(received_at) + (max(received_at) - min(received_at)) / 2 AS r FROM feed_frames),
+
+def _two_deliveries_sql(second_from: str, wanted: str = "true") -> str:
+    """Closed windows of the live job when the frames received from an instant on arrive in a second delivery."""
+    return f"""
+WITH r AS ({second_from}),
 t AS (
   SELECT x.ticker, x.price, epoch_us(x.ts) AS us, x.received_at < (SELECT r FROM r) AS first
-  FROM ({_TICKS_WITH_ARRIVAL_SQL}) x
+  FROM ({_TICKS_WITH_ARRIVAL_SQL}) x WHERE {wanted}
 ),
 b AS (SELECT max(us) FILTER (WHERE first) - 30000000 AS w1, max(us) - 30000000 AS w FROM t),
 h AS ({_HORIZONS_SQL}),
@@ -118,6 +124,18 @@ WHERE "timestamp" <= b.w AND (first OR b.w1 IS NULL OR "timestamp" > b.w1)
 GROUP BY fg_name, ticker, "timestamp"
 """
 
+
+# Live job stopped after the frames received before the middle of the arrival span, then resumed.
+STREAM_RESTART_SQL = _two_deliveries_sql(
+    "SELECT min(received_at) + (max(received_at) - min(received_at)) / 2 AS r FROM feed_frames"
+)
+
+# The single-product live job, stopped and resumed after the feed's first day, with the rows of its online table marked.
+RUN_LIVE_JOB_SQL = f"""
+SELECT *, "timestamp" = max("timestamp") OVER (PARTITION BY fg_name, ticker) AS online
+FROM ({_two_deliveries_sql("SELECT TIMESTAMPTZ '2024-03-05 00:00:00+00' AS r", "ticker = 'eth-usd'")}) f
+"""
+
 # Horizons as a stream emits them under hourly deliveries.
 STREAM_LATE_TICKS_SQL = f"""
 WITH a AS ({_HOURLY_ASSIGNMENTS_SQL})
@@ -155,16 +173,16 @@ GROUP BY h.fg_name
 """
 
 
-def live_job(spark: SparkSession, base_dir: str, name: str) -> LiveFeatureJob:
-    from tickfeatures.sources.tables import read_table
-
+def live_job(
+    spark: SparkSession, base_dir: str, name: str, products: Sequence[str] | None = None
+) -> LiveFeatureJob:
     specs = live_version_specs(read_table(spark, base_dir, "feature_specs"), LIVE_VERSION)
-    return LiveFeatureJob(spark, run_folder(spark, name), f"live_{name}_{uuid.uuid4().hex[:8]}", specs)
+    return LiveFeatureJob(spark, run_folder(spark, name), f"live_{name}_{uuid.uuid4().hex[:8]}", specs, products=products)
 
 
 def landed_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed ``feed_frames`` file read as a stream."""
-    return frame_stream(spark, base_dir, file_glob="feed_frames.parquet")
+    """The landed ``feed_frames`` table read as a stream."""
+    return frame_stream(spark, stream_path(base_dir, "feed_frames"))
 
 
 def _features(j: LiveFeatureJob) -> DataFrame:
@@ -198,33 +216,10 @@ def stream_validation_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def stream_online_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The online view kept current from the live feature streams.
-
-    A streaming aggregation over the feature tables keeps, per table and
-    ticker, the row with the greatest window end; every micro-batch replaces
-    the online table with the complete, small, per-key state.
-    """
+    """The online table that the live job keeps: the current row per table and ticker."""
     j = live_job(spark, base_dir, "stream_online_view")
-    j.run_available(landed_frames(spark, base_dir))
-    online_path = f"{j.root}/online"
-    streams = None
-    for s in j.specs:
-        loc = j.store.location(s.name, s.version)
-        r = spark.readStream.schema(j.store.read(s.name, s.version).schema).parquet(loc).select(
-            F.lit(s.name).alias("fg_name"), F.lit(s.version).alias("fg_version"), "*"
-        )
-        streams = r if streams is None else streams.unionByName(r)
-    view = latest_per_key(streams, ["fg_name", "ticker"], ["timestamp"])
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(online_path)
-
-    q = (
-        view.writeStream.outputMode("complete").foreachBatch(replace)
-        .option("checkpointLocation", j.checkpoint("online_view")).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(online_path).select(*FEATURE_ROW)
+    j.run_available(landed_frames(spark, base_dir), online=True)
+    return j.online().select(*FEATURE_ROW)
 
 
 @job
@@ -247,10 +242,18 @@ def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         .option("checkpointLocation", j.checkpoint("reject_counts")).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "reason string, frames bigint")
+    schema = "reason string, frames bigint"
+    return spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
+
+
+def run_in_two_deliveries(j: LiveFeatureJob, frames: DataFrame, second_from, online: bool = False) -> None:
+    """Run the job on the frames received before ``second_from``, stop it, and resume it once the rest have landed."""
+    landing = f"{j.root}/landing"
+    rows = frames.select(*FRAME_SCHEMA.fieldNames())
+    for part in (F.col("received_at") < F.lit(second_from), F.col("received_at") >= F.lit(second_from)):
+        rows.where(part).write.mode("append").parquet(landing)
+        resumed = LiveFeatureJob(j.spark, j.root, j.database, j.specs, products=j.products)
+        resumed.run_available(frame_stream(j.spark, landing), online)
 
 
 @job
@@ -260,30 +263,38 @@ def stream_restart(spark: SparkSession, base_dir: str, restart_at=None) -> DataF
     Frames received before ``restart_at`` (default: the middle of the arrival
     span) land first; the job runs, stops, the rest land, and the job resumes.
     """
-    frames = spark.read.parquet(table_path(base_dir, "feed_frames"))
-    if restart_at is None:
-        lo, hi = frames.agg(F.min("received_at"), F.max("received_at")).first()
-        restart_at = lo + (hi - lo) / 2 if lo is not None else None
+    frames = read_table(spark, base_dir, "feed_frames")
     j = live_job(spark, base_dir, "stream_restart")
-    landing = f"{j.root}/landing"
-    cols = [f.name for f in FRAME_SCHEMA.fields]
-    first = frames.where(F.col("received_at") < F.lit(restart_at)) if restart_at else frames
-    first.select(*cols).write.mode("append").parquet(landing)
-    j.run_available(frame_stream(spark, landing))
-    if restart_at:
-        frames.where(F.col("received_at") >= F.lit(restart_at)).select(*cols).write.mode("append").parquet(landing)
-        resumed = LiveFeatureJob(spark, j.root, j.database, j.specs)
-        resumed.run_available(frame_stream(spark, landing))
+    if restart_at is None:
+        low, high = frames.agg(F.min("received_at"), F.max("received_at")).first()
+        restart_at = low + (high - low) / 2 if low else datetime(1970, 1, 1, tzinfo=timezone.utc)
+    run_in_two_deliveries(j, frames, restart_at)
     return _features(j)
 
 
+@job
+def run_live_job(
+    spark: SparkSession, base_dir: str, products: Sequence[str] | None = (SUBSCRIBED_PRODUCT,), stop_at=SECOND_DELIVERY
+) -> DataFrame:
+    """The live job for chosen products, stopped once and resumed; ``online`` marks the rows that the online table holds.
+
+    Frames received before ``stop_at`` are processed before the stop, the others after it.
+    """
+    j = live_job(spark, base_dir, "run_live_job", products)
+    run_in_two_deliveries(j, read_table(spark, base_dir, "feed_frames"), stop_at, online=True)
+    current = j.online().select("fg_name", "ticker", "timestamp", F.lit(True).alias("online"))
+    return _features(j).join(current, ["fg_name", "ticker", "timestamp"], "left").select(
+        *FEATURE_ROW, F.coalesce("online", F.lit(False)).alias("online")
+    )
+
+
 @job
 def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """5-minute event features as a stream: each window appended once, when the watermark closes it."""
     use_rocksdb_state(spark)
     folder = run_folder(spark, "events_stream_price_5_min")
     schema = spark.read.parquet(table_path(base_dir, "events")).schema
-    events = spark.readStream.schema(schema).option("pathGlobFilter", "events.parquet").parquet(base_dir)
+    events = spark.readStream.schema(schema).parquet(stream_path(base_dir, "events"))
     ticks = events_as_ticks(events).withWatermark("ts", WATERMARK_DELAY)
     rows = windows.window_features(ticks, LIVE_HORIZONS[0])
     q = (

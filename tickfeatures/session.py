@@ -9,10 +9,11 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -66,11 +67,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder that every run of ``job`` over the tables in ``base_dir`` shares."""
+    return f"{checkpoint_root(spark)}/{job}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def kept_table(df: DataFrame, job: str, base_dir: str) -> DataFrame:
+    """Write ``df`` as the table of ``job``, in place of that of an earlier run, and read it back."""
+    path = f"{job_folder(df.sparkSession, job, base_dir)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -9,6 +9,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` for a stream: a pattern that finds the table as one file and as a folder of files."""
+    return table_path(base_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; columns are pruned by the scan."""
     return spark.read.parquet(table_path(base_dir, name))

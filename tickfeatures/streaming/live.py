@@ -10,8 +10,7 @@ Dataflow (each arrow is a checkpointed streaming query)::
   queries; its ``outcome=tick`` part is the shared tick table and its
   ``outcome=reject`` part the quarantine.
 * Redelivered copies of a frame are exact copies, so duplicates are dropped
-  on ``frame_id`` whatever the landing order; a ``dedupe_delay`` bounds that
-  state for feeds known to land in arrival order (see :func:`decoded_frames`).
+  on ``frame_id`` whatever the landing order.
 * Each horizon groups ticks by ``F.window`` under one event-time watermark
   for all tickers and appends every window once, when the watermark passes
   its end.  Late ticks are dropped only from windows already closed.
@@ -19,13 +18,19 @@ Dataflow (each arrow is a checkpointed streaming query)::
   micro-batch reports rows, null values and violations while all rows are
   still written.
 
+* The online table has the current row per ticker of each horizon.  Every
+  change writes a new version of this small table and then names it current,
+  so readers always find a whole one.
+
 Every query checkpoints under the job folder; running the job again with the
 same folder resumes where it stopped, with no row lost or written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +39,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickfeatures.config import WATERMARK_DELAY
+from tickfeatures.functions.columns import normalise_ticker
 from tickfeatures.operators import decode, validation, windows
-from tickfeatures.session import use_rocksdb_state
+from tickfeatures.operators.store import latest_per_key
+from tickfeatures.session import path_exists, use_rocksdb_state
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
 
 FRAME_SCHEMA = T.StructType(
@@ -60,8 +67,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
-# No delay: dedupe state keeps every frame id, exact for any landing order.
-DEFAULT_DEDUPE_DELAY = None
+# Tasks, state stores and files of each micro-batch; a query keeps the number it started with.
+STATE_PARTITIONS = 16
 
 # Range-check counts of one micro-batch of one feature table.
 REPORT_SCHEMA = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
@@ -70,13 +77,10 @@ REPORT_SCHEMA = "fg_name string, fg_version int, batch_id long, rows long, null_
 def frame_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed frames in ``folder`` (Parquet) as a stream."""
     r = spark.readStream.schema(FRAME_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)
@@ -99,26 +103,23 @@ def text_frames(spark: SparkSession, folder: str, stream: bool = True) -> DataFr
     )
 
 
-def decoded_frames(frames: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def decoded_frames(frames: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
     """Ticks and rejects of a frame stream, one row per frame, raw text kept for rejects only.
 
-    With ``dedupe_delay`` None (the default) every frame id seen is kept in
-    state, so copies are dropped whatever the order in which frames land.
-    Naming a delay bounds that state: a frame id is remembered until the
-    arrival watermark (latest arrival minus the delay) passes its first
-    arrival, so copies landing within the delay are dropped even when they
-    carry another arrival time (text copies landed in two files), and
-    frames landing later than the watermark are dropped too.  Use it only
-    for feeds that land in arrival order.
+    With ``products``, ticks of other products are left out, so they never
+    move the watermark either.  Every frame id seen is kept in state, so
+    copies are dropped whatever the order in which frames land.
     """
     c = decode.classify_frames(frames.select("frame_id", "received_at", "value"))
-    kept = c.where(F.col("outcome") != "skip").select(
+    wanted = F.col("outcome") != "skip"
+    if products is not None:
+        listed = normalise_ticker("ticker").isin([p.strip().lower() for p in products])
+        wanted = (F.col("outcome") == "reject") | ((F.col("outcome") == "tick") & listed)
+    kept = c.where(wanted).select(
         "frame_id", "received_at", "ticker", "ts", "price", "reason",
         F.when(F.col("outcome") == "reject", F.col("value")).alias("value"), "outcome",
     )
-    if dedupe_delay is None:
-        return kept.dropDuplicates(["frame_id"])
-    return kept.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["frame_id"])
+    return kept.dropDuplicates(["frame_id"])
 
 
 def checked_features(
@@ -131,17 +132,7 @@ def checked_features(
 
     h = Horizon(spec.name, spec.window_minutes, spec.slide_minutes, spec.version)
     rows = windows.window_features(ticks.withWatermark("ts", watermark), h)
-    check = spec.check
-    v = F.col(check.column) if check.column else F.lit(None).cast("double")
-    bad = validation.outside(
-        v.cast("double"), F.lit(check.min_value).cast("double"), F.lit(check.max_value).cast("double")
-    )
-    return rows.observe(
-        metric_name(spec),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(v.isNull()).alias("null_values"),
-        F.count_if(bad).alias("violations"),
-    )
+    return validation.counted(rows, metric_name(spec), spec.check)
 
 
 def metric_name(spec: FeatureTableSpec) -> str:
@@ -151,13 +142,15 @@ def metric_name(spec: FeatureTableSpec) -> str:
 class CheckRecorder(StreamingQueryListener):
     """Collects the range-check counts of every micro-batch of the horizon queries.
 
-    Progress events arrive on the listener thread; :meth:`LiveFeatureJob.flush_checks`
-    writes what was collected from the caller's thread.
+    Progress events arrive on the listener thread, in order and before the
+    event that a query has ended; :meth:`await_end` waits for that event, after
+    which no count is outstanding.
     """
 
     def __init__(self, specs: Sequence[FeatureTableSpec]) -> None:
         self.names = {metric_name(s): s.name for s in specs}
         self.pending: list[tuple[str, dict]] = []
+        self.ended: set[str] = set()
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -172,7 +165,12 @@ class CheckRecorder(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        self.ended.add(str(event.runId))
+
+    def await_end(self, queries: Sequence[StreamingQuery], seconds: float = 60) -> None:
+        deadline = time.monotonic() + seconds
+        while not {str(q.runId) for q in queries} <= self.ended and time.monotonic() < deadline:
+            time.sleep(0.05)
 
     def drain(self) -> dict[str, list[dict]]:
         taken, self.pending = self.pending, []
@@ -184,19 +182,25 @@ class CheckRecorder(StreamingQueryListener):
 
 @dataclass
 class LiveFeatureJob:
-    """Folders, tables and queries of one deployment of the live job."""
+    """Folders, tables and queries of one deployment of the live job.
+
+    ``products`` names the product ids to subscribe to; None takes all.
+    """
 
     spark: SparkSession
     root: str
     database: str
     specs: Sequence[FeatureTableSpec]
     watermark: str = WATERMARK_DELAY
-    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY
+    products: Sequence[str] | None = None
+    state_partitions: int = STATE_PARTITIONS
 
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
         self.root = self.root.rstrip("/")
         self.store = FeatureStore(self.spark, f"{self.root}/tables", self.database)
+        self.recorder = CheckRecorder(self.specs)
+        self.online_versions: list[str] = []
 
     @property
     def decoded_path(self) -> str:
@@ -209,55 +213,101 @@ class LiveFeatureJob:
         """Create the feature tables if absent."""
         self.store.create_all(self.specs)
 
+    @contextmanager
+    def _own_partitions(self) -> Iterator[None]:
+        """Streams started here get at most the job's number of state partitions; batch shuffles may have far more."""
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(min(int(before), self.state_partitions)))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(key, before)
+
     def start_decode(self, frames: DataFrame, trigger: dict) -> StreamingQuery:
-        return (
-            decoded_frames(frames, self.dedupe_delay)
-            .writeStream.format("parquet")
-            .partitionBy("outcome")
-            .option("path", self.decoded_path)
-            .option("checkpointLocation", self.checkpoint("decode"))
-            .outputMode("append")
-            .trigger(**trigger)
-            .queryName(f"decode_{self.database}")
-            .start()
-        )
+        with self._own_partitions():
+            return (
+                decoded_frames(frames, self.products)
+                .writeStream.format("parquet")
+                .partitionBy("outcome")
+                .option("path", self.decoded_path)
+                .option("checkpointLocation", self.checkpoint("decode"))
+                .outputMode("append")
+                .trigger(**trigger)
+                .queryName(f"decode_{self.database}")
+                .start()
+            )
 
     def tick_stream(self) -> DataFrame:
         s = self.spark.readStream.schema(DECODED_SCHEMA).parquet(self.decoded_path)
         return s.where(F.col("outcome") == "tick").select("frame_id", "ticker", "ts", "price", "received_at")
 
     def start_features(self, spec: FeatureTableSpec, trigger: dict) -> StreamingQuery:
-        return (
-            checked_features(self.tick_stream(), spec, self.watermark)
-            .writeStream.outputMode("append")
-            .option("checkpointLocation", self.checkpoint(f"{spec.name}_v{spec.version}"))
-            .trigger(**trigger)
-            .queryName(f"{spec.name}_v{spec.version}_{self.database}")
-            .toTable(self.store.qualified(spec.name, spec.version))
+        with self._own_partitions():
+            return (
+                checked_features(self.tick_stream(), spec, self.watermark)
+                .writeStream.outputMode("append")
+                .option("checkpointLocation", self.checkpoint(f"{spec.name}_v{spec.version}"))
+                .trigger(**trigger)
+                .queryName(f"{spec.name}_v{spec.version}_{self.database}")
+                .toTable(self.store.qualified(spec.name, spec.version))
+            )
+
+    def start_online(self, trigger: dict) -> StreamingQuery:
+        """Keep the online table current from the rows that the horizon queries append."""
+        streams = None
+        for s in self.specs:
+            rows = self.spark.readStream.schema(self.store.read(s.name, s.version).schema).parquet(
+                self.store.location(s.name, s.version)
+            ).select(F.lit(s.name).alias("fg_name"), F.lit(s.version).alias("fg_version"), "*")
+            streams = rows if streams is None else streams.unionByName(rows)
+        view = latest_per_key(streams, ["fg_name", "fg_version", "ticker"], ["timestamp"])
+        with self._own_partitions():
+            return (
+                view.writeStream.outputMode("complete").foreachBatch(self._replace_online)
+                .option("checkpointLocation", self.checkpoint("online"))
+                .trigger(**trigger).queryName(f"online_{self.database}").start()
+            )
+
+    def _replace_online(self, view: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/online/version={time.time_ns()}"
+        view.coalesce(1).write.parquet(path)
+        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(
+            f"{self.root}/online_versions"
         )
-
-    def run_available(self, frames: DataFrame) -> dict[str, list[dict]]:
+        self.online_versions.append(path)
+        # Readers may still hold the version before this one; older ones that this run wrote can go.
+        while len(self.online_versions) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.online_versions.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    def online(self) -> DataFrame:
+        """The current row per table and ticker, as last written."""
+        schema = "fg_name string, fg_version int, ticker string, timestamp bigint, price_avg float, price_max float, price_min float"
+        named = f"{self.root}/online_versions"
+        if not path_exists(self.spark, named):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.spark.read.parquet(named).agg(F.max("path")).first()[0])
+
+    def run_available(self, frames: DataFrame, online: bool = False) -> dict[str, list[dict]]:
         """Process everything landed so far, then stop; returns observed checks per table.
 
         The decode query finishes first so that the horizon queries see all
-        of its output in the same run.
+        of its output in the same run, and these before the online table.
         """
         self.setup()
+        self.spark.streams.addListener(self.recorder)
         once = {"availableNow": True}
-        q = self.start_decode(frames, once)
-        q.awaitTermination()
-        _raise(q)
-        queries = {s.name: self.start_features(s, once) for s in self.specs}
-        observed = {}
-        for spec in self.specs:
-            q = queries[spec.name]
-            q.awaitTermination()
-            _raise(q)
-            observed[spec.name] = [
-                {"batch_id": p.batchId, **p.observedMetrics[metric_name(spec)].asDict()}
-                for p in q.recentProgress
-                if metric_name(spec) in (p.observedMetrics or {})
-            ]
+        try:
+            _finish([self.start_decode(frames, once)])
+            queries = [self.start_features(s, once) for s in self.specs]
+            _finish(queries)
+            if online:
+                _finish([self.start_online(once)])
+            self.recorder.await_end(queries)
+        finally:
+            self.spark.streams.removeListener(self.recorder)
+        observed = {s.name: [] for s in self.specs} | self.recorder.drain()
         self.record_checks(observed)
         return observed
 
@@ -295,32 +345,38 @@ class LiveFeatureJob:
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "null_values", "violations")],
         ).withColumn("success", F.col("violations") == 0)
 
-    def start(self, frames: DataFrame, interval: str = "5 seconds") -> list[StreamingQuery]:
+    def start(self, frames: DataFrame, interval: str = "5 seconds", online: bool = False) -> list[StreamingQuery]:
         """Start the job continuously, one micro-batch every ``interval``.
 
+        The horizon queries read the decoded table through its commit log, so
+        they start with the first batch that the decode query has committed.
         A listener collects each micro-batch's range-check counts; call
         :meth:`flush_checks` from time to time to append them to the report table.
         """
         self.setup()
-        self.recorder = CheckRecorder(self.specs)
         self.spark.streams.addListener(self.recorder)
-        trig = {"processingTime": interval}
-        decode_query = self.start_decode(frames, trig)
-        # The horizon queries read the decoded table through its commit log, so
-        # they start once the decode query has committed what is already landed.
-        decode_query.processAllAvailable()
-        return [decode_query] + [self.start_features(s, trig) for s in self.specs]
+        trigger = {"processingTime": interval}
+        queries = [self.start_decode(frames, trigger)]
+        while not path_exists(self.spark, f"{self.decoded_path}/_spark_metadata/0"):
+            if not queries[0].isActive:
+                _finish(queries)
+                raise RuntimeError("the decode query ended before its first batch")
+            time.sleep(0.2)
+        queries += [self.start_features(s, trigger) for s in self.specs]
+        return queries + [self.start_online(trigger)] * online
 
     def flush_checks(self) -> int:
         """Append the check counts collected since the last flush; returns the batches written."""
         observed = self.recorder.drain()
-        self.record_checks(observed)
+        if observed:
+            self.record_checks(observed)
         return sum(len(b) for b in observed.values())
 
     def stop(self, queries: Sequence[StreamingQuery]) -> None:
         """Stop the queries, record their last checks and detach the listener."""
         for q in queries:
             q.stop()
+        self.recorder.await_end(queries)
         self.flush_checks()
         self.spark.streams.removeListener(self.recorder)
 
@@ -342,7 +398,9 @@ class LiveFeatureJob:
         return out
 
 
-def _raise(q: StreamingQuery) -> None:
-    e = q.exception()
-    if e is not None:
-        raise RuntimeError(f"streaming query {q.name} failed: {e}")
+def _finish(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have ended; raises what ended one early."""
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
