@@ -41,6 +41,7 @@ CASES = [
     (store.online_lookup, store.ONLINE_LOOKUP_SQL),
     (store.validate_store_by_spec, store.VALIDATE_STORE_BY_SPEC_SQL),
     (store.validation_per_commit, store.VALIDATION_PER_COMMIT_SQL),
+    (backfill.candles, backfill.CANDLES_SQL),
     (backfill.backfill_tick_quality, backfill.BACKFILL_TICK_QUALITY_SQL),
     (backfill.backfill_ticker_normalisation, backfill.BACKFILL_TICKER_NORMALISATION_SQL),
     (backfill.backfill_vs_live_diff, backfill.BACKFILL_VS_LIVE_DIFF_SQL),
@@ -49,11 +50,13 @@ CASES = [
     (jobs.quarantine_table, feed.REJECTED_FRAMES_SQL),
     (jobs.eth_usd_features, jobs.ETH_USD_FEATURES_SQL),
     (jobs.backfill_features, backfill.BACKFILL_FEATURES_SQL),
+    (jobs.full_history_build, jobs.FULL_HISTORY_BUILD_SQL),
     (jobs.merge_new_features, jobs.MERGE_NEW_FEATURES_SQL),
     (jobs.validate_range, jobs.VALIDATE_RANGE_SQL),
     (streams.feature_stream_job, streams.FEATURE_STREAM_JOB_SQL),
     (streams.stream_decode_to_ticks, streams.STREAM_DECODE_TO_TICKS_SQL),
     (streams.stream_restart, streams.STREAM_RESTART_SQL),
+    (streams.run_live_job, streams.RUN_LIVE_JOB_SQL),
     (streams.events_stream_price_5_min, streams.EVENTS_STREAM_PRICE_5_MIN_SQL),
     (streams.stream_validation_metrics, streams.STREAM_VALIDATION_METRICS_SQL),
     (streams.stream_online_view, streams.STREAM_ONLINE_VIEW_SQL),
