@@ -153,10 +153,21 @@ def horizon_features(
     keys: str | Sequence[str] = "ticker",
     with_count: bool = False,
     counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """All horizons of ``ticks`` in one result: :func:`rollup_horizons` of their one-minute partials."""
+    return rollup_horizons(minute_partials(ticks, keys), horizons, keys, with_count, counts)
+
+
+def rollup_horizons(
+    partials: DataFrame,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
+    keys: str | Sequence[str] = "ticker",
+    with_count: bool = False,
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """All horizons in one result, tagged with their feature table name.
 
-    The ticks are reduced to one-minute partials once; each partial is then
+    The ticks have been reduced to one-minute partials once; each partial is
     expanded into its windows of every horizon at once and merged by a single
     aggregation keyed by table, key and window end.  Returns ``fg_name,
     *keys, timestamp, price_avg, price_max, price_min`` (plus ``tick_count``
@@ -165,7 +176,6 @@ def horizon_features(
     """
     k = _keys(keys)
     hs = list(horizons)
-    partials = minute_partials(ticks, k)
     merged = (
         partials.select(
             *k, F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, hs)),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfeatures.config import LIVE_HORIZONS
 from tickfeatures.operators import backfill, windows
 from tickfeatures.operators.candles import candles as candle_rows
 from tickfeatures.plans import job
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
+from tickfeatures.session import materialize
 from tickfeatures.sources.tables import read_table
 
 # Valid archived ticks, one per tick_id, with the normalised ticker.
@@ -94,15 +96,21 @@ def backfill_ticker_normalisation(spark: SparkSession, base_dir: str) -> DataFra
     return backfill.ticker_normalisation(export(spark, base_dir))
 
 
-@job
-def backfill_horizons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three horizons computed from the archive."""
-    return windows.horizon_features(archive_ticks(spark, base_dir))
-
-
 @job
 def backfill_vs_live_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfilled against live features where archive and feed overlap."""
-    from tickfeatures.plans.horizons import all_horizons
-
-    return backfill.compare_features(backfill_horizons(spark, base_dir), all_horizons(spark, base_dir))
+    """Backfilled against live features where archive and feed overlap.
+
+    Both sides are reduced to minutes first, and only minutes that can share a
+    window with the other side are built into windows.
+    """
+    from tickfeatures.plans.feed import feed_ticks
+
+    archived = materialize(windows.minute_partials(archive_ticks(spark, base_dir)))
+    live = materialize(windows.minute_partials(feed_ticks(spark, base_dir)))
+    longest = max(h.size_us for h in LIVE_HORIZONS)
+    begin = live.agg(F.min("minute_start")).first()[0] or 0
+    end = archived.agg(F.max("minute_start")).first()[0] or 0
+    return backfill.compare_features(
+        windows.rollup_horizons(archived.where(F.col("minute_start") > begin - longest)),
+        windows.rollup_horizons(live.where(F.col("minute_start") < end + longest)),
+    )

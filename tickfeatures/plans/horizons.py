@@ -187,7 +187,12 @@ def latest_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest feature row per table and ticker, as the online store serves it."""
     from tickfeatures.operators.store import latest_per_key
 
-    rows = all_horizons(spark, base_dir).withColumn("fg_version", F.lit(LIVE_VERSION))
+    partials = windows.minute_partials(feed_ticks(spark, base_dir))
+    last = partials.groupBy("ticker").agg(F.max("minute_start").alias("last_minute"))
+    # The newest window of a ticker holds its last minute, so no older partial than its size can count.
+    longest = max(h.size_us for h in (H5, H10, H60))
+    recent = partials.join(last, "ticker").where(F.col("minute_start") > F.col("last_minute") - longest).drop("last_minute")
+    rows = windows.rollup_horizons(recent).withColumn("fg_version", F.lit(LIVE_VERSION))
     return latest_per_key(rows, ["fg_name", "ticker"]).select(
         "fg_name", "fg_version", "ticker", "timestamp", "price_avg", "price_max", "price_min"
     )
