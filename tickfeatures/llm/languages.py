@@ -19,7 +19,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -35,6 +34,9 @@ FEATURE_BITS = 17
 ROUNDS = 30
 RATE = 0.3
 
+# Texts read at a time; the probabilities of their words take about fifty times as much memory.
+SLICE_BYTES = 1 << 20
+
 # Long texts are read in windows of words, each with some words of context on both sides.
 WINDOW = 256
 CONTEXT = 24
@@ -207,22 +209,25 @@ def language_shares(model: Model, words: Words) -> np.ndarray:
 def identify(text: Column | str, model: Model) -> Column:
     """``(lang, score, shares)`` of a text column; ``shares`` has the part of each language in the words."""
 
-    @F.pandas_udf("lang string, score double, shares map<string, double>")
-    def identified(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang string, score double, shares map<string, double>")
+    def identified(texts: pa.Array) -> pa.Array:
         lang, score, shares = [], [], []
-        for start, end, data, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.string()))):
+        for start, end, data, offsets in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
             words = find_words(data, offsets, LETTERS)
             none = np.diff(words.bounds) == 0
             ascii_letters = np.concatenate([[0], np.cumsum((words.data >= 97) & (words.data <= 122))])
             for i in np.flatnonzero(~none & (np.diff(ascii_letters[offsets]) == 0)):
-                none[i] = not any(c.isalpha() for c in texts.iloc[start + i])
+                none[i] = not any(c.isalpha() for c in texts[start + i].as_py())
             if not model.languages:
                 none[:] = True
             part = language_shares(model, words) if model.languages else np.zeros((end - start, 1))
             best = part.argmax(axis=1)
             lang += [UNDETERMINED if no else model.languages[b] for no, b in zip(none, best)]
             score += np.where(none, 0.0, np.clip(part.max(axis=1), 0, 1)).tolist()
-            shares += [{} if no else dict(zip(model.languages, p)) for no, p in zip(none, part.tolist())]
-        return pd.DataFrame({"lang": lang, "score": score, "shares": shares})
+            shares += [[] if no else list(zip(model.languages, p)) for no, p in zip(none, part.tolist())]
+        return pa.StructArray.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(shares, pa.map_(pa.string(), pa.float64()))],
+            ["lang", "score", "shares"],
+        )
 
     return identified(text)

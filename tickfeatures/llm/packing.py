@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +48,15 @@ def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
 def token_pieces(text: Column | str, capacity: int = CAPACITY, ranks: str | None = None) -> Column:
     """The pieces of a text column's documents, each with the CRC-32 of its ids."""
 
-    @F.pandas_udf(PIECES)
-    def pieces(texts: pd.Series) -> pd.Series:
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+
+    @F.arrow_udf(PIECES)
+    def pieces(texts: pa.Array) -> pa.Array:
         path, out = ranks or tokens.ranks_path(), []
         for t in texts:
-            ids = document_ids(t, path)
-            out.append([
-                {"start": s, "length": n, "ids_crc32": zlib.crc32(ids[s : s + n].tobytes())}
-                for s, n in cut(len(ids), capacity)
-            ])
-        return pd.Series(out)
+            ids = document_ids(t.as_py(), path)
+            out.append([(s, n, zlib.crc32(ids[s : s + n].tobytes())) for s, n in cut(len(ids), capacity)])
+        return pa.array(out, kind)
 
     return pieces(text)
 

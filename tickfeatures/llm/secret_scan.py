@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +76,12 @@ def secret_spans(text: Column | str, ranks: str | None = None) -> Column:
     ``ranks`` is the tokenizer's rank file, by default the one in TOKENIZER_DIR.
     """
 
-    @F.pandas_udf(SPANS)
-    def spans(texts: pd.Series) -> pd.Series:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    @F.arrow_udf(SPANS)
+    def spans(texts: pa.Array) -> pa.Array:
         path = ranks or tokens.ranks_path()
-        return pd.Series([
-            [{"kind": k, "start": s, "end": e} for k, s, e in text_spans(t or "", path)] for t in texts
-        ])
+        return pa.array([text_spans(t.as_py() or "", path) for t in texts], kind)
 
     return spans(text)
 
@@ -92,10 +92,11 @@ def redact(docs: DataFrame, column: str = "text", mark: str = "[secret]", ranks:
     A null text stays null, and other columns stay as they are.
     """
 
-    @F.pandas_udf("string")
-    def cleaned(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def cleaned(texts: pa.Array) -> pa.Array:
         path = ranks or tokens.ranks_path()
-        return pd.Series([None if t is None else _replace(t, text_spans(t, path), mark) for t in texts], dtype=object)
+        plain = (t.as_py() for t in texts)
+        return pa.array([None if t is None else _replace(t, text_spans(t, path), mark) for t in plain], pa.string())
 
     return docs.withColumn(column, cleaned(column))
 
