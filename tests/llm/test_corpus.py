@@ -165,6 +165,16 @@ def test_packing_is_gapless_and_complete(docs, corpus):
     assert len(by_sequence) <= sum(r.length for r in rows) / 2048 + 1
 
 
+def test_sequences_hold_the_documents_tokens(docs, corpus):
+    placed = packing.pack_documents(docs).checkpoint()
+    sequences = {r.sequence_id: r.ids for r in packing.sequence_tokens(docs, placed).collect()}
+    texts = {i: t for i, t, *_ in corpus}
+    for r in placed.collect():
+        ids = packing.document_ids(texts[r.doc_id], tokens.ranks_path())[r.start : r.start + r.length]
+        assert sequences[r.sequence_id][r.offset : r.offset + r.length] == ids.tolist()
+    assert sum(map(len, sequences.values())) == sum(r.length for r in placed.collect())
+
+
 def test_the_fullest_sequence_closes_first():
     bins = packing.OpenSequences(capacity=10, limit=2)
     assert [bins.place(n) for n in (7, 6, 8, 4, 3, 2)] == [(0, 0), (1, 0), (2, 0), (1, 6), (3, 0), (2, 8)]

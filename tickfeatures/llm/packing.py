@@ -135,3 +135,28 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ran
         key, "piece", "p.start", "p.length", "p.ids_crc32"
     )
     return pack(pieces, key)
+
+
+def sequence_tokens(docs: DataFrame, placed: DataFrame, key: str = "doc_id", text: str = "text", ranks: str | None = None) -> DataFrame:
+    """The token ids of every packed sequence: ``(sequence_id, ids)``, ready to be written as training data.
+
+    ``placed`` is the result of :func:`pack_documents` for ``docs``, whose ``key`` must be unique.
+    """
+
+    @F.arrow_udf("array<array<int>>")
+    def cut_ids(texts: pa.Array, places: pa.Array) -> pa.Array:
+        path, out = ranks or tokens.ranks_path(), []
+        for t, pieces in zip(texts, places):
+            ids = document_ids(t.as_py(), path).astype(np.int32)
+            out.append([ids[p["start"] : p["start"] + p["length"]] for p in pieces.as_py()])
+        return pa.array(out, pa.list_(pa.list_(pa.int32())))
+
+    place = F.struct("start", "length", "sequence_id", "offset")
+    places = placed.groupBy(F.col(key).alias("_key")).agg(F.collect_list(place).alias("_places"))
+    pieces = (
+        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(places, "_key")
+        .select("_places", cut_ids("_text", "_places").alias("ids"))
+        .select(F.inline(F.arrays_zip(F.col("_places.sequence_id").alias("sequence_id"), F.col("_places.offset").alias("offset"), "ids")))
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return pieces.groupBy("sequence_id").agg(F.flatten(F.transform(in_order, lambda p: p["ids"])).alias("ids"))
