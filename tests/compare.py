@@ -55,6 +55,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def sql_rows(con, sql: str, columns) -> list[tuple]:
     res = con.execute(sql)
     names = [d[0] for d in res.description]
+    assert sorted(names) == sorted(columns), f"columns {sorted(columns)}, expected {sorted(names)}"
     recs = [dict(zip(names, r)) for r in res.fetchall()]
     return rows_of(recs, columns)
 
