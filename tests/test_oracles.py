@@ -62,6 +62,7 @@ CASES = [
     (streams.stream_online_view, streams.STREAM_ONLINE_VIEW_SQL),
     (streams.stream_reject_counts, streams.STREAM_REJECT_COUNTS_SQL),
     (streams.stream_late_ticks, streams.STREAM_LATE_TICKS_SQL),
+    (streams.late_data_repair, streams.LATE_DATA_REPAIR_SQL),
     (streams.watermark_dropped_ticks, streams.WATERMARK_DROPPED_TICKS_SQL),
     (streams.watermark_sizing, streams.WATERMARK_SIZING_SQL),
 ]

@@ -37,16 +37,20 @@ def range_report(features: DataFrame, check: RangeCheck, group: Sequence[str] =
     ).withColumn("success", F.col("violations") == 0)
 
 
-def counted(rows: DataFrame, name: str | Observation, check: RangeCheck) -> DataFrame:
-    """``rows`` as they are, with ``rows``, ``null_values`` and ``violations`` of the check observed while they are written."""
+def check_counts(check: RangeCheck) -> list[Column]:
+    """The aggregates ``rows``, ``null_values`` and ``violations`` of one check, which may name no column."""
     v = F.col(check.column) if check.column else F.lit(None).cast("double")
     bad = outside(v.cast("double"), F.lit(check.min_value).cast("double"), F.lit(check.max_value).cast("double"))
-    return rows.observe(
-        name,
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("null_values"),
         F.count_if(bad).alias("violations"),
-    )
+    ]
+
+
+def counted(rows: DataFrame, name: str | Observation, check: RangeCheck) -> DataFrame:
+    """``rows`` as they are, with ``rows``, ``null_values`` and ``violations`` of the check observed while they are written."""
+    return rows.observe(name, *check_counts(check))
 
 
 def spec_checked_value(check_column: Column) -> Column:

@@ -21,7 +21,7 @@ from tickfeatures.plans.events import EVENTS_PRICE_5_MIN_SQL, EVENT_TICKS_SQL
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, REJECT_COUNTS_SQL, feed_ticks
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL
 from tickfeatures.plans.jobs import live_version_specs
-from tickfeatures.session import path_exists, run_folder, use_rocksdb_state
+from tickfeatures.session import kept_table, path_exists, run_folder, use_rocksdb_state
 from tickfeatures.sources.events import events_as_ticks
 from tickfeatures.sources.tables import read_table, stream_path, table_path
 from tickfeatures.streaming import replay
@@ -146,6 +146,16 @@ FROM a WHERE NOT dropped
 GROUP BY ALL
 """
 
+# Windows that lost late ticks under hourly deliveries, with their values before and after the repair.
+LATE_DATA_REPAIR_SQL = f"""
+WITH a AS ({_HOURLY_ASSIGNMENTS_SQL})
+SELECT fg_name, 6 AS fg_version, ticker, "timestamp", count(*) FILTER (WHERE dropped) AS late_ticks,
+       CAST(avg(price) FILTER (WHERE NOT dropped) AS FLOAT) AS live_avg,
+       max(price) FILTER (WHERE NOT dropped) AS live_max, min(price) FILTER (WHERE NOT dropped) AS live_min,
+       CAST(avg(price) AS FLOAT) AS price_avg, max(price) AS price_max, min(price) AS price_min
+FROM a GROUP BY fg_name, ticker, "timestamp" HAVING count(*) FILTER (WHERE dropped) > 0
+"""
+
 # Dropped pairs per horizon and candidate delay under hourly deliveries.
 WATERMARK_SIZING_SQL = f"""
 WITH t AS (
@@ -319,6 +329,19 @@ def stream_late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
+def late_data_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the live history from all ticks; returns the windows that had lost late ones.
+
+    The repaired history has one row per closed window, so a second repair
+    changes nothing.
+    """
+    windows = replay.repaired_features(hourly_ticks(spark, base_dir)).withColumn("fg_version", F.lit(LIVE_VERSION))
+    changes = ("late_ticks", "live_avg", "live_max", "live_min")
+    repaired = kept_table(windows.select(*FEATURE_ROW, *changes), "late_data_repair", base_dir)
+    return repaired.where("late_ticks > 0").select(*FEATURE_ROW[:4], *changes, *FEATURE_ROW[4:])
+
+
 @job
 def watermark_dropped_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick-to-window assignments the watermark drops per horizon under hourly deliveries."""

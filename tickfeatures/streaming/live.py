@@ -330,20 +330,28 @@ class LiveFeatureJob:
         self.spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(self.reports_path)
 
     def check_totals(self) -> DataFrame:
-        """Range-check totals per table over every reported micro-batch."""
-        reports = (
-            self.spark.read.schema(REPORT_SCHEMA).parquet(self.reports_path)
-            .dropDuplicates(["fg_name", "fg_version", "batch_id"])
-        )
-        totals = reports.groupBy("fg_name").agg(
-            F.sum("rows").alias("rows"), F.sum("null_values").alias("null_values"),
-            F.sum("violations").alias("violations"),
+        """Range-check totals per table over every micro-batch.
+
+        Reported counts are summed.  Where they do not cover all rows of a
+        table, because the job died between a commit and its report, the table
+        itself is counted.
+        """
+        reported = {}
+        if path_exists(self.spark, self.reports_path):
+            reports = self.spark.read.schema(REPORT_SCHEMA).parquet(self.reports_path)
+            sums = [F.sum(c).alias(c) for c in ("rows", "null_values", "violations")]
+            for r in reports.dropDuplicates(["fg_name", "fg_version", "batch_id"]).groupBy("fg_name").agg(*sums).collect():
+                reported[r.fg_name] = r[1:]
+        totals = []
+        for s in self.specs:
+            table = self.store.read(s.name, s.version)
+            counts = reported.get(s.name, (0, 0, 0))
+            if counts[0] != table.count():
+                counts = tuple(table.agg(*validation.check_counts(s.check)).first())
+            totals.append((s.name, *counts, counts[2] == 0))
+        return self.spark.createDataFrame(
+            totals, "fg_name string, rows bigint, null_values bigint, violations bigint, success boolean"
         )
-        names = self.spark.createDataFrame([(s.name,) for s in self.specs], "fg_name string")
-        return names.join(totals, "fg_name", "left").select(
-            "fg_name",
-            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "null_values", "violations")],
-        ).withColumn("success", F.col("violations") == 0)
 
     def start(self, frames: DataFrame, interval: str = "5 seconds", online: bool = False) -> list[StreamingQuery]:
         """Start the job continuously, one micro-batch every ``interval``.

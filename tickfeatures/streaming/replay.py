@@ -108,6 +108,36 @@ def surviving_features(
     )
 
 
+def repaired_features(
+    ticks: DataFrame,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
+    keys: Sequence[str] = ("ticker",),
+    delay_us: int = WATERMARK_DELAY_US,
+) -> DataFrame:
+    """Every closed window from all its ticks, beside the values a stream gave it without the late ones.
+
+    Returns ``fg_name, *keys, timestamp, late_ticks, live_avg, live_max,
+    live_min, price_avg, price_max, price_min``; the live values are null for
+    a window that lost all its ticks.
+    """
+    k = list(keys)
+    kept = ~F.col("dropped")
+    closed = assignments(ticks, horizons, k, delay_us).where(F.col("timestamp") <= F.col("final_watermark_us"))
+
+    def mean(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("price_sum"))) / F.sum(F.when(condition, F.col("tick_count")))
+
+    return closed.groupBy("fg_name", *k, "timestamp").agg(
+        F.sum(F.when(kept, 0).otherwise(F.col("tick_count"))).alias("late_ticks"),
+        mean(kept).cast("float").alias("live_avg"),
+        F.max(F.when(kept, F.col("price_max"))).alias("live_max"),
+        F.min(F.when(kept, F.col("price_min"))).alias("live_min"),
+        mean(F.lit(True)).cast("float").alias("price_avg"),
+        F.max("price_max").alias("price_max"),
+        F.min("price_min").alias("price_min"),
+    )
+
+
 def dropped_counts(
     ticks: DataFrame,
     horizons: Sequence[Horizon] = LIVE_HORIZONS,
