@@ -24,7 +24,7 @@ its own without links.  A repeated row counts as a copy.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.components import connected_components
+from tickfeatures.llm.groups import by_group
 from tickfeatures.llm.words import ALPHANUMERIC, find_words, mix, shingles, text_slices
 from tickfeatures.session import materialize, run_folder
 
@@ -183,32 +184,6 @@ def _least_linked(linked: np.ndarray) -> np.ndarray:
         least = now
 
 
-def by_group(names: list[str], handle: Callable[[pa.Table], pa.RecordBatch | None]):
-    """A function for mapInArrow that calls ``handle`` with all rows of each group.
-
-    Rows must come sorted by the columns ``names``; only one group is held at a time.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            keys = np.stack([batch[n].to_numpy() for n in names], axis=1)
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
-            for start, end in zip(edges, edges[1:]):
-                if held and (keys[start] != last).any():
-                    yield from filter(None, [handle(pa.Table.from_batches(held))])
-                    held = []
-                held.append(batch.slice(start, end - start))
-                last = keys[start]
-        if held:
-            yield from filter(None, [handle(pa.Table.from_batches(held))])
-
-    return run
-
-
 def sketch_links(buckets: DataFrame, similarity: float) -> DataFrame:
     """Links within small buckets (``node``, ``id``, ``sketch``): each set to the least one it reaches."""
     least = (similarity - MARGIN) * COORDINATES
