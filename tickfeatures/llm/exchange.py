@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfeatures.llm.near_duplicates import by_group
+from tickfeatures.llm.groups import by_group
 from tickfeatures.llm.words import SLICE_BYTES, text_slices
 from tickfeatures.session import run_folder
 
@@ -39,12 +39,15 @@ class Questions(NamedTuple):
 
 
 def pack(array: np.ndarray) -> bytes:
-    return len(array).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(array), CODEC, asbytes=True)
+    """Numbers, compressed byte by byte: first all lowest bytes, then all second ones and so on."""
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize).T
+    return len(array).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes), CODEC, asbytes=True)
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size * np.dtype(kind).itemsize, CODEC, asbytes=True), kind)
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], count * width, CODEC, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).ravel()
 
 
 def slice_documents(docs: DataFrame, key: str, text: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -85,10 +88,10 @@ def _from_low_bytes(data: bytes, width: int) -> np.ndarray:
 
 
 def pack_names(names: np.ndarray, rising: bool) -> bytes:
-    """Names of one bucket: rising ones as gaps, others without the highest byte, which the bucket tells."""
+    """Names of one bucket: rising ones, of 48 bits, as gaps; others without the highest byte, which the bucket tells."""
     if not rising:
         return _low_bytes(names, 7)
-    gaps = np.diff(names)
+    gaps = np.diff(names) >> np.uint64(16)
     width = (int(gaps.max()).bit_length() + 7) // 8 if len(gaps) else 1
     return names[:1].astype("<u8").tobytes() + bytes([width]) + _low_bytes(gaps, width)
 
@@ -96,7 +99,8 @@ def pack_names(names: np.ndarray, rising: bool) -> bytes:
 def unpack_names(data: bytes, rising: bool) -> np.ndarray:
     if not rising:
         return _from_low_bytes(data, 7)
-    return np.cumsum(np.concatenate([np.frombuffer(data[:8], "<u8"), _from_low_bytes(data[9:], data[8])]), dtype=np.uint64)
+    gaps = _from_low_bytes(data[9:], data[8]) << np.uint64(16)
+    return np.cumsum(np.concatenate([np.frombuffer(data[:8], "<u8"), gaps]), dtype=np.uint64)
 
 
 def _dealt(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +121,8 @@ def look_up(
     """Rows that ``use`` makes of each slice and the answers to its questions, in the order asked.
 
     ``answer`` gets all names of a bucket, with the numbers that came with them.
-    Names that are asked about in rising order take less room.
+    ``rising`` says that names are asked about in rising order and that their lowest 16 bits
+    are 0; they then take half the room.
     """
     buckets = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -133,7 +138,7 @@ def look_up(
                         pa.array(some.astype(np.int32)),
                         pa.array([number.as_py()] * len(some), pa.int64()),
                         pa.array([pack_names(names[ends[b] : ends[b + 1]], rising) for b in some], pa.binary()),
-                        pa.array([_runs(numbers[ends[b] : ends[b + 1]]) for b in some], pa.binary()),
+                        pa.array([pack(np.diff(numbers[ends[b] : ends[b + 1]], prepend=0)) for b in some], pa.binary()),
                     ],
                     ["bucket", "slice", "names", "numbers"],
                 )
@@ -142,7 +147,7 @@ def look_up(
         names, numbers, sizes = [], [], []
         for n, k in zip(bucket["names"], bucket["numbers"]):
             names.append(unpack_names(n.as_py(), rising))
-            numbers.append(_from_runs(k.as_py()))
+            numbers.append(np.cumsum(unpack(k.as_py(), "<i8")))
             sizes.append(len(names[-1]))
         answers = np.split(answer(np.concatenate(names), np.concatenate(numbers)), np.cumsum(sizes)[:-1])
         return pa.RecordBatch.from_arrays(
@@ -168,12 +173,3 @@ def look_up(
         .groupBy("slice").agg(F.collect_list(F.struct("bucket", "answers")).alias("replies"))
     )
     return slices.join(replies, "slice", "left").select("data", "replies").mapInArrow(finish, schema)
-
-
-def _runs(numbers: np.ndarray) -> bytes:
-    """Numbers of which equal ones mostly stand together, as compressed differences."""
-    return pack(np.diff(numbers, prepend=np.int64(0)))
-
-
-def _from_runs(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data, np.int64))

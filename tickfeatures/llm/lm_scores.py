@@ -26,7 +26,7 @@ from tickfeatures.llm.words import ALPHANUMERIC, find_words, mix, text_slices
 
 BACKOFF = 0.4
 KNOWN = 2
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 _M = np.uint64(0x9E3779B97F4A7C15)
 _SHORTEN = np.uint64(16)
@@ -40,12 +40,39 @@ def word_runs(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     """
     (_, _, data, offsets), = text_slices(documents["text"], 1 << 60)
     words = find_words(data, offsets, ALPHANUMERIC)
-    one = mix(words.hashes + np.uint64(1))
-    place = np.arange(len(one)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
-    before = np.concatenate([np.zeros(2, np.uint64), one])
-    two = np.where(place > 0, mix(before[1:-1] * _M + one + np.uint64(2)), 0)
-    three = np.where(place > 1, mix(mix(before[:-2] * _M + before[1:-1]) * _M + one + np.uint64(3)), 0)
-    return words.bounds, one >> _SHORTEN << _SHORTEN, two >> _SHORTEN << _SHORTEN, three >> _SHORTEN << _SHORTEN
+    bounds, one = words.bounds, mix(words.hashes + np.uint64(1))
+    del words, data
+    two, three = np.zeros_like(one), np.zeros_like(one)
+    two[1:] = mix(one[:-1] * _M + one[1:])
+    three[2:] = mix(two[1:-1] * _M + one[2:])
+    first = bounds[:-1][np.diff(bounds) > 0]
+    two[first] = three[first] = 0
+    three[np.minimum(first + 1, len(one) - 1)] = 0
+    for names in (one, two, three):
+        names >>= _SHORTEN
+        names <<= _SHORTEN
+    return bounds, one, two, three
+
+
+def distinct_names(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The names in rising order, and how often each stands in ``runs``; the name 0 counts all words."""
+    names = np.concatenate([*runs, [_ALL_WORDS]])
+    names.sort()
+    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    counts = np.diff(first, append=len(names))
+    counts[0] = len(runs[0])
+    return names[first], counts
+
+
+def totals_in_place(runs: list[np.ndarray], totals: np.ndarray) -> np.ndarray:
+    """The total of every name in ``runs``, one after the other, from those of the distinct names; 0 for the name 0."""
+    names = np.concatenate([*runs, [_ALL_WORDS]])
+    order = np.argsort(names)
+    names = names[order]
+    number = np.cumsum(np.concatenate([[0], names[1:] != names[:-1]]), dtype=np.int32)
+    out = np.empty(len(names), np.int64)
+    out[order] = np.where(names > 0, totals[number], 0)
+    return out[:-1]
 
 
 def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -54,9 +81,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def ask(documents: pa.RecordBatch) -> Questions:
         _, *runs = word_runs(documents)
-        names, counts = np.unique(np.concatenate([*runs, [_ALL_WORDS]]), return_counts=True)
-        counts[0] = len(runs[0])  # under the name 0 all words are counted
-        return Questions(names, counts)
+        return Questions(*distinct_names(runs))
 
     def answer(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
         _, name = np.unique(names, return_inverse=True)
@@ -64,8 +89,7 @@ def document_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def use(documents: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
         bounds, *runs = word_runs(documents)
-        names = np.unique(np.concatenate([*runs, [_ALL_WORDS]]))
-        one, two, three = (np.where(r > 0, totals[np.searchsorted(names, r)], 0) for r in runs)
+        one, two, three = np.split(totals_in_place(runs, totals), 3)
         before = [np.concatenate([[0], c[:-1]]) for c in (one, two)]
         with np.errstate(divide="ignore", invalid="ignore"):
             score = np.where(
