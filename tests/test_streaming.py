@@ -156,7 +156,7 @@ def test_text_frames_decode_like_parquet_frames(spark, tmp_path):
 
 
 
-def test_delayed_dedupe_drops_copies_landed_in_other_files(spark, tmp_path):
+def test_dedupe_drops_copies_landed_in_other_files(spark, tmp_path):
     import os
 
     from tickfeatures.streaming.live import decoded_frames, text_frames
@@ -170,20 +170,27 @@ def test_delayed_dedupe_drops_copies_landed_in_other_files(spark, tmp_path):
         f = folder / f"part-{i}.txt"
         f.write_text("\n".join(body) + "\n")
         os.utime(f, (landed, landed))
-    counts = {}
-    for delay in (None, "1 minute"):
-        name = f"dedupe_{'none' if delay is None else 'delay'}"
-        q = (
-            decoded_frames(text_frames(spark, str(folder)), delay)
-            .writeStream.format("memory").queryName(name).option("checkpointLocation", str(tmp_path / name))
-            .trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-        counts[delay] = sorted(r.price for r in spark.table(name).collect())
-    assert counts == {None: [2000.5, 2001.0], "1 minute": [2000.5, 2001.0]}
+    q = (
+        decoded_frames(text_frames(spark, str(folder)))
+        .writeStream.format("memory").queryName("dedupe").option("checkpointLocation", str(tmp_path / "cp"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    assert sorted(r.price for r in spark.table("dedupe").collect()) == [2000.5, 2001.0]
+
+
+def test_listed_products_alone_become_ticks(spark):
+    from tickfeatures.streaming.live import decoded_frames
+
+    # made-up frames: two products and a broken one
+    tick = '{"type":"ticker","product_id":"%s","price":"1","time":"2024-01-01T00:00:10Z"}'
+    rows = [(1, None, tick % "ETH-USD"), (2, None, tick % "BTC-USD"), (3, None, "{")]
+    frames = spark.createDataFrame(rows, "frame_id bigint, received_at timestamp, value string")
+    assert {r.frame_id for r in decoded_frames(frames, [" eth-usd"]).collect()} == {1, 3}
+    assert {r.frame_id for r in decoded_frames(frames).collect()} == {1, 2, 3}
 
 
-def test_check_reports_survive_a_restart(spark, tmp_path, data_dir):
+def test_check_reports_survive_a_restart(spark, tmp_path, data_dir, monkeypatch):
     from tickfeatures.plans.jobs import live_specs
     from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
 
@@ -201,6 +208,8 @@ def test_check_reports_survive_a_restart(spark, tmp_path, data_dir):
     for name, n in written.items():
         assert totals[name].rows == n
         assert totals[name].violations + totals[name].null_values <= n
+    monkeypatch.setattr(LiveFeatureJob, "reports_path", f"{root}/no_reports")
+    assert {r.fg_name: r for r in job.check_totals().collect()} == totals
 
 
 def test_continuous_job_records_checks(spark, tmp_path, data_dir):
