@@ -71,6 +71,31 @@ def test_leaks_are_found_whole_and_edited_and_clean_texts_left_alone():
     assert sum(hits) >= 0.95 * len(hits)
 
 
+@pytest.mark.parametrize("length", [8, 11, 20, 35, 51])
+def test_items_with_a_fifth_of_the_words_deleted_are_found_at_the_end_of_texts(length):
+    items = [(i, " ".join(words_of(length, i))) for i in range(100)]
+    rng = random.Random(length)
+    texts = []
+    for i, text in items:
+        kept = sorted(rng.sample(range(length), length - length // 5))
+        texts.append(" ".join(words_of(30 + i % 4, 500 + i) + [text.split()[k] for k in kept]))
+    (_, _, data, offsets), = text_slices(pa.array(texts))
+    words = decontamination.split_words(data, offsets)
+    found = decontamination.find_leaks(words.hashes, words.bounds, decontamination.build_index(items))
+    assert sum((i, i) in found for i in range(100)) >= 90
+
+
+def test_short_items_and_items_without_spaces(spark):
+    # Made-up questions; the second Chinese text has one character changed.
+    long = "请问哪一条河流经过这座古老城市的北门"
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "天空是什么颜色？"), (3, long), (4, "?!")], "item_id bigint, text string")
+    rows = [(1, "So: who WROTE it, then"), (2, "who wrote"), (3, "it who wrote"), (4, "问题：天空是什么颜色？答案：蓝色"),
+            (5, "大家" + long.replace("古", "新") + "。"), (6, "wrote it"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id, r.edits, r.first_word, r.end_word) for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert got == {(1, 1, 0, 1, 4), (4, 2, 0, 2, 9), (5, 3, 1, 2, 20)}
+
+
 def test_edit_distance_equals_the_plain_recurrence():
     import numpy as np
 
