@@ -181,3 +181,23 @@ def test_host_votes_overrule_a_page_with_a_long_side_text(spark):
     rows.append((9, "http://c.example.org/9", story.format("main text", "a long aside " * 9)))
     got = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     assert {r.main_text for r in got.where("page_id = 9").collect()} == {"main text"}
+
+
+LONG = "<p>" + "A sentence of the article. " * 30 + "</p>"
+
+
+@pytest.mark.parametrize("body, want", [
+    ("<article><h1>Head</h1><div class='entry-content'>{}</div><div class='end'>Close.</div></article><div>x</div>", "Head {} Close."),
+    ("<div class='post'><h1>Head</h1><div class='intro'>Intro.</div><div class='text'>{}</div></div>", "Head Intro. {}"),
+])
+def test_headline_and_short_sections_belong_to_the_article(body, want):
+    text = " ".join(LONG[3:-4].split())
+    assert page_text.main_text(f"<html><body>{body.format(LONG)}</body></html>") == want.format(text)
+
+
+def test_page_of_another_template_keeps_its_article(spark):
+    usual = f"<body><div class='story'>{LONG}</div></body>"
+    other = f"<body><div class='story'>Read on</div><div class='essay'>{LONG.replace('article', 'essay')}</div></body>"
+    rows = [(i, "http://d.example.org/", usual) for i in range(5)] + [(9, "http://d.example.org/9", other)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert "of the essay" in got.where("page_id = 9").first().main_text

@@ -1,15 +1,17 @@
 """The main text of web pages, found by consensus of each host's pages.
 
-Pages of a host share templates.  Every page scores its containers by the text
-that stands in them, and votes for their generalised paths (tags and classes
-without digits).  The path with the most votes of its host is then read on all
-of the host's pages; a page that lacks it is read at its own best container.
+A page's article stands in the lowest container that holds nearly all of its
+text, with the headline and the ``article`` element around it.  Pages of a host
+share templates: each page votes which generalised paths (tags and classes
+without digits) stand beside its article.  What most pages of the host put
+beside the article is left out on all of them, so a long side text misleads no
+page, and a page of another template keeps its own article.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand.  Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by
-one space.  A null or empty page has the empty text; a page without a host
-votes with all others of that kind.
+one space.  A null or empty page
+has the empty text; a page without a host is read by itself.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,12 +35,12 @@ CONTAINERS = frozenset("html body main article section div td".split())
 
 # Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset(
-    "address blockquote br caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p "
+    "address blockquote br caption center dd details dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hr li ol p "
     "pre summary table tbody tfoot th thead tr ul".split()
 )
 
 NOT_CONTENT = frozenset(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template "
+    "aside button dialog footer head header iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 
@@ -49,6 +52,8 @@ NOT_CONTENT_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+NEARLY_ALL = 0.9
+
 # An open element that ends when one of the named elements begins.
 ENDED_BY = {
     "p": BLOCKS - {"br"},
@@ -63,34 +68,54 @@ ENDED_BY = {
 WORD = re.compile(r"[a-z]+")
 
 
+def names_other_content(value: str) -> bool:
+    """Whether a class, id or role has a word for other content."""
+    return not NOT_CONTENT_WORDS.isdisjoint(WORD.findall(value))
+
+
 class Element:
-    """An open element; ``score`` is the text in it, counted less the deeper it stands."""
+    """An open element; ``doubted`` are the elements around it, or itself, that may not belong to the article."""
+
+    __slots__ = ("tag", "path", "content", "doubted", "cleared")
+
+    def __init__(self, tag: str, path: str, content: bool, doubted: tuple[Element, ...]):
+        self.tag, self.path, self.content = tag, path, content
+        self.doubted, self.cleared = doubted, False
+
 
-    __slots__ = ("tag", "path", "content", "score")
+class Block(NamedTuple):
+    """A block of text, the containers around it from the outside in, and its length without links."""
 
-    def __init__(self, tag: str, path: str, content: bool):
-        self.tag, self.path, self.content, self.score = tag, path, content, 0.0
+    text: str
+    around: list[Element]
+    size: int
+    headline: bool
 
 
 class PageReader(HTMLParser):
-    """Collects blocks of article text, and for each the containers around it."""
+    """Collects blocks of text, and for each the containers around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", True)]
-        self.blocks: list[tuple[str, list[Element]]] = []
-        self.containers: list[Element] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        self.open = [Element("", "", True, ())]
+        self.read: list[tuple[list[tuple[str, tuple[Element, ...], int]], list[Element], bool]] = []
+        self.parts: list[tuple[str, tuple[Element, ...], int]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
+        if self.parts:
             around = [e for e in self.open if e.tag in CONTAINERS]
-            self.blocks.append((text, around))
-            for distance, element in enumerate(reversed(around), 1):
-                element.score += max(0, len(text) - self.linked) / distance
-        self.parts, self.linked = [], 0
+            self.read.append((self.parts, around, any(e.tag == "h1" for e in self.open)))
+        self.parts = []
+
+    def blocks(self) -> list[Block]:
+        """The blocks of the page without the parts that do not belong to the article."""
+        out = []
+        for parts, around, headline in self.read:
+            kept = [(data, size) for data, doubted, size in parts if all(e.cleared for e in doubted)]
+            text = " ".join("".join(data for data, _ in kept).split())
+            if text:
+                out.append(Block(text, around, sum(size for _, size in kept), headline))
+        return out
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -104,16 +129,14 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         named = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
-        words = {w for v in named.values() for w in WORD.findall(v)}
-        content = self.open[-1].content and tag not in NOT_CONTENT and (
-            tag in ("html", "body") or not words & NOT_CONTENT_WORDS
-        )
+        content = self.open[-1].content and tag not in NOT_CONTENT
         path = self.open[-1].path
         if tag in CONTAINERS:
             path += "/" + ".".join([tag, *WORD.findall(named.get("class", ""))])
-        self.open.append(Element(tag, path, content))
-        if tag in CONTAINERS:
-            self.containers.append(self.open[-1])
+        element = Element(tag, path, content, self.open[-1].doubted)
+        if tag == "form" or tag not in ("html", "body") and any(map(names_other_content, named.values())):
+            element.doubted += (element,)
+        self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in NOT_CONTENT:
@@ -127,36 +150,51 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].content:
-            self.parts.append(data)
-            if any(e.tag == "a" for e in self.open[-3:]):
-                self.linked += len(data)
+            linked = any(e.tag == "a" for e in self.open[-3:])
+            self.parts.append((data, self.open[-1].doubted, 0 if linked else len(data.strip())))
 
 
-def read_page(html: str | None) -> PageReader:
+def read_page(html: str | None) -> list[Block]:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader
+    return reader.blocks()
+
+
+def article(blocks: list[Block]) -> list[Block]:
+    """The blocks in the lowest container with nearly all text, its headline and the ``article`` around it."""
+    sizes: dict[Element, int] = defaultdict(int)
+    for block in blocks:
+        for element in block.around:
+            sizes[element] += block.size
+    enough = NEARLY_ALL * sum(block.size for block in blocks)
+    # From the outside in, all containers with so much text stand in each other.
+    chain = max(([e for e in b.around if sizes[e] >= enough] for b in blocks), key=len, default=[])
+    if not chain:
+        return blocks
+    at = len(chain) - 1
+    at = max((k for b in blocks if b.headline for k, e in enumerate(chain) if e in b.around), default=at)
+    at = max((k for k, e in enumerate(chain[: at + 1]) if e.tag == "article"), default=at)
+    return [b for b in blocks if chain[at] in b.around]
+
+
+def own_path(block: Block) -> str:
+    return block.around[-1].path if block.around else ""
 
 
-def votes(html: str | None) -> list[tuple[str, float]]:
-    """Each container path's part of the page's score."""
-    by_path: dict[str, float] = defaultdict(float)
-    for element in read_page(html).containers:
-        by_path[element.path] = max(by_path[element.path], element.score)
-    total = sum(by_path.values())
-    return [(path, score / total) for path, score in by_path.items() if score]
+def votes(html: str | None) -> list[tuple[str, int]]:
+    """The paths where the page has text, with 1 for those beside its article and 0 for those in it."""
+    blocks = read_page(html)
+    inside = {own_path(b) for b in article(blocks)}
+    return [(path, int(path not in inside)) for path in {own_path(b): None for b in blocks}]
 
 
-def main_text(html: str | None, path: str | None) -> str:
-    """The text in the elements at ``path``, or in the page's best container if there are none."""
-    page = read_page(html)
-    text = [block for block, around in page.blocks if any(e.path == path for e in around)]
-    if not text and page.containers:
-        best = max(page.containers, key=lambda e: e.score)
-        text = [block for block, around in page.blocks if best in around]
-    return " ".join(text or [block for block, _ in page.blocks])
+def main_text(html: str | None, beside: list[str] | None = None) -> str:
+    """The article of a page; text at the paths ``beside`` counts only if there is no other."""
+    blocks = read_page(html)
+    left = [b for b in blocks if own_path(b) not in beside] if beside else blocks
+    return " ".join(b.text for b in article(left or blocks))
 
 
 def host_of(url: Column | str) -> Column:
@@ -167,22 +205,24 @@ def host_of(url: Column | str) -> Column:
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with the column ``main_text``; all columns and rows stay."""
 
-    @F.arrow_udf("array<struct<path:string,score:double>>")
+    @F.arrow_udf("array<struct<path:string,beside:int>>")
     def page_votes(sources: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())]))
+        kind = pa.list_(pa.struct([("path", pa.string()), ("beside", pa.int32())]))
         return pa.array([votes(source.as_py()) for source in sources], kind)
 
     @F.arrow_udf("string")
-    def text_at(sources: pa.Array, paths: pa.Array) -> pa.Array:
+    def text_without(sources: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([main_text(s.as_py(), p.as_py()) for s, p in zip(sources, paths)], pa.string())
 
     counted = (
-        pages.select(host_of(url).alias("_host"), F.inline(page_votes(html)))
-        .groupBy("_host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-        .groupBy("_host").agg(F.max_by("path", F.struct("score", "path")).alias("_path"))
+        pages.select(host_of(url).alias("_host"), html).where("_host != ''")
+        .select("_host", F.inline(page_votes(html)))
+        .groupBy("_host", "path").agg(F.avg("beside").alias("share"))
+        .where("share > 0.5")
+        .groupBy("_host").agg(F.collect_list("path").alias("_beside"))
     )
-    best = small_side(materialize(counted))
+    beside = small_side(materialize(counted))
     return (
-        pages.withColumn("_host", host_of(url)).join(best, "_host", "left")
-        .withColumn("main_text", text_at(html, "_path")).drop("_host", "_path")
+        pages.withColumn("_host", host_of(url)).join(beside, "_host", "left")
+        .withColumn("main_text", text_without(html, "_beside")).drop("_host", "_beside")
     )
