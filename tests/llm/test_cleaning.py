@@ -201,3 +201,14 @@ def test_page_of_another_template_keeps_its_article(spark):
     rows = [(i, "http://d.example.org/", usual) for i in range(5)] + [(9, "http://d.example.org/9", other)]
     got = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     assert "of the essay" in got.where("page_id = 9").first().main_text
+
+
+@pytest.mark.parametrize("wrapper", ["div class='site has-sidebar'", "main class='with-sidebar'", "form action='/'", "div id='widget'"])
+def test_wrapper_of_the_whole_page_is_read(wrapper):
+    page = f"<body><{wrapper}><div class='menu'>Other</div>{LONG}<div class='comments'>Nice</div></{wrapper.split()[0]}></body>"
+    assert page_text.main_text(page) == " ".join(LONG[3:-4].split())
+
+
+def test_long_comments_do_not_replace_the_article():
+    page = f"<body><div>{LONG}</div><div class='comments'>{LONG.replace('article', 'reader') * 20}</div></body>"
+    assert page_text.main_text(page) == " ".join(LONG[3:-4].split())

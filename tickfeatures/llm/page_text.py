@@ -10,7 +10,8 @@ page, and a page of another template keeps its own article.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand.  Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by
-one space.  A null or empty page
+one space.  A part that is left out by its name, or a form, is read all the same
+if it holds the page: hardly any text stands outside it.  A null or empty page
 has the empty text; a page without a host is read by itself.
 """
 
@@ -52,8 +53,14 @@ NOT_CONTENT_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words by which a class tells what its element has or lacks, not what it is: has-sidebar.
+STATES = frozenset("has have hide is no show with without".split())
+
 NEARLY_ALL = 0.9
 
+# The most text, in characters, that may stand outside a part that holds the page.
+OUTSIDE = 200
+
 # An open element that ends when one of the named elements begins.
 ENDED_BY = {
     "p": BLOCKS - {"br"},
@@ -69,8 +76,12 @@ WORD = re.compile(r"[a-z]+")
 
 
 def names_other_content(value: str) -> bool:
-    """Whether a class, id or role has a word for other content."""
-    return not NOT_CONTENT_WORDS.isdisjoint(WORD.findall(value))
+    """Whether one of the names in a class, id or role begins or ends with a word for other content."""
+    for name in value.split():
+        words = WORD.findall(name)
+        if words and not STATES.intersection(words) and (words[0] in NOT_CONTENT_WORDS or words[-1] in NOT_CONTENT_WORDS):
+            return True
+    return False
 
 
 class Element:
@@ -109,6 +120,22 @@ class PageReader(HTMLParser):
 
     def blocks(self) -> list[Block]:
         """The blocks of the page without the parts that do not belong to the article."""
+        sizes: dict[tuple[Element, ...], int] = defaultdict(int)
+        for parts, _, _ in self.read:
+            for _, doubted, size in parts:
+                sizes[doubted] += size
+        while True:
+            outside = sizes.pop((), 0)
+            held: dict[Element, int] = defaultdict(int)
+            for doubted, size in sizes.items():
+                held[doubted[0]] += size
+            most = max(held, key=held.__getitem__, default=None)
+            if most is None or outside > min(OUTSIDE, (1 - NEARLY_ALL) * held[most]) or 2 * held[most] <= sum(held.values()):
+                break
+            cleared: dict[tuple[Element, ...], int] = defaultdict(int, {(): outside})
+            for doubted, size in sizes.items():
+                cleared[doubted[1:] if doubted[0] is most else doubted] += size
+            most.cleared, sizes = True, cleared
         out = []
         for parts, around, headline in self.read:
             kept = [(data, size) for data, doubted, size in parts if all(e.cleared for e in doubted)]
