@@ -27,6 +27,9 @@ RANDOM = "q7Xz+9Lw2/Bv8Kd5Tn1Rf6Yh3Gs0"
     (f"see {RANDOM} there", [("random", 4, 4 + len(RANDOM))]),
     ("an id 123E4567-E89B-12D3-A456-426614174000 is public", []),
     ("internationalisation/configuration_2024-documentation", []),
+    ("aws_secret_access_key=oROcEodiulmcDyNLp5azrAh1xcNgIvL90A0PxjMK", [("random", 22, 62)]),
+    ("services/T0AB12CD3/B0EF45GH6/b29mevgwfnaAsTyk73QnyBzb", [("random", 29, 53)]),
+    ("see LTSWRTWXUKRRWSLEIGRUENVJCPJDHADL", [("random", 4, 36)]),
 ])
 def test_secrets_of_a_text(text, want):
     assert secret_scan.text_spans(text, tokens.ranks_path()) == want

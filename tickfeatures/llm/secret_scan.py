@@ -6,6 +6,8 @@ run of hexadecimal digits).  The fourth, ``random``, rests on a tokenizer: its
 vocabulary was learned from real text, so words and names take few tokens and
 random characters take many.  A string with few characters per token is
 reported, unless it is a digest or an identifier, which are random but public.
+A name or path joined to a secret would hide it, so the parts of a string are
+tested too.
 
 A null text has no spans.  Positions count code points; ends are exclusive.
 """
@@ -42,12 +44,33 @@ KNOWN = re.compile(
     r"|(md5|sha1|sha224|sha256|sha384|sha512)[-_=].*",
     re.IGNORECASE,
 )
-DIGIT_AND_LETTER = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|[a-z][A-Z].*[a-z][A-Z]", re.DOTALL)
+LETTER = re.compile(r"[A-Za-z]")
+LEAST_CHARS = 20
+
+# What joins names and paths to a secret, in the order in which a string is taken apart.
+JOINTS = tuple(map(re.compile, ("[^=]+", "[^=/]+", "[^=/_-]+")))
 
 # Characters per token: random strings stay below 1.6, words of natural text are above 2.
 MAX_CHARS_PER_TOKEN = 1.7
 
 
+def random_parts(
+    text: str, start: int, end: int, by_form: list[tuple[str, int, int]], ranks: str, max_chars_per_token: float, joints: tuple = JOINTS
+) -> list[tuple[str, int, int]]:
+    """The span if it is random and apart from those found by form, else its random parts."""
+    part = text[start:end]
+    if end - start < LEAST_CHARS or not LETTER.search(part) or KNOWN.fullmatch(part):
+        return []
+    if all(end <= s or e <= start for _, s, e in by_form):
+        if end - start < max_chars_per_token * len(tokens.load(ranks).encode_ordinary(part)):
+            return [("random", start, end)]
+    found = []
+    if joints:
+        for m in joints[0].finditer(text, start, end):
+            found += random_parts(text, *m.span(), by_form, ranks, max_chars_per_token, joints[1:])
+    return found
+
+
 def text_spans(text: str, ranks: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """The secrets of one text, by start and then by kind."""
     found = []
@@ -59,14 +82,7 @@ def text_spans(text: str, ranks: str, max_chars_per_token: float = MAX_CHARS_PER
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     by_form = list(found)
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if (
-            DIGIT_AND_LETTER.search(m[0])
-            and not KNOWN.fullmatch(m[0])
-            and all(end <= s or e <= start for _, s, e in by_form)
-            and end - start < max_chars_per_token * len(tokens.load(ranks).encode_ordinary(m[0]))
-        ):
-            found.append(("random", start, end))
+        found += random_parts(text, *m.span(), by_form, ranks, max_chars_per_token)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
