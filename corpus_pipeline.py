@@ -2,7 +2,8 @@
 
 Each stage takes the documents its predecessor kept and decides on all of them:
 
-1. ``language``: texts without a language go; a missing label is filled in.
+1. ``language``: texts without a language go; a missing label is filled in.  If no
+   document is labelled, there is nothing to learn from, and only texts without letters go.
 2. ``near_duplicates``: of each class of near duplicates the first document stays.
 3. ``decontamination``: documents that hold a benchmark item go.
 4. ``secrets``: secrets in the text are replaced by a mark; every document stays.
@@ -24,7 +25,10 @@ from tickfeatures.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text has a language; ``lang`` is the predicted one where it was missing."""
-    found = docs.withColumn("_found", languages.identify("text", languages.fit(docs))["lang"])
+    model = languages.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", languages.identify("text", model)["lang"])
     return (
         found.where(F.col("_found") != languages.UNDETERMINED)
         .withColumn("lang", F.coalesce("lang", "_found"))
