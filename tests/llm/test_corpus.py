@@ -165,6 +165,10 @@ def test_packing_is_gapless_and_complete(docs, corpus):
     assert len(by_sequence) <= sum(r.length for r in rows) / 2048 + 1
 
 
+def test_the_string_of_an_added_token_is_one_id():
+    assert packing.document_ids("a<|endoftext|>b", tokens.ranks_path()).tolist() == [64, 50256, 65, packing.CLOSING_ID]
+
+
 def test_sequences_hold_the_documents_tokens(docs, corpus):
     placed = packing.pack_documents(docs).checkpoint()
     sequences = {r.sequence_id: r.ids for r in packing.sequence_tokens(docs, placed).collect()}

@@ -1,6 +1,7 @@
 """Packing of tokenized documents into sequences of fixed length.
 
-A document's tokens are its text's byte-level BPE ids and a closing id.  Only a
+A document's tokens are its text's byte-level BPE ids and a closing id; the
+string of an added token, such as an end mark, is that one token.  Only a
 document longer than a sequence is cut: into full pieces, of which the first
 may be shorter.  Pieces are placed by bounded-space best fit: each goes to the
 open sequence with the least room that still holds it.  Open sequences are
@@ -35,7 +36,7 @@ PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>"
 
 def document_ids(text: str | None, ranks: str) -> np.ndarray:
     """The ids of one document, the closing id included; a null text is empty."""
-    ids = tokens.load(ranks).encode_to_numpy(text or "", disallowed_special=())
+    ids = tokens.load(ranks).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, CLOSING_ID).astype("<u4")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -23,7 +24,9 @@ def ranks_path(folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def load(path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file; it has no special tokens, so their strings are ordinary text."""
+    """The encoding of a rank file, with the added tokens of the JSON file of the same name beside it."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
