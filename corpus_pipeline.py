@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.llm import decontamination, languages, near_duplicates, packing, secret_scan
-from tickfeatures.session import run_folder
+from tickfeatures.operators.joins import small_side
+from tickfeatures.session import materialize, run_folder
 from tickfeatures.sources.tables import read_table
 
 
@@ -37,9 +38,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the least id of every class of near duplicates."""
-    firsts = near_duplicates.similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """The document with the least id of every class of near duplicates, once even if its row is repeated."""
+    firsts = materialize(
+        near_duplicates.similar_documents(docs).where("doc_id = class_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    )
+    # Only repeated rows are shuffled with their texts.
+    single = docs.join(firsts.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(small_side(firsts.where("rows > 1")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def remove_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -23,3 +23,8 @@ def text_of(seed):
 def test_documents_without_any_label_stay(spark, tmp_path):
     rows = [(1, text_of(1), None), (2, text_of(2), None), (3, "12 !", None), (4, None, None), (5, "天空", None)]
     assert run(spark, tmp_path, rows) == {1: 1, 2: 1, 5: 1}
+
+
+def test_repeated_rows_are_packed_once(spark, tmp_path):
+    rows = [(1, text_of(1), "en"), (1, text_of(1), "en"), (2, text_of(1), "en"), (3, text_of(3), "en")]
+    assert run(spark, tmp_path, rows) == {1: 1, 3: 1}
