@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfeatures.llm import (
     decontamination,
+    filter_audit,
     fingerprints,
     languages,
     licences,
@@ -16,6 +17,7 @@ from tickfeatures.llm import (
     page_text,
     repeats,
     secret_scan,
+    whitening,
 )
 from tickfeatures.sources.tables import read_table
 
@@ -109,3 +111,13 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048, one row per piece."""
     return packing.pack_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, on a grid of 1/64."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"), steps=64, origin=1_000_000)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
