@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickfeatures.llm import components, fingerprints, languages, lm_scores, near_duplicates, packing, repeats, tokens
@@ -102,6 +103,13 @@ def test_repeated_passages_equal_brute_force(docs, corpus):
     assert sum(n for _, n, *_ in want.values()) > 300
 
 
+def test_rows_that_repeat_a_key_take_nothing_from_each_other(spark):
+    text = " ".join(f"w{k}" for k in range(20))
+    rows = [(5, text), (5, text), (5, "new " + text), (7, text), (None, text)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), with_text=False).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 20), (5, 0), (5, 0), (5, 0), (7, 20)]
+
+
 def test_language_model_scores_equal_brute_force(docs, corpus):
     lists = {i: plain_words(text) for i, text, *_ in corpus}
     count = collections.Counter(tuple(w[k : k + n]) for w in lists.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))
@@ -140,6 +148,23 @@ def test_fingerprints_follow_the_contents(docs, corpus):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_merged_fingerprints_are_those_of_the_texts_together(spark):
+    rng = random.Random(2)
+    rows = [" ".join(rng.choices("abcdefghijklmnop", k=rng.choice([0, 4, 5, 6, 30]))) for _ in range(90)]
+
+    def hashes(*texts):
+        """The kept hashes of all shingles of several texts."""
+        _, all_of_them = fingerprints.fingerprints(pa.array(texts), fraction=1)
+        below = sorted({h for h in all_of_them.tolist() if h < fingerprints.FRACTION * 2**32})
+        return "".join(f"{h:08x}" for h in below or sorted(all_of_them.tolist())[:1])
+
+    triples = [(*rows[i : i + 3], *map(hashes, rows[i : i + 3])) for i in range(0, 90, 3)]
+    df = spark.createDataFrame([*triples, ("", "", "", None, "", None)], "a string, b string, c string, x string, y string, z string")
+    pairwise = fingerprints.merged(fingerprints.merged("x", "y"), "z").alias("pairwise")
+    for r in df.select("*", fingerprints.merged("x", "y", "z").alias("all"), pairwise).collect():
+        assert r.all == r.pairwise == hashes(r.a, r.b, r.c)
+
+
 def test_packing_is_gapless_and_complete(docs, corpus):
     texts = {i: t for i, t, *_ in corpus}
     rows = packing.pack_documents(docs).collect()
@@ -169,6 +194,13 @@ def test_the_string_of_an_added_token_is_one_id():
     assert packing.document_ids("a<|endoftext|>b", tokens.ranks_path()).tolist() == [64, 50256, 65, packing.CLOSING_ID]
 
 
+def test_a_million_blanks_are_encoded():
+    text = "a" + " " * 1_000_000 + "b<|endoftext|>"
+    ids = packing.document_ids(text, tokens.ranks_path())
+    assert ids[-2:].tolist() == [50256, packing.CLOSING_ID]
+    assert tokens.load(tokens.ranks_path()).decode(ids[:-1].tolist()) == text
+
+
 def test_sequences_hold_the_documents_tokens(docs, corpus):
     placed = packing.pack_documents(docs).checkpoint()
     sequences = {r.sequence_id: r.ids for r in packing.sequence_tokens(docs, placed).collect()}

@@ -1,9 +1,9 @@
 """Document fingerprints that scale with the text.
 
 A fingerprint keeps every hash of five consecutive words that lies below a
-fixed fraction of the hash range, and always the least one.  Equal texts have
-equal fingerprints, the fingerprint of several texts is the union of theirs,
-and since the fraction is the same for all, a short text can be found inside a
+fixed fraction of the hash range; a text that has none below it keeps its least
+hash.  Equal texts have equal fingerprints, those of several texts can be merged
+into that of all, and since the fraction is the same for all, a short text can be found inside a
 long one: the likeness of two texts is the part of the smaller fingerprint that
 the other has too (0 to 1).
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.words import ALPHANUMERIC, find_words, shingles, text_slices
@@ -59,6 +59,24 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return np.where(smaller > 0, shared / np.maximum(smaller, 1), (size_a == size_b).astype(float))
 
 
+def merged(*fingerprints: Column | str, fraction: float = FRACTION) -> Column:
+    """The fingerprint of several texts together, from the columns of theirs; null counts as empty.
+
+    A least hash above the limit goes as soon as another text has a lower one.
+    """
+
+    @F.arrow_udf("string")
+    def merge(*columns: pa.Array) -> pa.Array:
+        out = []
+        for row in zip(*(c.fill_null("").to_pylist() for c in columns)):
+            hashes = np.unique(np.frombuffer(bytes.fromhex("".join(row)), ">u4"))
+            below = hashes[hashes < fraction * 2**32]
+            out.append((below if len(below) else hashes[:1]).tobytes().hex())
+        return pa.array(out, pa.string())
+
+    return merge(*fingerprints)
+
+
 def edited(text: str, following: str) -> str:
     """``text`` with its last quarter replaced by as much of the beginning of ``following``."""
     quarter = len(text) // 4
@@ -110,8 +128,8 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start, end, *_ in text_slices(batch["text"]):
+                part = batch.slice(start, end - start)
                 rows = pa.Table.from_batches([part] if last is None else [last, part]).combine_chunks().to_batches()[0]
                 last = rows.slice(len(rows) - 1)
                 yield from results(rows)

@@ -11,7 +11,9 @@ words.  The join is exact but compares few blocks:
   shared word must leave enough of the notice behind it (position filter).
 
 A block is a run of twice as many words as the notice has; blocks start at
-every notice length, so a notice is never cut.  Words are runs of ASCII letters,
+every notice length, so a notice is never cut.  Related licences have nearly the
+same notice: where blocks overlap, the notice counts that is held most fully, and
+of two that are held alike the longer one.  Words are runs of ASCII letters,
 digits and characters beyond ASCII; the case of A-Z does not matter.  A null
 text has no words.
 """
@@ -39,15 +41,26 @@ PHRASES = {
 
 # The sentence by which each licence's own notice is known.
 NOTICES = {
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation",
     "apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
               "compliance with the License",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                   "International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                   "International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
            "General Public License as published by the Free Software Foundation",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
@@ -137,6 +150,15 @@ def notice_blocks(words: Words, notice: Notice, containment: float = CONTAINMENT
     return out
 
 
+def best_blocks(found: list[tuple[Notice, int, float]]) -> list[tuple[str, int, float]]:
+    """``(label, first word, containment)`` of the blocks of one text that overlap with no better one."""
+    kept: list[tuple[Notice, int, float]] = []
+    for notice, start, part in sorted(found, key=lambda b: (-b[2], -len(b[0].words), b[1])):
+        if all(n is notice or start >= s + 2 * n.length or s >= start + 2 * notice.length for n, s, _ in kept):
+            kept.append((notice, start, part))
+    return sorted((notice.label, start, part) for notice, start, part in kept)
+
+
 def licence_marks(text: Column | str, notices: list[Notice], containment: float = CONTAINMENT) -> Column:
     """``(n_words, places, blocks)`` of a text column: places of phrases, and blocks that hold a notice."""
     phrases = [(label, np.array([hash_of(w) for w in phrase.split()], np.uint64)) for phrase, label in PHRASES.items()]
@@ -157,9 +179,9 @@ def licence_marks(text: Column | str, notices: list[Notice], containment: float
                     places[first + row].append((label, int(start)))
             for notice in notices:
                 for row, start, part in notice_blocks(words, notice, containment):
-                    blocks[first + row].append((notice.label, start, part))
+                    blocks[first + row].append((notice, start, part))
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(counts)), pa.array(places, PLACES), pa.array(blocks, BLOCKS)],
+            [pa.array(np.concatenate(counts)), pa.array(places, PLACES), pa.array(map(best_blocks, blocks), BLOCKS)],
             ["n_words", "places", "blocks"],
         )
 

@@ -36,8 +36,7 @@ PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>"
 
 def document_ids(text: str | None, ranks: str) -> np.ndarray:
     """The ids of one document, the closing id included; a null text is empty."""
-    ids = tokens.load(ranks).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, CLOSING_ID).astype("<u4")
+    return np.append(tokens.encode(text or "", ranks), CLOSING_ID).astype("<u4")
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:

@@ -16,7 +16,9 @@ windows have equal names, and a match of names is a match of words (unequal
 windows share a name with a chance of about one in 2**60).
 
 The names of all slices meet in one exchange, which tells for each whether a
-document with a smaller key has it.  A null text has no words.
+document with a smaller key has it.  A null text has no words, and a null key
+counts as greater than all others.  Repeated rows have equal keys, so neither
+loses what it shares with the other.
 """
 
 from __future__ import annotations
@@ -101,6 +103,10 @@ def _read(documents: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.
     return words, starts, names, np.sort(first)
 
 
+def _keys(documents: pa.RecordBatch) -> np.ndarray:
+    return documents["key"].fill_null(np.iinfo(np.int64).max >> 1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = True) -> DataFrame:
     """``(key, n_words, n_removed, kept_sha256, kept)`` per document; ``key`` must be a unique number.
 
@@ -111,7 +117,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wit
     def ask(documents: pa.RecordBatch) -> Questions:
         words, starts, names, first = _read(documents)
         row = np.searchsorted(words.bounds, starts[first], "right") - 1
-        return Questions(names[first], documents["key"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)[row])
+        return Questions(names[first], _keys(documents)[row])
 
     def answer(names: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """1 for each name that a smaller key has too."""
@@ -127,7 +133,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wit
         same = first[order][np.searchsorted(names[first][order], names)]
         known = np.zeros(len(names), bool)
         known[first] = given > 0
-        repeated = known[same] | (row > row[same])
+        keys = _keys(documents)
+        repeated = known[same] | (keys[row] > keys[row[same]])
         cover = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(cover, starts[repeated], 1)
         np.add.at(cover, starts[repeated] + WINDOW, -1)
