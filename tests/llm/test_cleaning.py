@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -99,6 +100,13 @@ def test_short_items_and_items_without_spaces(spark):
     assert got == {(1, 1, 0, 1, 4), (4, 2, 0, 2, 9), (5, 3, 1, 2, 20)}
 
 
+def test_shared_words_are_counted_alike_for_short_and_long_items():
+    rng = np.random.default_rng(1)
+    for size in (0, 5, 60, 900):
+        item, region = rng.integers(0, 1000, size).astype(np.uint64), rng.integers(0, 1000, 2 * size).astype(np.uint64)
+        assert decontamination.words_shared(item, region) == sum(w in set(region.tolist()) for w in item.tolist())
+
+
 def test_edit_distance_equals_the_plain_recurrence():
     import numpy as np
 
@@ -144,6 +152,14 @@ def test_reworded_notice_is_found_by_its_rare_words(spark):
     assert [(p.label, p.start) for p in got[4].places] == [("mit", 1), ("mit", 3)]
 
 
+def test_every_notice_is_known_from_its_relatives(spark):
+    rows = [(label, "word " * 31 + notice + " word" * 40) for label, notice in licences.NOTICES.items()]
+    rows.append(("cc-by,mit", licences.NOTICES["mit"] + " word" * 60 + licences.NOTICES["cc-by"]))
+    docs = spark.createDataFrame(rows, "label string, text string")
+    for r in docs.select("label", licences.licence_marks("text", licences.order_notices(docs))["blocks"].alias("blocks")).collect():
+        assert ",".join(sorted({b.label for b in r.blocks})) == r.label
+
+
 def test_notice_blocks_equal_a_search_of_all_blocks(spark):
     rng = random.Random(8)
     vocabulary = re.findall(r"\w+", licences.NOTICES["bsd"].lower()) + ["other", "words"]

@@ -16,7 +16,7 @@ are found by hashing:
 * Candidates are verified by their exact edit distance.
 
 Items travel to the tasks in blocks of bounded size, so a benchmark of any size
-can be searched for; every block costs one reading of the documents.  In items
+can be searched for; every block costs one job over the documents.  In items
 of fewer than eight words one edit can change what is asked, so these are looked
 up as they stand.  Null texts and items without words are left out.
 
@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.words import ALPHANUMERIC, Words, find_words, mix, text_slices
+from tickfeatures.session import materialize
 
 MAX_EDITED = 0.2
 RUNS = 10
@@ -182,6 +183,13 @@ def edit_distance(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+def words_shared(item: np.ndarray, region: np.ndarray) -> int:
+    """How many words of ``item`` occur in ``region``; short ones are compared directly, without sorting."""
+    if len(item) * len(region) > 1 << 16:
+        return int(np.isin(item, region).sum())
+    return int((item[:, None] == region).any(axis=1).sum())
+
+
 def entries_of(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every place in the sorted ``keys`` that equals one of ``wanted``, and which one."""
     low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
@@ -232,7 +240,7 @@ def find_leaks(words: np.ndarray, bounds: np.ndarray, index: Index, max_edited:
         first, end = max(start - allowed, bounds[row]), min(start + len(own) + 2 * allowed, bounds[row + 1])
         checked[row, item] = start + allowed // 2
         region = words[first:end]
-        if np.isin(own, region).sum() < len(own) - allowed:
+        if words_shared(own, region) < len(own) - allowed:
             continue
         distance, stop = edit_distance(own, region)
         if distance <= allowed and distance < leaks.get((row, item), (len(own),))[0]:
@@ -270,14 +278,25 @@ def item_blocks(items: DataFrame, key: str, text: str, block_words: int = BLOCK_
     yield build_index(block)
 
 
+def _with_next(blocks: Iterator[Index]) -> Iterator[tuple[Index, bool]]:
+    """Each block and whether another follows."""
+    block = next(blocks, None)
+    while block is not None:
+        following = next(blocks, None)
+        yield block, following is not None
+        block = following
+
+
 def benchmark_leaks(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """One row per document and leaked item: the edits, and the words of the document it takes up."""
     kind = dict(items.dtypes)[item_key]
     found = None
-    for index in item_blocks(items, item_key, item_text):
+    for index, more in _with_next(item_blocks(items, item_key, item_text)):
         leaks = docs.select(key, F.inline(leaked_items(text, index, kind))).withColumnRenamed("item", item_key)
+        # Of several blocks, each is searched for in a job of its own, so that one index is held at a time.
+        leaks = materialize(leaks) if more or found is not None else leaks
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
@@ -287,6 +306,7 @@ def without_leaks(
 ) -> DataFrame:
     """The documents that hold no item; all their columns stay."""
     kind = dict(items.dtypes)[item_key]
-    for index in item_blocks(items, item_key, item_text):
+    for index, more in _with_next(item_blocks(items, item_key, item_text)):
         docs = docs.where(F.size(leaked_items(text, index, kind)) == 0)
+        docs = materialize(docs) if more else docs
     return docs
