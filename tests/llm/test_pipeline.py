@@ -28,3 +28,18 @@ def test_documents_without_any_label_stay(spark, tmp_path):
 def test_repeated_rows_are_packed_once(spark, tmp_path):
     rows = [(1, text_of(1), "en"), (1, text_of(1), "en"), (2, text_of(1), "en"), (3, text_of(3), "en")]
     assert run(spark, tmp_path, rows) == {1: 1, 3: 1}
+
+
+def test_the_language_model_reads_every_text_once(spark):
+    rows = [(i, text_of(i), "en", "web", 0) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_leaks_go_and_secrets_are_masked(spark, tmp_path):
+    item = "an item that no document holds at all"
+    # Made up: the password is no real one.
+    rows = [(1, f"{text_of(1)} {item} {text_of(2)}", "en"), (2, text_of(3) + " password: hunter2hunter2", "en")]
+    assert run(spark, tmp_path, rows) == {2: 1}
+    assert run(spark, tmp_path / "empty", []) == {}
