@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.llm import decontamination, languages, near_duplicates, packing, secret_scan
+from tickfeatures.operators.decode import once
 from tickfeatures.operators.joins import small_side
 from tickfeatures.session import materialize, run_folder
 from tickfeatures.sources.tables import read_table
@@ -29,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     model = languages.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", languages.identify("text", model)["lang"])
+    found = once(docs, _found=languages.identify("text", model)["lang"])
     return (
         found.where(F.col("_found") != languages.UNDETERMINED)
         .withColumn("lang", F.coalesce("lang", "_found"))
