@@ -271,3 +271,53 @@ def test_stream_decode_ignores_landing_order_and_split_copies(spark, tmp_path, d
     got = sorted(job.ticks().select("frame_id", "ticker", "ts", "price").collect())
     want = sorted(feed.decode_ticks(spark, base).collect())
     assert got == want
+
+
+def test_continuous_job_resumes_after_its_sink_log_was_cleaned(spark, tmp_path, data_dir):
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/feed_frames.parquet").cache()
+    lo, hi = frames.agg(F.min("received_at"), F.max("received_at")).first()
+    landing = str(tmp_path / "landing")
+    log = tmp_path / "job" / "decoded" / "_spark_metadata"
+    job = LiveFeatureJob(spark, str(tmp_path / "job"), "cleaned_log_test", live_specs()[:1])
+    spark.conf.set("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    for k in range(2):
+        part = (F.col("received_at") >= F.lit(lo + k * (hi - lo) / 8)) & (F.col("received_at") < F.lit(lo + (k + 1) * (hi - lo) / 8))
+        frames.where(part).write.mode("append").parquet(landing)
+        job.run_available(frame_stream(spark, landing))
+    spark.conf.unset("spark.sql.streaming.fileSink.log.compactInterval")
+    before = job.features().count()
+    # Spark removes the entries before a compacted one after ten minutes.
+    assert (log / "1.compact").exists()
+    (log / "0").unlink()
+    frames.where(F.col("received_at") >= F.lit(lo + (hi - lo) / 2)).write.mode("append").parquet(landing)
+    resumed = LiveFeatureJob(spark, str(tmp_path / "job"), "cleaned_log_test", live_specs()[:1])
+    queries = resumed.start(frame_stream(spark, landing), interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        resumed.stop(queries)
+    assert resumed.features().count() > before
+
+
+def test_state_partitions_follow_the_landed_input(spark, tmp_path, monkeypatch):
+    from tickfeatures import session
+    from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
+
+    spark.range(20_000).selectExpr("uuid() value").repartition(3).write.parquet(str(tmp_path / "landed"))
+    size = session.stored_bytes(spark, str(tmp_path / "lande[d]"))
+    assert size > 500_000
+    monkeypatch.setattr(session, "LEAST_STATE_PARTITIONS", 2)
+    monkeypatch.setattr(session, "STATE_PARTITION_BYTES", size // 5 + 1)
+    assert session.state_partitions(spark, str(tmp_path / "landed")) == 5
+    assert session.state_partitions(spark, str(tmp_path / "nothing")) == 2
+    job = LiveFeatureJob(spark, str(tmp_path / "job"), "partitions_test", [], state_partitions=5)
+    spark.createDataFrame([(1, None, None, "{")], "frame_id bigint, received_at timestamp, msg_key string, value string").write.parquet(
+        str(tmp_path / "frames"))
+    q = job.start_decode(frame_stream(spark, str(tmp_path / "frames")), {"availableNow": True})
+    q.awaitTermination()
+    assert q.lastProgress.stateOperators[0].numShufflePartitions == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -19,12 +19,15 @@ import sys
 
 def run_live(args: argparse.Namespace) -> None:
     from tickfeatures.plans.jobs import live_specs
-    from tickfeatures.session import builder, use_utc
+    from tickfeatures.session import builder, state_partitions, use_utc
     from tickfeatures.streaming.live import LiveFeatureJob, frame_stream
 
     spark = builder(args.master).getOrCreate()
     use_utc(spark)
-    job = LiveFeatureJob(spark, args.folder, "live_features", live_specs(), products=args.product)
+    job = LiveFeatureJob(
+        spark, args.folder, "live_features", live_specs(), products=args.product,
+        state_partitions=state_partitions(spark, args.landing),
+    )
     frames = frame_stream(spark, args.landing)
     if args.once:
         job.run_available(frames, online=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tickfeatures.plans.events import EVENTS_PRICE_5_MIN_SQL, EVENT_TICKS_SQL
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, REJECT_COUNTS_SQL, feed_ticks
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL
 from tickfeatures.plans.jobs import live_version_specs
-from tickfeatures.session import kept_table, path_exists, run_folder, use_rocksdb_state
+from tickfeatures.session import kept_table, path_exists, run_folder, shuffle_partitions, state_partitions, use_rocksdb_state
 from tickfeatures.sources.events import events_as_ticks
 from tickfeatures.sources.tables import read_table, stream_path, table_path
 from tickfeatures.streaming import replay
@@ -187,7 +188,10 @@ def live_job(
     spark: SparkSession, base_dir: str, name: str, products: Sequence[str] | None = None
 ) -> LiveFeatureJob:
     specs = live_version_specs(read_table(spark, base_dir, "feature_specs"), LIVE_VERSION)
-    return LiveFeatureJob(spark, run_folder(spark, name), f"live_{name}_{uuid.uuid4().hex[:8]}", specs, products=products)
+    partitions = state_partitions(spark, table_path(base_dir, "feed_frames"))
+    return LiveFeatureJob(
+        spark, run_folder(spark, name), f"live_{name}_{uuid.uuid4().hex[:8]}", specs, products=products, state_partitions=partitions
+    )
 
 
 def landed_frames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,11 +248,11 @@ def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = rejects.groupBy("reason").agg(F.count("*").alias("frames"))
     out = f"{j.root}/reject_counts"
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
     q = (
-        counts.writeStream.outputMode("complete").foreachBatch(replace)
+        counts.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", j.checkpoint("reject_counts")).trigger(availableNow=True).start()
     )
     q.awaitTermination()
@@ -262,7 +266,7 @@ def run_in_two_deliveries(j: LiveFeatureJob, frames: DataFrame, second_from, onl
     rows = frames.select(*FRAME_SCHEMA.fieldNames())
     for part in (F.col("received_at") < F.lit(second_from), F.col("received_at") >= F.lit(second_from)):
         rows.where(part).write.mode("append").parquet(landing)
-        resumed = LiveFeatureJob(j.spark, j.root, j.database, j.specs, products=j.products)
+        resumed = replace(j)
         resumed.run_available(frame_stream(j.spark, landing), online)
 
 
@@ -307,11 +311,12 @@ def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     events = spark.readStream.schema(schema).parquet(stream_path(base_dir, "events"))
     ticks = events_as_ticks(events).withWatermark("ts", WATERMARK_DELAY)
     rows = windows.window_features(ticks, LIVE_HORIZONS[0])
-    q = (
-        rows.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
+    with shuffle_partitions(spark, state_partitions(spark, table_path(base_dir, "events"))):
+        q = (
+            rows.writeStream.format("parquet").outputMode("append")
+            .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 

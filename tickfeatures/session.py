@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a path, which may be a pattern."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sum(fs.getContentSummary(s.getPath()).getLength() for s in fs.globStatus(p) or [])
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams started here get ``count`` state partitions, for good; batch shuffles keep the session's number."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+# A state partition for this many bytes of landed input, and at least so many.
+STATE_PARTITION_BYTES = 128 << 20
+LEAST_STATE_PARTITIONS = 16
+
+
+def state_partitions(spark: SparkSession, landed: str) -> int:
+    """How many state partitions a stream over the files in ``landed`` should start with.
+
+    The number is fixed by a stream's first checkpoint, so a stream that starts on a large backlog, or that will grow,
+    may be given more.  The session's shuffle partitions are the most.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(LEAST_STATE_PARTITIONS, -(-stored_bytes(spark, landed) // STATE_PARTITION_BYTES)))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

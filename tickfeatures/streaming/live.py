@@ -19,8 +19,8 @@ Dataflow (each arrow is a checkpointed streaming query)::
   still written.
 
 * The online table has the current row per ticker of each horizon.  Every
-  change writes a new version of this small table and then names it current,
-  so readers always find a whole one.
+  change writes a new version of this small table; the newest one that is
+  complete is current, so readers always find a whole one.
 
 Every query checkpoints under the job folder; running the job again with the
 same folder resumes where it stopped, with no row lost or written twice.
@@ -29,8 +29,7 @@ same folder resumes where it stopped, with no row lost or written twice.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ from tickfeatures.config import WATERMARK_DELAY
 from tickfeatures.functions.columns import normalise_ticker
 from tickfeatures.operators import decode, validation, windows
 from tickfeatures.operators.store import latest_per_key
-from tickfeatures.session import path_exists, use_rocksdb_state
+from tickfeatures.session import LEAST_STATE_PARTITIONS, files_in, path_exists, shuffle_partitions, use_rocksdb_state
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
 
 FRAME_SCHEMA = T.StructType(
@@ -67,8 +66,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
-# Tasks, state stores and files of each micro-batch; a query keeps the number it started with.
-STATE_PARTITIONS = 16
+# State partitions whose closed windows share one file of a micro-batch.
+PARTITIONS_PER_FILE = 16
 
 # Range-check counts of one micro-batch of one feature table.
 REPORT_SCHEMA = "fg_name string, fg_version int, batch_id long, rows long, null_values long, violations long"
@@ -185,6 +184,9 @@ class LiveFeatureJob:
     """Folders, tables and queries of one deployment of the live job.
 
     ``products`` names the product ids to subscribe to; None takes all.
+    ``state_partitions`` is the number of tasks and state stores of each
+    micro-batch; :func:`tickfeatures.session.state_partitions` finds it from the
+    landed input, and queries keep the number they first started with.
     """
 
     spark: SparkSession
@@ -193,7 +195,7 @@ class LiveFeatureJob:
     specs: Sequence[FeatureTableSpec]
     watermark: str = WATERMARK_DELAY
     products: Sequence[str] | None = None
-    state_partitions: int = STATE_PARTITIONS
+    state_partitions: int = LEAST_STATE_PARTITIONS
 
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
@@ -213,19 +215,8 @@ class LiveFeatureJob:
         """Create the feature tables if absent."""
         self.store.create_all(self.specs)
 
-    @contextmanager
-    def _own_partitions(self) -> Iterator[None]:
-        """Streams started here get at most the job's number of state partitions; batch shuffles may have far more."""
-        key = "spark.sql.shuffle.partitions"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(min(int(before), self.state_partitions)))
-        try:
-            yield
-        finally:
-            self.spark.conf.set(key, before)
-
     def start_decode(self, frames: DataFrame, trigger: dict) -> StreamingQuery:
-        with self._own_partitions():
+        with shuffle_partitions(self.spark, self.state_partitions):
             return (
                 decoded_frames(frames, self.products)
                 .writeStream.format("parquet")
@@ -243,9 +234,10 @@ class LiveFeatureJob:
         return s.where(F.col("outcome") == "tick").select("frame_id", "ticker", "ts", "price", "received_at")
 
     def start_features(self, spec: FeatureTableSpec, trigger: dict) -> StreamingQuery:
-        with self._own_partitions():
+        with shuffle_partitions(self.spark, self.state_partitions):
             return (
                 checked_features(self.tick_stream(), spec, self.watermark)
+                .repartition(-(-self.state_partitions // PARTITIONS_PER_FILE))
                 .writeStream.outputMode("append")
                 .option("checkpointLocation", self.checkpoint(f"{spec.name}_v{spec.version}"))
                 .trigger(**trigger)
@@ -262,7 +254,7 @@ class LiveFeatureJob:
             ).select(F.lit(s.name).alias("fg_name"), F.lit(s.version).alias("fg_version"), "*")
             streams = rows if streams is None else streams.unionByName(rows)
         view = latest_per_key(streams, ["fg_name", "fg_version", "ticker"], ["timestamp"])
-        with self._own_partitions():
+        with shuffle_partitions(self.spark, self.state_partitions):
             return (
                 view.writeStream.outputMode("complete").foreachBatch(self._replace_online)
                 .option("checkpointLocation", self.checkpoint("online"))
@@ -272,9 +264,6 @@ class LiveFeatureJob:
     def _replace_online(self, view: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/online/version={time.time_ns()}"
         view.coalesce(1).write.parquet(path)
-        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(
-            f"{self.root}/online_versions"
-        )
         self.online_versions.append(path)
         # Readers may still hold the version before this one; older ones that this run wrote can go.
         while len(self.online_versions) > 2:
@@ -284,10 +273,11 @@ class LiveFeatureJob:
     def online(self) -> DataFrame:
         """The current row per table and ticker, as last written."""
         schema = "fg_name string, fg_version int, ticker string, timestamp bigint, price_avg float, price_max float, price_min float"
-        named = f"{self.root}/online_versions"
-        if not path_exists(self.spark, named):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.spark.read.parquet(named).agg(F.max("path")).first()[0])
+        for version in sorted(files_in(self.spark, f"{self.root}/online"), reverse=True):
+            path = f"{self.root}/online/{version}"
+            if "_SUCCESS" in files_in(self.spark, path):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def run_available(self, frames: DataFrame, online: bool = False) -> dict[str, list[dict]]:
         """Process everything landed so far, then stop; returns observed checks per table.
@@ -365,7 +355,8 @@ class LiveFeatureJob:
         self.spark.streams.addListener(self.recorder)
         trigger = {"processingTime": interval}
         queries = [self.start_decode(frames, trigger)]
-        while not path_exists(self.spark, f"{self.decoded_path}/_spark_metadata/0"):
+        # The log's first entries are compacted and removed in time, so any committed batch will do.
+        while not any(name[:1].isdigit() for name in files_in(self.spark, f"{self.decoded_path}/_spark_metadata")):
             if not queries[0].isActive:
                 _finish(queries)
                 raise RuntimeError("the decode query ended before its first batch")
