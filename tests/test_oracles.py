@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duckdb_over, spark_rows, sql_rows
-from tickfeatures.plans import backfill, events, feed, horizons, jobs, lag, products, store, streams
+from tickfeatures.plans import backfill, events, feed, horizons, jobs, lag, products, serving, store, streams
 
 CASES = [
     (feed.decode_ticks, feed.DECODE_TICKS_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (store.store_freshness, store.STORE_FRESHNESS_SQL),
     (store.store_consistency_violations, store.STORE_CONSISTENCY_VIOLATIONS_SQL),
     (store.online_lookup, store.ONLINE_LOOKUP_SQL),
+    (serving.online_lookup_latency, serving.ONLINE_LOOKUP_LATENCY_SQL),
     (store.validate_store_by_spec, store.VALIDATE_STORE_BY_SPEC_SQL),
     (store.validation_per_commit, store.VALIDATION_PER_COMMIT_SQL),
     (backfill.candles, backfill.CANDLES_SQL),
@@ -78,6 +79,7 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "window_coverage", "online_lookup",
+    "online_lookup_latency",
     "store_history_compaction", "store_consistency_violations", "backfill_tick_quality", "feature_stream_job",
     "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting",
 }]

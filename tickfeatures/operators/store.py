@@ -124,6 +124,8 @@ def merge_features(store_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
+ANSWER_COLUMNS = ("request_id", "ticker", "fg_name", "fg_version", "found", "timestamp", *VALUES)
+
 # Most requests of one key and time bucket ordered together in one task.
 MAX_REQUESTS_PER_TASK = 1_000_000
 
@@ -140,7 +142,8 @@ def as_of_lookup(
     (ticker already normalised); ``store_rows`` the raw committed rows.  The
     answer is, among rows of the same table version and ticker committed at
     or before ``requested_at``, the greatest by (timestamp, committed_at,
-    commit_id, values).
+    commit_id, values).  Returns :data:`ANSWER_COLUMNS` with the instants
+    ``requested_at`` and ``committed_at``.
 
     This is an as-of join computed as a running maximum: requests and store
     rows are ordered together by time within each key and time bucket, and
@@ -187,11 +190,12 @@ def as_of_lookup(
     )
     within = salted.withColumn("_run", F.max("_row").over(running)).where(F.col("_kind") == 1)
     answered = within.join(carry, [*keys, "_bucket"], "left").withColumn("_ans", F.greatest("_run", "_carry"))
-    unkeyed = requests.where(F.col("ticker").isNull()).withColumn("_ans", F.lit(None).cast(row_type))
-    cols = ["request_id", "ticker", "fg_name", "fg_version", "_ans"]
+    unkeyed = requests.where(F.col("ticker").isNull()).withColumns({"_ans": F.lit(None).cast(row_type), "_t": F.col("requested_at")})
+    cols = ["request_id", "ticker", "fg_name", "fg_version", "_t", "_ans"]
     return answered.select(*cols).unionByName(unkeyed.select(*cols)).select(
         "request_id", "ticker", "fg_name", "fg_version",
         F.col("_ans").isNotNull().alias("found"),
         F.col("_ans.timestamp").alias("timestamp"),
         *[F.col("_ans").getField(c).alias(c) for c in VALUES],
+        F.col("_t").alias("requested_at"), F.col("_ans.committed_at").alias("committed_at"),
     )

@@ -148,7 +148,7 @@ def store_consistency_violations(spark: SparkSession, base_dir: str) -> DataFram
 def online_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each online read request answered as of its request time."""
     requests = read_table(spark, base_dir, "lookup_requests").withColumn("ticker", normalise_ticker("ticker"))
-    return store.as_of_lookup(requests, store_rows(spark, base_dir))
+    return store.as_of_lookup(requests, store_rows(spark, base_dir)).select(*store.ANSWER_COLUMNS)
 
 
 @job
