@@ -25,6 +25,7 @@ CASES = [
     (horizons.spec_driven_windows, horizons.SPEC_DRIVEN_WINDOWS_SQL),
     (horizons.missing_windows, horizons.MISSING_WINDOWS_SQL),
     (horizons.window_coverage, horizons.WINDOW_COVERAGE_SQL),
+    (horizons.time_weighted_price, horizons.TIME_WEIGHTED_PRICE_SQL),
     (horizons.latest_features, horizons.LATEST_FEATURES_SQL),
     (events.events_price_5_min, events.EVENTS_PRICE_5_MIN_SQL),
     (events.events_price_10_min, events.EVENTS_PRICE_10_MIN_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (streams.stream_decode_to_ticks, streams.STREAM_DECODE_TO_TICKS_SQL),
     (streams.stream_restart, streams.STREAM_RESTART_SQL),
     (streams.run_live_job, streams.RUN_LIVE_JOB_SQL),
+    (streams.per_ticker_live_job, streams.PER_TICKER_LIVE_JOB_SQL),
     (streams.events_stream_price_5_min, streams.EVENTS_STREAM_PRICE_5_MIN_SQL),
     (streams.stream_validation_metrics, streams.STREAM_VALIDATION_METRICS_SQL),
     (streams.stream_online_view, streams.STREAM_ONLINE_VIEW_SQL),
@@ -79,7 +81,7 @@ def test_matches_sql(spark, data_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "window_coverage", "online_lookup",
-    "online_lookup_latency",
+    "online_lookup_latency", "time_weighted_price", "per_ticker_live_job",
     "store_history_compaction", "store_consistency_violations", "backfill_tick_quality", "feature_stream_job",
     "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting",
 }]

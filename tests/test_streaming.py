@@ -321,3 +321,42 @@ def test_state_partitions_follow_the_landed_input(spark, tmp_path, monkeypatch):
     q.awaitTermination()
     assert q.lastProgress.stateOperators[0].numShufflePartitions == 5
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_clocks_of_tickers_are_apart_and_deliveries_do_not_matter(spark, tmp_path):
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.streaming.live import frame_stream
+    from tickfeatures.streaming.per_ticker import PerTickerFeatureJob
+
+    # made-up frames: two products, some late ticks, and one tick of the second dated a year ahead
+    rnd = random.Random(9)
+    frames = []
+    for i in range(300):
+        lag = rnd.choice([0, 0, 0, 20, 100, 500])
+        product = rnd.choice(["AAA-USD", "BBB-USD"])
+        frames.append((i, at(10 * i), product, 10 * i - lag, rnd.randrange(1, 99)))
+    frames[100] = (100, at(1000), "BBB-USD", 365 * 86400, 5)
+
+    def message(product, seconds, price):
+        return f'{{"type":"ticker","product_id":"{product}","price":"{price}","time":"{at(seconds).strftime("%Y-%m-%dT%H:%M:%SZ")}"}}'
+
+    rows = [(i, arrival, None, message(*tick)) for i, arrival, *tick in frames]
+    results = []
+    for name, cuts in (("whole", [0, 300]), ("parts", [0, 7, 101, 180, 300])):
+        landing = str(tmp_path / name / "landing")
+        for a, b in zip(cuts, cuts[1:]):
+            spark.createDataFrame(rows[a:b], "frame_id bigint, received_at timestamp, msg_key string, value string").coalesce(1).write.mode(
+                "append").parquet(landing)
+            job = PerTickerFeatureJob(spark, str(tmp_path / name / "job"), f"per_ticker_{name}", live_specs(), state_partitions=2)
+            job.run_available(frame_stream(spark, landing))
+        results.append(sorted(job.window_counts().collect()))
+        assert job.features().count() == sum(r.ticks > 0 for r in results[-1])
+        assert job.late_ticks().count() == sum(r.late_ticks for r in results[-1])
+    assert results[0] == results[1]
+    # Every tick of the first product counts in time or late in each of its closed windows.
+    last = max(seconds for _, _, product, seconds, _ in frames if product == "AAA-USD")
+    five = {r.timestamp // 1_000_000 - T0: r for r in results[0] if r.ticker == "aaa-usd" and r.fg_name == H5.name}
+    assert max(five) <= last - 30
+    for end, r in five.items():
+        assert r.ticks + r.late_ticks == sum(p == "AAA-USD" and end - 300 <= s < end for _, _, p, s, _ in frames)
+    assert sum(r.ticks for r in five.values()) > 3 * sum(r.late_ticks for r in five.values()) > 0

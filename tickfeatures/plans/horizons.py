@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.config import LIVE_VERSION, LIVE_HORIZONS, Horizon
-from tickfeatures.operators import windows
+from tickfeatures.operators import prices, windows
 from tickfeatures.plans import job
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, feed_ticks
+from tickfeatures.session import kept_table
 from tickfeatures.sources.tables import read_table
 
 H5, H10, H60 = LIVE_HORIZONS
@@ -133,6 +134,31 @@ FROM a GROUP BY ALL
 """
 
 
+# Mean price of every window between a ticker's first and last, each price weighted by the time it held.
+TIME_WEIGHTED_PRICE_SQL = f"""
+WITH t AS (
+  SELECT ticker, price, epoch_us(ts) AS us, lead(epoch_us(ts)) OVER (PARTITION BY ticker ORDER BY ts, frame_id) AS until
+  FROM ({DECODE_TICKS_SQL}) x
+), h AS (
+  SELECT fg_name, size_m * 60000000::BIGINT AS size, slide_m * 60000000::BIGINT AS slide
+  FROM (VALUES ('eth_usd_price_5_min', 5, 1), ('eth_usd_price_10_min', 10, 5), ('eth_usd_price_60_min', 60, 10)) h(fg_name, size_m, slide_m)
+), span AS (
+  SELECT h.fg_name, h.size, h.slide, ticker, min(us) AS first_us, (min(us) // slide + 1) * slide AS low, (max(us) // slide) * slide + size AS high
+  FROM t CROSS JOIN h GROUP BY h.fg_name, h.size, h.slide, ticker
+), e AS (
+  SELECT fg_name, ticker, size, first_us, g.e AS "timestamp" FROM span CROSS JOIN LATERAL generate_series(low, high, slide) AS g(e)
+)
+SELECT e.fg_name, e.ticker, e."timestamp",
+       CAST(sum(CAST(price AS DOUBLE) * (least(coalesce(until, "timestamp"), "timestamp") - greatest(us, "timestamp" - size)))
+            / any_value("timestamp" - greatest(first_us, "timestamp" - size)) AS FLOAT) AS price_twa,
+       count(*) FILTER (WHERE us >= "timestamp" - size) AS ticks,
+       any_value("timestamp" - greatest(first_us, "timestamp" - size)) AS covered_us
+FROM e JOIN t ON t.ticker = e.ticker AND t.us < e."timestamp"
+ AND (until IS NULL OR until > e."timestamp" - size OR us >= e."timestamp" - size)
+GROUP BY e.fg_name, e.ticker, e."timestamp"
+"""
+
+
 @job
 def feed_horizon(spark: SparkSession, base_dir: str, horizon: Horizon) -> DataFrame:
     """Features of one horizon over all decoded feed ticks."""
@@ -215,3 +241,16 @@ def spec_driven_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window features for every declared feature table version."""
     specs = read_table(spark, base_dir, "feature_specs")
     return windows.spec_windows(feed_ticks(spark, base_dir), specs)
+
+
+@job
+def time_weighted_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average price per ticker and window, each price weighted by how long it held; windows without ticks have a row too."""
+    return prices.time_weighted_prices(feed_ticks(spark, base_dir))
+
+
+@job
+def price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 5th and 95th percentile of price per ticker and window, from a kept table of sketches per minute."""
+    sketches = kept_table(prices.minute_sketches(feed_ticks(spark, base_dir)), "price_percentiles", base_dir)
+    return prices.price_percentiles(sketches)

@@ -27,6 +27,7 @@ from tickfeatures.sources.events import events_as_ticks
 from tickfeatures.sources.tables import read_table, stream_path, table_path
 from tickfeatures.streaming import replay
 from tickfeatures.streaming.live import FRAME_SCHEMA, LiveFeatureJob, frame_stream
+from tickfeatures.streaming.per_ticker import PerTickerFeatureJob
 
 # When the live job is stopped and resumed: after the feed's first day.
 SECOND_DELIVERY = datetime(2024, 3, 5, tzinfo=timezone.utc)
@@ -131,6 +132,24 @@ STREAM_RESTART_SQL = _two_deliveries_sql(
     "SELECT min(received_at) + (max(received_at) - min(received_at)) / 2 AS r FROM feed_frames"
 )
 
+# Closed windows by their own ticker's clock, with ticks in time and late ones; ticks arrive by received_at and frame_id.
+PER_TICKER_LIVE_JOB_SQL = f"""
+WITH t AS (SELECT frame_id, ticker, price, epoch_us(ts) AS us, received_at FROM ({_TICKS_WITH_ARRIVAL_SQL}) x),
+c AS (
+  SELECT *, max(us) OVER (PARTITION BY ticker) AS clock,
+         max(us) OVER (PARTITION BY ticker ORDER BY received_at, frame_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM t
+), h AS ({_HORIZONS_SQL}),
+a AS (
+  SELECT h.fg_name, c.*, (c.us // (h.slide_m * 60000000::BIGINT) + g.k) * (h.slide_m * 60000000::BIGINT) AS "timestamp"
+  FROM c CROSS JOIN h CROSS JOIN LATERAL generate_series(1, h.size_m // h.slide_m) AS g(k)
+), l AS (SELECT *, coalesce("timestamp" + 30000000 <= before, false) AS late FROM a WHERE "timestamp" + 30000000 <= clock)
+SELECT fg_name, 6 AS fg_version, ticker, "timestamp", CAST(avg(price) FILTER (WHERE NOT late) AS FLOAT) AS price_avg,
+       max(price) FILTER (WHERE NOT late) AS price_max, min(price) FILTER (WHERE NOT late) AS price_min,
+       count(*) FILTER (WHERE NOT late) AS ticks, count(*) FILTER (WHERE late) AS late_ticks
+FROM l GROUP BY fg_name, ticker, "timestamp"
+"""
+
 # The single-product live job, stopped and resumed after the feed's first day, with the rows of its online table marked.
 RUN_LIVE_JOB_SQL = f"""
 SELECT *, "timestamp" = max("timestamp") OVER (PARTITION BY fg_name, ticker) AS online
@@ -185,11 +204,11 @@ GROUP BY h.fg_name
 
 
 def live_job(
-    spark: SparkSession, base_dir: str, name: str, products: Sequence[str] | None = None
+    spark: SparkSession, base_dir: str, name: str, products: Sequence[str] | None = None, kind: type[LiveFeatureJob] = LiveFeatureJob
 ) -> LiveFeatureJob:
     specs = live_version_specs(read_table(spark, base_dir, "feature_specs"), LIVE_VERSION)
     partitions = state_partitions(spark, table_path(base_dir, "feed_frames"))
-    return LiveFeatureJob(
+    return kind(
         spark, run_folder(spark, name), f"live_{name}_{uuid.uuid4().hex[:8]}", specs, products=products, state_partitions=partitions
     )
 
@@ -302,6 +321,14 @@ def run_live_job(
     )
 
 
+@job
+def per_ticker_live_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live job with a clock per ticker: every closed window with its ticks in time and its late ones."""
+    j = live_job(spark, base_dir, "per_ticker_live_job", kind=PerTickerFeatureJob)
+    j.run_available(landed_frames(spark, base_dir))
+    return j.window_counts().withColumn("fg_version", F.lit(LIVE_VERSION)).select(*FEATURE_ROW, "ticks", "late_ticks")
+
+
 @job
 def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """5-minute event features as a stream: each window appended once, when the watermark closes it."""

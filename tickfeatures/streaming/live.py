@@ -29,8 +29,9 @@ same folder resumes where it stopped, with no row lost or written twice.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,6 +234,10 @@ class LiveFeatureJob:
         s = self.spark.readStream.schema(DECODED_SCHEMA).parquet(self.decoded_path)
         return s.where(F.col("outcome") == "tick").select("frame_id", "ticker", "ts", "price", "received_at")
 
+    def upstream(self, frames: DataFrame) -> list[tuple[Callable[[dict], StreamingQuery], str]]:
+        """The queries before the feature tables, in order, and the tables they write."""
+        return [(partial(self.start_decode, frames), self.decoded_path)]
+
     def start_features(self, spec: FeatureTableSpec, trigger: dict) -> StreamingQuery:
         with shuffle_partitions(self.spark, self.state_partitions):
             return (
@@ -289,7 +294,8 @@ class LiveFeatureJob:
         self.spark.streams.addListener(self.recorder)
         once = {"availableNow": True}
         try:
-            _finish([self.start_decode(frames, once)])
+            for start, _ in self.upstream(frames):
+                _finish([start(once)])
             queries = [self.start_features(s, once) for s in self.specs]
             _finish(queries)
             if online:
@@ -346,21 +352,23 @@ class LiveFeatureJob:
     def start(self, frames: DataFrame, interval: str = "5 seconds", online: bool = False) -> list[StreamingQuery]:
         """Start the job continuously, one micro-batch every ``interval``.
 
-        The horizon queries read the decoded table through its commit log, so
-        they start with the first batch that the decode query has committed.
+        Queries read the tables before them through their commit logs, so each
+        starts with the first batch that the one before it has committed.
         A listener collects each micro-batch's range-check counts; call
         :meth:`flush_checks` from time to time to append them to the report table.
         """
         self.setup()
         self.spark.streams.addListener(self.recorder)
         trigger = {"processingTime": interval}
-        queries = [self.start_decode(frames, trigger)]
-        # The log's first entries are compacted and removed in time, so any committed batch will do.
-        while not any(name[:1].isdigit() for name in files_in(self.spark, f"{self.decoded_path}/_spark_metadata")):
-            if not queries[0].isActive:
-                _finish(queries)
-                raise RuntimeError("the decode query ended before its first batch")
-            time.sleep(0.2)
+        queries = []
+        for start, path in self.upstream(frames):
+            queries.append(start(trigger))
+            # The log's first entries are compacted and removed in time, so any committed batch will do.
+            while not any(name[:1].isdigit() for name in files_in(self.spark, f"{path}/_spark_metadata")):
+                if not queries[-1].isActive:
+                    _finish(queries[-1:])
+                    raise RuntimeError("a query ended before its first batch")
+                time.sleep(0.2)
         queries += [self.start_features(s, trigger) for s in self.specs]
         return queries + [self.start_online(trigger)] * online
 
