@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -231,3 +232,30 @@ def test_wrapper_of_the_whole_page_is_read(wrapper):
 def test_long_comments_do_not_replace_the_article():
     page = f"<body><div>{LONG}</div><div class='comments'>{LONG.replace('article', 'reader') * 20}</div></body>"
     assert page_text.main_text(page) == " ".join(LONG[3:-4].split())
+
+
+@pytest.mark.parametrize("name, content", [
+    ("share-price", True), ("search-results", True), ("application-form", True), ("has-sidebar", True), ("story", True),
+    ("share-buttons", False), ("main-menu", False), ("ad-slot-3", False), ("site_header", False), ("comments", False),
+])
+def test_parts_are_left_out_by_the_whole_name(name, content):
+    html = f'<article><p>{"A long first part of the article. " * 9}</p><div class="{name}">Shares fell.</div><p>{"Its end. " * 9}</p></article>'
+    assert ("Shares fell." in page_text.main_text(html)) == content
+
+
+def test_headline_in_the_header_of_the_article_is_kept():
+    html = "<body><header><h2>Site</h2></header><article><header><h1>News</h1><span>Share</span></header><p>What happened.</p></article></body>"
+    assert page_text.main_text(html) == "News What happened."
+
+
+@pytest.mark.parametrize("part", ["<div>", "<div>a", "<b>", "<p><h1>x", "<form>x", '<div class="ad">x', "<li>x", "</b><i>"])
+def test_reading_takes_time_in_proportion_to_the_page(part):
+    def seconds(count):
+        best = float("inf")
+        for _ in range(3):
+            start = time.process_time()
+            page_text.main_text(part * count + "text")
+            best = min(best, time.process_time() - start)
+        return best
+
+    assert seconds(16_000) < 16 * seconds(2_000) + 0.05

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tickfeatures.llm import components, fingerprints, languages, lm_scores, near_duplicates, packing, repeats, tokens
+from tickfeatures.llm import components, exchange, fingerprints, languages, lm_scores, near_duplicates, packing, repeats, tokens
 
 SCHEMA = "doc_id bigint, text string, id string, n bigint"
 
@@ -110,6 +110,24 @@ def test_rows_that_repeat_a_key_take_nothing_from_each_other(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 20), (5, 0), (5, 0), (5, 0), (7, 20)]
 
 
+def test_totals_beyond_32_bits_come_back_whole(spark):
+    slices = exchange.slice_documents(spark.createDataFrame([(i, "text") for i in range(6)], "k bigint, t string").repartition(3), "k", "t")
+    names = np.array([1, 2, 1 << 63], np.uint64)
+
+    def ask(documents):
+        return exchange.Questions(names, np.full(3, 3_000_000_000))
+
+    def total(asked, numbers):
+        _, name = np.unique(asked, return_inverse=True)
+        return np.bincount(name, numbers)[name].astype(np.int64)
+
+    def use(documents, totals):
+        return pa.RecordBatch.from_arrays([pa.array([totals.tolist()])], ["totals"])
+
+    rows = exchange.look_up(slices, ask, total, use, "totals array<bigint>").collect()
+    assert {tuple(r.totals) for r in rows} == {(len(rows) * 3_000_000_000,) * 3} and len(rows) > 1
+
+
 def test_language_model_scores_equal_brute_force(docs, corpus):
     lists = {i: plain_words(text) for i, text, *_ in corpus}
     count = collections.Counter(tuple(w[k : k + n]) for w in lists.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))

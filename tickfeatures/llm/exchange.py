@@ -151,7 +151,7 @@ def look_up(
             sizes.append(len(names[-1]))
         answers = np.split(answer(np.concatenate(names), np.concatenate(numbers)), np.cumsum(sizes)[:-1])
         return pa.RecordBatch.from_arrays(
-            [bucket["slice"].combine_chunks(), bucket["bucket"].combine_chunks(), pa.array([pack(a.astype("<u4")) for a in answers])],
+            [bucket["slice"].combine_chunks(), bucket["bucket"].combine_chunks(), pa.array([pack(a.astype("<i8")) for a in answers])],
             ["slice", "bucket", "answers"],
         )
 
@@ -161,9 +161,9 @@ def look_up(
                 documents = documents_of(data.as_py())
                 names = ask(documents).names
                 order, _ = _dealt(names, buckets)
-                given = np.empty(len(names), np.uint32)
+                given = np.empty(len(names), np.int64)
                 by_bucket = sorted((replies.as_py() or []), key=lambda r: r["bucket"])
-                given[order] = np.concatenate([np.zeros(0, "<u4"), *(unpack(r["answers"], "<u4") for r in by_bucket)])
+                given[order] = np.concatenate([np.zeros(0, "<i8"), *(unpack(r["answers"], "<i8") for r in by_bucket)])
                 yield use(documents, given)
 
     replies = (

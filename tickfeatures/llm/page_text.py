@@ -18,13 +18,15 @@ has the empty text; a page without a host is read by itself.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 from tickfeatures.operators.joins import small_side
 from tickfeatures.session import materialize
@@ -53,9 +55,18 @@ NOT_CONTENT_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that say where a part stands or how it is made, not what it holds.
+PLACE_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons col column container content fixed float global group icon icons id "
+    "inner item items left link links list local main outer overlay page panel posts primary region right row secondary "
+    "section site slot small sticky strip top unit wrap wrapper zone".split()
+)
+
 # Words by which a class tells what its element has or lacks, not what it is: has-sidebar.
 STATES = frozenset("has have hide is no show with without".split())
 
+HEADLINES = frozenset("h1 h2 h3".split())
+
 NEARLY_ALL = 0.9
 
 # The most text, in characters, that may stand outside a part that holds the page.
@@ -76,69 +87,109 @@ WORD = re.compile(r"[a-z]+")
 
 
 def names_other_content(value: str) -> bool:
-    """Whether one of the names in a class, id or role begins or ends with a word for other content."""
+    """Whether one of the names in a class, id or role stands for other content.
+
+    A name does if it has a word for other content and else only words for places: ``share-buttons``, but not
+    ``share-price``, and not ``has-sidebar``.
+    """
     for name in value.split():
-        words = WORD.findall(name)
-        if words and not STATES.intersection(words) and (words[0] in NOT_CONTENT_WORDS or words[-1] in NOT_CONTENT_WORDS):
+        words = set(WORD.findall(name))
+        if words & NOT_CONTENT_WORDS and words <= NOT_CONTENT_WORDS | PLACE_WORDS and not words & STATES:
             return True
     return False
 
 
 class Element:
-    """An open element; ``doubted`` are the elements around it, or itself, that may not belong to the article."""
+    """An element of the page.
+
+    ``around`` is the next container around it, or itself, and ``doubted`` the next element around it, or itself, that
+    may not belong to the article.  ``path`` is a digest of the tags and classes of all containers around it.
+    """
 
-    __slots__ = ("tag", "path", "content", "doubted", "cleared")
+    __slots__ = ("tag", "number", "path", "content", "own_header", "parent", "around", "doubted", "size", "cleared")
 
-    def __init__(self, tag: str, path: str, content: bool, doubted: tuple[Element, ...]):
-        self.tag, self.path, self.content = tag, path, content
-        self.doubted, self.cleared = doubted, False
+    def __init__(self, tag: str, number: int = 0, parent: Element | None = None):
+        self.tag, self.number, self.parent = tag, number, parent
+        self.path = parent.path if parent else ""
+        self.content, self.own_header = (parent.content, parent.own_header) if parent else (True, False)
+        self.around = parent.around if parent and tag not in CONTAINERS else self
+        self.doubted = parent.doubted if parent else None
+        self.size, self.cleared = 0, False
+
+    def outer(self) -> Element | None:
+        """The next container around this one."""
+        return self.parent.around if self.parent else None
 
 
 class Block(NamedTuple):
-    """A block of text, the containers around it from the outside in, and its length without links."""
+    """A block of text, the container it stands in, and its length without links."""
 
     text: str
-    around: list[Element]
+    around: Element
     size: int
     headline: bool
 
 
 class PageReader(HTMLParser):
-    """Collects blocks of text, and for each the containers around it."""
+    """Collects blocks of text, and for each the container around it.
+
+    Every step takes the same time however deeply elements are nested.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", True, ())]
-        self.read: list[tuple[list[tuple[str, tuple[Element, ...], int]], list[Element], bool]] = []
-        self.parts: list[tuple[str, tuple[Element, ...], int]] = []
+        self.open = [Element("")]
+        self.opened: Counter[str] = Counter()
+        self.elements = self.open[:]
+        self.read: list[tuple[list[tuple[str, Element | None, int]], Element, bool]] = []
+        self.parts: list[tuple[str, Element | None, int]] = []
 
     def end_block(self) -> None:
         if self.parts:
-            around = [e for e in self.open if e.tag in CONTAINERS]
-            self.read.append((self.parts, around, any(e.tag == "h1" for e in self.open)))
+            self.read.append((self.parts, self.open[-1].around, self.opened["h1"] > 0))
         self.parts = []
 
-    def blocks(self) -> list[Block]:
-        """The blocks of the page without the parts that do not belong to the article."""
-        sizes: dict[tuple[Element, ...], int] = defaultdict(int)
+    def close_from(self, k: int) -> None:
+        self.opened.subtract(e.tag for e in self.open[k:])
+        del self.open[k:]
+
+    def clear_doubts(self) -> None:
+        """Clear the doubted parts that hold the page: hardly any text stands outside them."""
+        outside, inside = 0, defaultdict(list)
         for parts, _, _ in self.read:
             for _, doubted, size in parts:
-                sizes[doubted] += size
-        while True:
-            outside = sizes.pop((), 0)
-            held: dict[Element, int] = defaultdict(int)
-            for doubted, size in sizes.items():
-                held[doubted[0]] += size
-            most = max(held, key=held.__getitem__, default=None)
-            if most is None or outside > min(OUTSIDE, (1 - NEARLY_ALL) * held[most]) or 2 * held[most] <= sum(held.values()):
+                if doubted:
+                    doubted.size += size
+                else:
+                    outside += size
+        held = {e: e.size for e in self.elements if e.doubted is e}
+        for e in reversed(held):
+            around = e.parent.doubted
+            inside[around].append(e)
+            if around:
+                held[around] += held[e]
+        total = sum(held[e] for e in inside[None])
+        largest = [(-held[e], e.number, e) for e in inside[None]]
+        heapify(largest)
+        while largest:
+            most = largest[0][2]
+            if outside > min(OUTSIDE, (1 - NEARLY_ALL) * held[most]) or 2 * held[most] <= total:
                 break
-            cleared: dict[tuple[Element, ...], int] = defaultdict(int, {(): outside})
-            for doubted, size in sizes.items():
-                cleared[doubted[1:] if doubted[0] is most else doubted] += size
-            most.cleared, sizes = True, cleared
+            heappop(largest)
+            most.cleared = True
+            outside += most.size
+            total -= most.size
+            for e in inside[most]:
+                heappush(largest, (-held[e], e.number, e))
+        for e in held:
+            e.cleared = e.cleared and (e.parent.doubted is None or e.parent.doubted.cleared)
+
+    def blocks(self) -> list[Block]:
+        """The blocks of the page without the parts that do not belong to the article."""
+        self.clear_doubts()
         out = []
         for parts, around, headline in self.read:
-            kept = [(data, size) for data, doubted, size in parts if all(e.cleared for e in doubted)]
+            kept = [(data, size) for data, doubted, size in parts if doubted is None or doubted.cleared]
             text = " ".join("".join(data for data, _ in kept).split())
             if text:
                 out.append(Block(text, around, sum(size for _, size in kept), headline))
@@ -147,30 +198,39 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for k in range(len(self.open) - 1, 0, -1):
-            if tag in ENDED_BY.get(self.open[k].tag, ()):
-                del self.open[k:]
-                break
-            if self.open[k].tag in CONTAINERS or self.open[k].tag in ("ul", "ol", "dl", "table"):
-                break
+        if any(self.opened[t] and tag in enders for t, enders in ENDED_BY.items()):
+            for k in range(len(self.open) - 1, 0, -1):
+                if tag in ENDED_BY.get(self.open[k].tag, ()):
+                    self.close_from(k)
+                    break
+                if self.open[k].tag in CONTAINERS or self.open[k].tag in ("ul", "ol", "dl", "table"):
+                    break
         if tag in VOID:
             return
         named = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
-        content = self.open[-1].content and tag not in NOT_CONTENT
-        path = self.open[-1].path
+        element = Element(tag, len(self.elements), self.open[-1])
+        if tag in NOT_CONTENT:
+            # The headline may stand in a header of the article itself.
+            element.own_header = tag == "header" and element.content and self.opened["article"] > 0
+            element.content = False
+        elif tag in HEADLINES and element.own_header:
+            element.content = True
         if tag in CONTAINERS:
-            path += "/" + ".".join([tag, *WORD.findall(named.get("class", ""))])
-        element = Element(tag, path, content, self.open[-1].doubted)
+            element.path = xxh64_hexdigest("/".join([element.path, tag, *WORD.findall(named.get("class", ""))]))
         if tag == "form" or tag not in ("html", "body") and any(map(names_other_content, named.values())):
-            element.doubted += (element,)
+            element.doubted = element
         self.open.append(element)
+        self.opened[tag] += 1
+        self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in NOT_CONTENT:
             self.end_block()
+        if not self.opened[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self.close_from(k)
                 break
             if self.open[k].tag in CONTAINERS and tag not in BLOCKS | NOT_CONTENT:
                 break
@@ -191,23 +251,36 @@ def read_page(html: str | None) -> list[Block]:
 
 def article(blocks: list[Block]) -> list[Block]:
     """The blocks in the lowest container with nearly all text, its headline and the ``article`` around it."""
-    sizes: dict[Element, int] = defaultdict(int)
-    for block in blocks:
-        for element in block.around:
-            sizes[element] += block.size
     enough = NEARLY_ALL * sum(block.size for block in blocks)
-    # From the outside in, all containers with so much text stand in each other.
-    chain = max(([e for e in b.around if sizes[e] >= enough] for b in blocks), key=len, default=[])
+    if not enough:
+        return blocks
+    held: dict[Element, int] = defaultdict(int)
+    for block in blocks:
+        held[block.around] += block.size
+        element = block.around.outer()
+        while element and element not in held:
+            held[element] = 0
+            element = element.outer()
+    outside_in = sorted(held, key=lambda e: e.number)
+    for e in reversed(outside_in[1:]):
+        held[e.outer()] += held[e]
+    # Containers with so much text stand in each other, from the outside in.
+    chain = [e for e in outside_in if e.tag and held[e] >= enough]
     if not chain:
         return blocks
-    at = len(chain) - 1
-    at = max((k for b in blocks if b.headline for k, e in enumerate(chain) if e in b.around), default=at)
-    at = max((k for k, e in enumerate(chain[: at + 1]) if e.tag == "article"), default=at)
-    return [b for b in blocks if chain[at] in b.around]
+    # How many containers of the chain stand around each container, or are it.
+    depth: dict[Element | None, int] = {None: 0}
+    members = set(chain)
+    for e in outside_in:
+        depth[e] = depth[e.outer()] + (e in members)
+    at = len(chain)
+    at = max((depth[b.around] for b in blocks if b.headline and depth[b.around]), default=at)
+    at = max((k for k, e in enumerate(chain[:at], 1) if e.tag == "article"), default=at)
+    return [b for b in blocks if depth[b.around] >= at]
 
 
 def own_path(block: Block) -> str:
-    return block.around[-1].path if block.around else ""
+    return block.around.path
 
 
 def votes(html: str | None) -> list[tuple[str, int]]:

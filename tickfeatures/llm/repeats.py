@@ -124,7 +124,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wit
         _, name = np.unique(names, return_inverse=True)
         least = np.full(name.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, name, keys)
-        return (keys > least[name]).astype(np.uint32)
+        return (keys > least[name]).astype(np.int64)
 
     def use(documents: pa.RecordBatch, given: np.ndarray) -> pa.RecordBatch:
         words, starts, names, first = _read(documents)
