@@ -149,21 +149,28 @@ def test_language_model_scores_equal_brute_force(docs, corpus):
         assert r.log_score == (pytest.approx(want, rel=1e-9) if w else None)
 
 
-def test_fingerprints_follow_the_contents(docs, corpus):
-    got = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
-    ordered = sorted((i, t or "") for i, t, *_ in corpus)
-    texts = dict(ordered)
-    assert set(got) == set(texts)
-    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-    long = [r for i, r in got.items() if len(plain_words(texts[i])) > 100]
-    assert all(r.near_edited > 0.5 for r in long)
-    by_text = collections.defaultdict(set)
-    for i, text in texts.items():
-        by_text[text].add(got[i].fingerprint)
-    assert all(len(prints) == 1 for prints in by_text.values())
+def test_fingerprints_follow_the_contents(docs, corpus, spark):
+    texts = sorted({t or "" for _, t, *_ in corpus})
+    got = {r.text: r.f for r in spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", fingerprints.fingerprint("text").alias("f")).collect()}
+    for r in docs.select("text", fingerprints.fingerprint("text").alias("f")).collect():
+        assert got[r.text or ""] == r.f
+    long = max(texts, key=len)
+    cases = [(long, long, 1.0), (long, long[:3000], 1.0), (long, "other words that stand nowhere else at all", 0.0), ("", None, 1.0), ("", long, 0.0)]
+    near = spark.createDataFrame(cases, "a string, b string, want double").select(
+        "want", fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b")).alias("got")).collect()
+    assert all(r.got == pytest.approx(r.want, abs=0.02) for r in near)
+
+
+def test_likeness_equals_that_of_the_hashes(spark):
+    rng = random.Random(6)
+    sets = [sorted(rng.sample(range(40), k=rng.randrange(12))) for _ in range(80)]
+    rows = ["".join(f"{h:08x}" for h in s) for s in sets]
+    got = spark.createDataFrame(list(zip(range(79), rows, rows[1:])), "i int, a string, b string").select(
+        "i", fingerprints.likeness("a", "b").alias("near")).collect()
+    for r in got:
+        a, b = set(sets[r.i]), set(sets[r.i + 1])
+        assert r.near == (len(a & b) / min(len(a), len(b)) if a and b else float(len(a) == len(b)))
 
 
 def test_merged_fingerprints_are_those_of_the_texts_together(spark):
@@ -262,7 +269,7 @@ def test_languages_on_held_out_and_mixed_texts(spark):
 
 @pytest.mark.parametrize("operator", [
     near_duplicates.similar_documents, repeats.remove_repeats, lm_scores.document_scores,
-    fingerprints.fingerprint_documents, packing.pack_documents,
+    packing.pack_documents,
 ])
 def test_empty_table_and_repeated_rows(spark, docs, operator):
     assert operator(docs.limit(0)).count() == 0

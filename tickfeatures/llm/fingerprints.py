@@ -13,12 +13,9 @@ such text (1) and unlike all others (0).
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickfeatures.llm.words import ALPHANUMERIC, find_words, shingles, text_slices
@@ -50,13 +47,30 @@ def as_text(rows: np.ndarray, hashes: np.ndarray, count: int) -> list[str]:
     return [digits[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
-    """Likeness of fingerprint ``i`` of ``a`` to fingerprint ``i`` of ``b``, for ``count`` texts."""
-    size_a, size_b = np.bincount(a[0], minlength=count), np.bincount(b[0], minlength=count)
-    keys = [(x[0].astype(np.uint64) << np.uint64(32)) | x[1] for x in (a, b)]
-    shared = np.bincount(a[0][np.isin(*keys, assume_unique=True)], minlength=count)
-    smaller = np.minimum(size_a, size_b)
-    return np.where(smaller > 0, shared / np.maximum(smaller, 1), (size_a == size_b).astype(float))
+def fingerprint(text: Column | str, fraction: float = FRACTION) -> Column:
+    """The fingerprint of a text column, as a string of eight hexadecimal digits for each hash."""
+
+    @F.arrow_udf("string")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array(as_text(*fingerprints(texts, fraction), len(texts)), pa.string())
+
+    return prints(text)
+
+
+def likeness(a: Column | str, b: Column | str) -> Column:
+    """Likeness of two fingerprint columns, from 0 to 1; null counts as empty."""
+
+    @F.arrow_udf("double")
+    def shared(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(left.fill_null("").to_pylist(), right.fill_null("").to_pylist()):
+            one, other = (np.frombuffer(bytes.fromhex(f), ">u4") for f in (x, y))
+            smaller = min(len(one), len(other))
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            out.append(both / smaller if smaller else float(len(one) == len(other)))
+        return pa.array(out, pa.float64())
+
+    return shared(a, b)
 
 
 def merged(*fingerprints: Column | str, fraction: float = FRACTION) -> Column:
@@ -75,91 +89,3 @@ def merged(*fingerprints: Column | str, fraction: float = FRACTION) -> Column:
         return pa.array(out, pa.string())
 
     return merge(*fingerprints)
-
-
-def edited(text: str, following: str) -> str:
-    """``text`` with its last quarter replaced by as much of the beginning of ``following``."""
-    quarter = len(text) // 4
-    return text[: len(text) - quarter] + following[:quarter]
-
-
-def with_following(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (``part``, ``again``, ``key``, ``text``) in which every document is followed by the next by key.
-
-    Documents are dealt out by ranges of the key.  The first of each range also
-    goes, marked ``again``, to the end of the range before it, and the first of
-    all to the end of the last range.  Only one text at a time is moved, once.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)] or [0.5], F.lit(100 * parts))).first()[0]
-    cuts = np.unique(np.array(cuts or [0]))
-
-    @F.arrow_udf("int")
-    def part_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, keys.fill_null(int(cuts[0])).to_numpy(zero_copy_only=False)), pa.int32())
-
-    firsts = sorted(docs.groupBy(part_of(key).alias("part")).agg(F.min(key)).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    copied = np.array(sorted(k for k in before if k is not None))
-    to = np.array([before[k] for k in copied.tolist()])
-
-    @F.arrow_udf("array<int>")
-    def parts_of(keys: pa.Array) -> pa.Array:
-        values = keys.fill_null(int(cuts[0])).to_numpy(zero_copy_only=False)
-        own = np.searchsorted(cuts, values).tolist()
-        at = np.minimum(np.searchsorted(copied, values), len(copied) - 1)
-        more = copied[at] == values
-        return pa.array([[p, t] if m else [p] for p, t, m in zip(own, to[at].tolist(), more)], pa.list_(pa.int32()))
-
-    return (
-        docs.select(F.posexplode(parts_of(key)).alias("again", "part"), F.col(key).alias("key"), F.col(text).alias("text"))
-        .repartitionById(parts, "part")
-        .sortWithinPartitions("part", "again", "key")
-    )
-
-
-def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fraction: float = FRACTION) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and their likeness to each other and to the next document.
-
-    ``key`` must be a number; the edited text ends in the beginning of the document with the next greater key.
-    """
-    kind = dict(docs.dtypes)[key]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            for start, end, *_ in text_slices(batch["text"]):
-                part = batch.slice(start, end - start)
-                rows = pa.Table.from_batches([part] if last is None else [last, part]).combine_chunks().to_batches()[0]
-                last = rows.slice(len(rows) - 1)
-                yield from results(rows)
-
-    def results(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        n = len(rows) - 1
-        if n < 1:
-            return
-        texts = [t or "" for t in rows["text"].to_pylist()]
-        changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
-        row, hashes = fingerprints(rows["text"], fraction)
-        own = row < n, row > 0
-        first, following = (row[own[0]], hashes[own[0]]), (row[own[1]] - 1, hashes[own[1]])
-        other = fingerprints(pa.array(changed, pa.large_string()), fraction)
-        out = pa.RecordBatch.from_arrays(
-            [
-                rows["key"].slice(0, n),
-                pa.array([len(t) for t in texts[:n]]),
-                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed]),
-                pa.array(as_text(*first, n)),
-                pa.array(as_text(*other, n)),
-                pa.array(likeness(first, other, n)),
-                pa.array(likeness(first, following, n)),
-            ],
-            ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-        )
-        yield out.filter(pa.array(rows["again"].to_numpy()[:n] == 0))
-
-    return with_following(docs, key, text).mapInArrow(
-        compare,
-        f"key {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
-    ).withColumnRenamed("key", key)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickfeatures.llm import (
     decontamination,
     filter_audit,
-    fingerprints,
     languages,
     licences,
     lm_scores,
@@ -89,11 +88,6 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprint of every document, of an edited version of it, and how alike they are."""
-    return fingerprints.fingerprint_documents(read_table(spark, base_dir, "documents"))
-
-
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents, by CRC-32 of the id, is held out from learning."""
     docs = read_table(spark, base_dir, "documents")
