@@ -4,10 +4,12 @@ import os
 import subprocess
 import sys
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from compare import spark_rows
+from compare import spark_rows, sql_rows
+from tickfeatures import session
 from tickfeatures.config import RangeCheck
 from tickfeatures.plans import backfill, jobs, store, streams
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
@@ -88,3 +90,31 @@ def test_live_command_starts_resumes_and_repeats_nothing(spark, tmp_path, data_d
         assert {r.ticker for r in rows.select("ticker").distinct().collect()} == {"eth-usd"}
         counts.append(rows.count())
     assert 0 < counts[0] < counts[1] == counts[2]
+
+
+def test_an_upsert_rewrites_only_the_days_of_new_rows(spark, data_dir, tmp_path):
+    base, source = str(tmp_path), f"{data_dir}/sf0.001"
+    frames = spark.read.parquet(f"{source}/feed_frames.parquet")
+    spark.read.parquet(f"{source}/store_rows.parquet").write.parquet(f"{base}/store_rows.parquet")
+    folder = session.job_folder(spark, "merge_new_features", base).removeprefix("file:")
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+    def day(path):
+        return path.split("day=")[1][:10]
+
+    # The feed covers two days; then its first day is all that is left of it.
+    for part in (frames, frames.where("received_at < timestamp'2024-03-05'")):
+        before = files() if os.path.isdir(folder) else {}
+        part.write.mode("overwrite").parquet(f"{base}/feed_frames.parquet")
+        columns, got = spark_rows(jobs.merge_new_features(spark, base))
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for name in ("feed_frames", "store_rows"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet/*.parquet')")
+        assert got == sql_rows(con, jobs.MERGE_NEW_FEATURES_SQL, columns)
+    after = files()
+    same = {day(p) for p in before if after.get(p) == before[p]}
+    assert {"2024-03-01", "2024-03-02"} <= same
+    assert not same & {"2024-03-04", "2024-03-05"}

@@ -2,6 +2,7 @@
 
 from tickfeatures.functions.columns import (
     epoch_micros,
+    event_day,
     event_time_from_text,
     finite_price_from_text,
     minute_start_micros,
@@ -13,6 +14,7 @@ from tickfeatures.functions.columns import (
 
 __all__ = [
     "epoch_micros",
+    "event_day",
     "event_time_from_text",
     "finite_price_from_text",
     "minute_start_micros",

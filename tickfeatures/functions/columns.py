@@ -87,3 +87,8 @@ def nested_events() -> Column:
             F.lit(NESTED_EVENT_TIMESTAMP).cast("long").alias("timestamp"),
         )
     )
+
+
+def event_day(us: str | Column) -> Column:
+    """Date of an instant in epoch microseconds, in the session's zone."""
+    return F.to_date(F.timestamp_micros(_col(us)))

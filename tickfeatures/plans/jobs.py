@@ -7,21 +7,24 @@ returns what it wrote, read back from the tables.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfeatures.config import LIVE_VERSION, LIVE_CHECK, LIVE_HORIZONS, SUBSCRIBED_KEY, Horizon
+from tickfeatures.functions.columns import event_day
 from tickfeatures.operators import decode, store, validation, windows
 from tickfeatures.plans import job
 from tickfeatures.plans.backfill import BACKFILL_TICKS_SQL, archive_ticks
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, feed_ticks, frames
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL, three_horizons_sql
 from tickfeatures.plans.store import STORE_HISTORY_COMPACTION_SQL
-from tickfeatures.session import job_folder, kept_table, materialize, run_folder
+from tickfeatures.session import files_in, job_folder, materialize, run_folder, stored_version
 from tickfeatures.sources.feature_store import FeatureStore, FeatureTableSpec
-from tickfeatures.sources.tables import read_table
+from tickfeatures.sources.tables import read_table, table_path
 
 SETUP_COLUMNS = (
     "fg_name", "fg_version", "columns", "primary_key", "event_time", "online_enabled", "window_minutes",
@@ -282,13 +285,40 @@ def full_history_build(spark: SparkSession, base_dir: str, live_start: datetime
     )
 
 
+def write_days(rows: DataFrame, path: str, replaced: Iterable[date] | None = None) -> None:
+    """Write feature rows into a table with a folder for each day: the whole table, or the days ``replaced``.
+
+    Replaced days that have no row any more get one without values, which readers skip by its null ``source``.
+    """
+    dated = rows.withColumn("day", event_day("timestamp"))
+    marks = rows.sparkSession.createDataFrame([(d,) for d in replaced or ()], "day date")
+    mode = "static" if replaced is None else "dynamic"
+    (
+        dated.unionByName(marks, allowMissingColumns=True).repartitionByRange("day", "fg_name", "ticker")
+        .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("day").parquet(path)
+    )
+
+
 @job
 def merge_new_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert freshly computed version 6 rows into the stored history; rerunning changes nothing."""
+    """Upsert freshly computed version 6 rows into the stored history; rerunning changes nothing.
+
+    The first run writes the whole history.  Later ones rewrite only the days that have new rows, or had some before,
+    until the stored rows themselves change.
+    """
     from tickfeatures.plans.store import new_live_rows, store_rows
 
-    merged = store.merge_features(store_rows(spark, base_dir), new_live_rows(spark, base_dir))
-    return kept_table(merged, "merge_new_features", base_dir)
+    stored, fresh = store_rows(spark, base_dir), materialize(new_live_rows(spark, base_dir))
+    version = stored_version(spark, table_path(base_dir, "store_rows"))
+    path = f"{job_folder(spark, 'merge_new_features', base_dir)}/history-{version}"
+    schema = T.StructType([*store.merge_features(stored, fresh).schema, T.StructField("day", T.DateType())])
+    touched = None
+    if "_SUCCESS" in files_in(spark, path):
+        before = spark.read.schema(schema).parquet(path).where("source = 'new'").select("day")
+        touched = [r.day for r in fresh.select(event_day("timestamp").alias("day")).union(before).distinct().collect()]
+        stored = stored.where(event_day("timestamp").isin(touched))
+    write_days(store.merge_features(stored, fresh), path, touched)
+    return spark.read.schema(schema).parquet(path).where("source is not null").drop("day")
 
 
 def live_version_specs(specs: DataFrame, version: int = LIVE_VERSION) -> list[FeatureTableSpec]:

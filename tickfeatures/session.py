@@ -89,6 +89,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return sum(fs.getContentSummary(s.getPath()).getLength() for s in fs.globStatus(p) or [])
 
 
+def stored_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files; another one after any change."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Streams started here get ``count`` state partitions, for good; batch shuffles keep the session's number."""
