@@ -47,6 +47,15 @@ def as_text(rows: np.ndarray, hashes: np.ndarray, count: int) -> list[str]:
     return [digits[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def likenesses(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
+    """Likeness of fingerprint ``i`` of ``a`` to fingerprint ``i`` of ``b``, for ``count`` texts."""
+    size_a, size_b = np.bincount(a[0], minlength=count), np.bincount(b[0], minlength=count)
+    keys = [(x[0].astype(np.uint64) << np.uint64(32)) | x[1] for x in (a, b)]
+    shared = np.bincount(a[0][np.isin(*keys, assume_unique=True)], minlength=count)
+    smaller = np.minimum(size_a, size_b)
+    return np.where(smaller > 0, shared / np.maximum(smaller, 1), (size_a == size_b).astype(float))
+
+
 def fingerprint(text: Column | str, fraction: float = FRACTION) -> Column:
     """The fingerprint of a text column, as a string of eight hexadecimal digits for each hash."""
 
@@ -57,18 +66,18 @@ def fingerprint(text: Column | str, fraction: float = FRACTION) -> Column:
     return prints(text)
 
 
+def _shared(one: str, other: str) -> float:
+    a, b = (np.frombuffer(bytes.fromhex(f), ">u4") for f in (one, other))
+    smaller = min(len(a), len(b))
+    return len(np.intersect1d(a, b, assume_unique=True)) / smaller if smaller else float(len(a) == len(b))
+
+
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Likeness of two fingerprint columns, from 0 to 1; null counts as empty."""
 
     @F.arrow_udf("double")
     def shared(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.fill_null("").to_pylist(), right.fill_null("").to_pylist()):
-            one, other = (np.frombuffer(bytes.fromhex(f), ">u4") for f in (x, y))
-            smaller = min(len(one), len(other))
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            out.append(both / smaller if smaller else float(len(one) == len(other)))
-        return pa.array(out, pa.float64())
+        return pa.array(map(_shared, left.fill_null("").to_pylist(), right.fill_null("").to_pylist()), pa.float64())
 
     return shared(a, b)
 
