@@ -1,4 +1,4 @@
-"""Streaming behaviour: watermark closing, late ticks, restarts and the delivery replay.
+"""Streaming behaviour: watermark closing, late ticks, restarts and deliveries.
 
 All ticks below are made up for the test.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickfeatures.config import LIVE_HORIZONS, WATERMARK_DELAY
 from tickfeatures.operators import windows
-from tickfeatures.streaming import replay
+from tickfeatures.streaming import deliveries
 
 H5 = LIVE_HORIZONS[0]
 T0 = 1704067200
@@ -64,32 +64,46 @@ def test_late_ticks_fixture(spark, tmp_path):
         s.q.stop()
 
 
-def test_replay_matches_a_drained_stream(spark, tmp_path):
+def random_deliveries():
     rnd = random.Random(7)
-    deliveries, now = [], 0
+    found, now = [], 0
     for _ in range(5):
         now += rnd.randint(60, 400)
         batch = []
         for _ in range(15):
-            lag = rnd.choice([0, 0, 5, 20, 45, 200])
+            lag = rnd.choice([0, 0, 5, 20, 45, 200, 600])
             batch.append((rnd.choice(["a", "b"]), at(max(0, now - lag) + rnd.random()), float(rnd.randint(1, 99))))
-        deliveries.append(batch)
-    s = Stream(spark, str(tmp_path), "replay_check")
-    try:
-        for b in deliveries:
-            s.deliver(b)
-        got = s.rows()
-    finally:
-        s.q.stop()
-    ticks = spark.createDataFrame(
-        [(k, t, p, i) for i, b in enumerate(deliveries) for k, t, p in b],
-        TICK_SCHEMA + ", delivery long",
-    )
-    model = replay.surviving_features(ticks, [H5])
-    want = {(r.ticker, r.timestamp // 1_000_000 - T0): (r.price_avg, r.price_max, r.price_min) for r in model.collect()}
-    assert got == want
-    counts = {r.fg_name: r.dropped for r in replay.dropped_counts(ticks, [H5]).collect()}
-    assert counts[H5.name] == s.dropped()
+        found.append(batch)
+    return found
+
+
+def test_deliveries_drop_ticks_of_closed_windows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "TICKS_PER_FILE", 6)  # several files a delivery, and one delivery too small for them
+    batches = random_deliveries() + [[("a", at(3000), 5.0)]]
+    ticks = spark.createDataFrame([(*t, i) for i, b in enumerate(batches) for t in b], TICK_SCHEMA + ", delivery long")
+    live = deliveries.delivered_windows(ticks, str(tmp_path), [H5])
+    want, dropped, late, clock = {}, 0, 0, float("-inf")
+    for b in batches:
+        seconds = [(k, t.timestamp() - T0, p) for k, t, p in b]
+        for k, t, p in seconds:
+            ends = [(t // 60 + j) * 60 for j in range(1, 6)]
+            gone = [e for e in ends if e <= clock - 30]
+            dropped, late = dropped + len(gone), late + bool(gone)
+            for e in ends:
+                if e not in gone:
+                    want.setdefault((k, e), []).append(p)
+        clock = max(clock, *[t for _, t, _ in seconds])
+    closed = {w: (max(p), min(p), len(p)) for w, p in want.items() if w[1] <= clock - 30}
+    got = {(r.ticker, r.timestamp / 1_000_000 - T0): (r.price_max, r.price_min, r.ticks) for r in live.collect()}
+    assert got == closed
+    lost = deliveries.with_losses(live, ticks, [H5]).agg(F.sum("late_ticks"), F.sum("newly_late")).first()
+    assert tuple(lost) == (dropped, late) and late > 0
+
+
+def test_no_deliveries_no_windows(spark, tmp_path):
+    none = spark.createDataFrame([], TICK_SCHEMA + ", delivery long")
+    live = deliveries.delivered_windows(none, str(tmp_path))
+    assert live.count() == 0 and deliveries.with_losses(live, none).count() == 0
 
 
 def test_restart_resumes_without_loss_or_repeat(spark, tmp_path, data_dir):

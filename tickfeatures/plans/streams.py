@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfeatures.config import LIVE_HORIZONS, LIVE_VERSION, SUBSCRIBED_PRODUCT, WATERMARK_DELAY
-from tickfeatures.operators import windows
+from tickfeatures.operators import delays, windows
 from tickfeatures.plans import job
 from tickfeatures.plans.events import EVENTS_PRICE_5_MIN_SQL, EVENT_TICKS_SQL
 from tickfeatures.plans.feed import DECODE_TICKS_SQL, REJECT_COUNTS_SQL, feed_ticks
 from tickfeatures.plans.horizons import ALL_HORIZONS_SQL
 from tickfeatures.plans.jobs import live_version_specs
-from tickfeatures.session import kept_table, path_exists, run_folder, shuffle_partitions, state_partitions, use_rocksdb_state
+from tickfeatures.session import (
+    files_in, job_folder, kept_table, materialize, path_exists, run_folder, shuffle_partitions, state_partitions, stored_version,
+    use_rocksdb_state,
+)
 from tickfeatures.sources.events import events_as_ticks
 from tickfeatures.sources.tables import read_table, stream_path, table_path
-from tickfeatures.streaming import replay
+from tickfeatures.streaming import deliveries
 from tickfeatures.streaming.live import FRAME_SCHEMA, LiveFeatureJob, frame_stream
 from tickfeatures.streaming.per_ticker import PerTickerFeatureJob
 
@@ -349,16 +352,34 @@ def events_stream_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_ticks(spark, base_dir, extra=["received_at"]).withColumn("delivery", replay.hourly_delivery())
+    """Ticks with their delivery: the UTC hour in which they arrived, in hours since the epoch."""
+    ticks = feed_ticks(spark, base_dir, extra=["received_at"]).where("received_at is not null")
+    return ticks.withColumn("delivery", F.floor(F.unix_seconds("received_at") / 3600))
+
+
+def hourly_history(spark: SparkSession, base_dir: str, ticks: DataFrame) -> DataFrame:
+    """The live windows of hourly deliveries.
+
+    The streams run once for what has landed; while nothing more lands, their table is read again.
+    """
+    landed = stored_version(spark, table_path(base_dir, "feed_frames"))
+    path = f"{job_folder(spark, 'hourly_deliveries', base_dir)}/history-{landed}"
+    if "_SUCCESS" not in files_in(spark, path):
+        rows = deliveries.delivered_windows(ticks, run_folder(spark, "hourly_deliveries"))
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(deliveries.WINDOW_SCHEMA).parquet(path)
+
+
+def _losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    ticks = materialize(hourly_ticks(spark, base_dir))
+    return deliveries.with_losses(hourly_history(spark, base_dir, ticks), ticks)
 
 
 @job
 def stream_late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live horizons when frames land one micro-batch per arrival hour, late ticks dropped."""
-    rows = replay.surviving_features(hourly_ticks(spark, base_dir))
-    return rows.select(
-        "fg_name", F.lit(LIVE_VERSION).alias("fg_version"), "ticker", "timestamp", "price_avg", "price_max", "price_min"
-    )
+    history = hourly_history(spark, base_dir, hourly_ticks(spark, base_dir))
+    return history.withColumn("fg_version", F.lit(LIVE_VERSION)).select(*FEATURE_ROW)
 
 
 @job
@@ -368,7 +389,7 @@ def late_data_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     The repaired history has one row per closed window, so a second repair
     changes nothing.
     """
-    windows = replay.repaired_features(hourly_ticks(spark, base_dir)).withColumn("fg_version", F.lit(LIVE_VERSION))
+    windows = _losses(spark, base_dir).withColumn("fg_version", F.lit(LIVE_VERSION))
     changes = ("late_ticks", "live_avg", "live_max", "live_min")
     repaired = kept_table(windows.select(*FEATURE_ROW, *changes), "late_data_repair", base_dir)
     return repaired.where("late_ticks > 0").select(*FEATURE_ROW[:4], *changes, *FEATURE_ROW[4:])
@@ -376,16 +397,18 @@ def late_data_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def watermark_dropped_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tick-to-window assignments the watermark drops per horizon under hourly deliveries."""
-    return replay.dropped_counts(hourly_ticks(spark, base_dir))
+    """Per horizon, the (tick, window) pairs that the hourly streams dropped, and the ticks dropped from any window."""
+    counts = _losses(spark, base_dir).groupBy("fg_name").agg(
+        F.sum("late_ticks").alias("dropped"), F.sum("newly_late").alias("late_ticks")
+    )
+    names = spark.createDataFrame([(h.name,) for h in LIVE_HORIZONS], "fg_name string")
+    return names.join(counts, "fg_name", "left").fillna(0)
 
 
 @job
 def watermark_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many tick-to-window assignments each candidate watermark delay would drop.
+    """The share of tick-to-window assignments lost at delays from zero to an hour, to choose the delay of a stream.
 
-    Frames land one micro-batch per arrival hour; the result shows, per
-    horizon, the share of assignments lost at delays from zero to an hour, to
-    choose the delay before deploying the stream.
+    Frames land in one delivery per arrival hour.
     """
-    return replay.delay_trade_off(hourly_ticks(spark, base_dir))
+    return delays.delay_trade_off(hourly_ticks(spark, base_dir))

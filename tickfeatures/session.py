@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,17 +101,21 @@ def stored_version(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Streams started here get ``count`` state partitions, for good; batch shuffles keep the session's number."""
-    key = "spark.sql.shuffle.partitions"
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Queries started here see ``value``; the session's own value is then put back."""
     before = spark.conf.get(key)
-    spark.conf.set(key, str(count))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def shuffle_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Streams started here get ``count`` state partitions, for good; batch shuffles keep the session's number."""
+    return setting(spark, "spark.sql.shuffle.partitions", str(count))
+
+
 # A state partition for this many bytes of landed input, and at least so many.
 STATE_PARTITION_BYTES = 128 << 20
 LEAST_STATE_PARTITIONS = 16
