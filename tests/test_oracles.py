@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duckdb_over, spark_rows, sql_rows
-from tickfeatures.plans import backfill, events, feed, horizons, jobs, lag, products, serving, store, streams
+from tickfeatures.plans import analysis, backfill, events, feed, horizons, jobs, lag, products, serving, store, streams
 
 CASES = [
     (feed.decode_ticks, feed.DECODE_TICKS_SQL),
@@ -35,6 +35,7 @@ CASES = [
     (products.ticks_after_delisting, products.TICKS_AFTER_DELISTING_SQL),
     (products.quote_currency_minute_activity, products.QUOTE_CURRENCY_MINUTE_ACTIVITY_SQL),
     (store.store_history_compaction, store.STORE_HISTORY_COMPACTION_SQL),
+    (store.store_time_travel, store.STORE_TIME_TRAVEL_SQL),
     (store.online_view, store.ONLINE_VIEW_SQL),
     (store.conflicting_rewrites, store.CONFLICTING_REWRITES_SQL),
     (store.store_freshness, store.STORE_FRESHNESS_SQL),
@@ -43,6 +44,9 @@ CASES = [
     (serving.online_lookup_latency, serving.ONLINE_LOOKUP_LATENCY_SQL),
     (store.validate_store_by_spec, store.VALIDATE_STORE_BY_SPEC_SQL),
     (store.validation_per_commit, store.VALIDATION_PER_COMMIT_SQL),
+    (analysis.feature_drift, analysis.FEATURE_DRIFT_SQL),
+    (analysis.price_correlation, analysis.PRICE_CORRELATION_SQL),
+    (analysis.price_backtest, analysis.PRICE_BACKTEST_SQL),
     (backfill.candles, backfill.CANDLES_SQL),
     (backfill.backfill_tick_quality, backfill.BACKFILL_TICK_QUALITY_SQL),
     (backfill.backfill_ticker_normalisation, backfill.BACKFILL_TICKER_NORMALISATION_SQL),
@@ -83,7 +87,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "decode_ticks", "rejected_frames", "message_type_counts", "price_5_min", "late_ticks", "late_tick_alerts", "window_coverage", "online_lookup",
     "online_lookup_latency", "time_weighted_price", "per_ticker_live_job",
     "store_history_compaction", "store_consistency_violations", "backfill_tick_quality", "feature_stream_job",
-    "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting",
+    "watermark_dropped_ticks", "validation_per_commit", "ticks_after_delisting", "store_time_travel", "feature_drift", "price_correlation", "price_backtest",
 }]
 
 

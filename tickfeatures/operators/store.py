@@ -37,6 +37,25 @@ def compact_history(store_rows: DataFrame) -> DataFrame:
     )
 
 
+def value_periods(store_rows: DataFrame) -> DataFrame:
+    """The period in which each stored value was current: the store's key, the values, ``valid_from`` and ``valid_to``.
+
+    A write that repeats the values before it (null equals null, NaN equals NaN) goes on with their period.  The last
+    period of a key has no end.  The tables as of an instant are the rows with ``valid_from`` up to it and ``valid_to``
+    null or later.
+    """
+    best = F.max(F.struct("commit_id", *VALUES)).alias("_b")
+    writes = store_rows.groupBy(*STORE_KEY, "committed_at").agg(best)
+    in_order = Window.partitionBy(*STORE_KEY).orderBy("committed_at")
+    values = F.struct(*[F.col("_b").getField(c).alias(c) for c in VALUES])
+    return (
+        writes.select(*STORE_KEY, F.col("committed_at").alias("valid_from"), values.alias("_now"), F.lag(values).over(in_order).alias("_before"))
+        .where(~F.col("_now").eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*STORE_KEY).orderBy("valid_from")))
+        .select(*STORE_KEY, "_now.*", "valid_from", "valid_to")
+    )
+
+
 def online_view(history: DataFrame) -> DataFrame:
     """Per table version and ticker, the row with the greatest event time.
 

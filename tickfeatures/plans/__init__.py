@@ -36,7 +36,7 @@ def all_jobs() -> dict[str, Callable]:
     import importlib
 
     found = {}
-    for mod in ("feed", "horizons", "events", "lag", "products", "store", "backfill", "jobs", "streams", "serving"):
+    for mod in ("feed", "horizons", "events", "lag", "products", "store", "backfill", "jobs", "streams", "serving", "analysis"):
         m = importlib.import_module(f"tickfeatures.plans.{mod}")
         for name, fn in vars(m).items():
             if getattr(fn, "is_job", False) and not name.startswith("_") and fn.__module__ == m.__name__:

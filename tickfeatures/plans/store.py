@@ -22,6 +22,23 @@ QUALIFY row_number() OVER (
            price_min DESC NULLS LAST) = 1
 """
 
+# Values of each key with the time from their first write to the next different one.
+STORE_TIME_TRAVEL_SQL = """
+WITH w AS (
+  SELECT fg_name, fg_version, ticker, "timestamp", committed_at, struct_pack(price_avg, price_max, price_min) AS v
+  FROM store_rows
+  QUALIFY row_number() OVER (
+    PARTITION BY fg_name, fg_version, ticker, "timestamp", committed_at
+    ORDER BY commit_id DESC, price_avg DESC NULLS LAST, price_max DESC NULLS LAST, price_min DESC NULLS LAST) = 1
+), c AS (
+  SELECT * FROM w
+  QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY fg_name, fg_version, ticker, "timestamp" ORDER BY committed_at)
+)
+SELECT fg_name, fg_version, ticker, "timestamp", v.price_avg, v.price_max, v.price_min, committed_at AS valid_from,
+       lead(committed_at) OVER (PARTITION BY fg_name, fg_version, ticker, "timestamp" ORDER BY committed_at) AS valid_to
+FROM c
+"""
+
 # Row with the greatest event time per table version and ticker.
 ONLINE_VIEW_SQL = f"""
 SELECT * FROM ({STORE_HISTORY_COMPACTION_SQL}) h
@@ -120,6 +137,12 @@ def store_history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept_table(store.compact_history(store_rows(spark, base_dir)), "store_history_compaction", base_dir)
 
 
+@job
+def store_time_travel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of periods, from which the feature tables can be read as they stood at any past moment."""
+    return kept_table(store.value_periods(store_rows(spark, base_dir)), "store_time_travel", base_dir)
+
+
 @job
 def online_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the online table: the current feature row per ticker of each stored table version."""
