@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfeatures.operators.joins import small_side
+from tickfeatures.session import materialize
+
 STORE_KEY = ("fg_name", "fg_version", "ticker", "timestamp")
 VALUES = ("price_avg", "price_max", "price_min")
 WRITE_ORDER = ("committed_at", "commit_id")
@@ -190,16 +193,17 @@ def as_of_lookup(
         F.max("_row").alias("_bmax"), F.count_if(F.col("_kind") == 1).alias("_n")
     )
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
-    hot = per_bucket.where(F.col("_n") > max_requests_per_task).select(
-        *keys, "_bucket", F.ceil(F.col("_n") / F.lit(max_requests_per_task)).cast("int").alias("_salts")
-    )
+    # One row per key and bucket: what earlier buckets hold, and over how many tasks the requests are spread.
+    buckets = materialize(per_bucket.select(
+        *keys, "_bucket", F.max("_bmax").over(earlier).alias("_carry"),
+        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_requests_per_task)).cast("int")).alias("_salts"),
+    ))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     spread = F.when(F.col("_kind") == 0, F.sequence(F.lit(0), salts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("request_id"), salts).cast("int"))
     )
     salted = (
-        events.join(hot, [*keys, "_bucket"], "left")
+        events.join(small_side(buckets), [*keys, "_bucket"], "left")
         .withColumn("_salt", F.explode(spread))
         .repartition(*keys, "_bucket", "_salt")
     )
@@ -208,7 +212,7 @@ def as_of_lookup(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     within = salted.withColumn("_run", F.max("_row").over(running)).where(F.col("_kind") == 1)
-    answered = within.join(carry, [*keys, "_bucket"], "left").withColumn("_ans", F.greatest("_run", "_carry"))
+    answered = within.withColumn("_ans", F.greatest("_run", "_carry"))
     unkeyed = requests.where(F.col("ticker").isNull()).withColumns({"_ans": F.lit(None).cast(row_type), "_t": F.col("requested_at")})
     cols = ["request_id", "ticker", "fg_name", "fg_version", "_t", "_ans"]
     return answered.select(*cols).unionByName(unkeyed.select(*cols)).select(
