@@ -374,3 +374,55 @@ def test_clocks_of_tickers_are_apart_and_deliveries_do_not_matter(spark, tmp_pat
     for end, r in five.items():
         assert r.ticks + r.late_ticks == sum(p == "AAA-USD" and end - 300 <= s < end for _, _, p, s, _ in frames)
     assert sum(r.ticks for r in five.values()) > 3 * sum(r.late_ticks for r in five.values()) > 0
+
+
+def test_a_busy_ticker_is_spread_over_tasks_and_a_repeated_batch_writes_nothing(spark, tmp_path):
+    from tickfeatures.plans.jobs import live_specs
+    from tickfeatures.session import setting
+    from tickfeatures.streaming.live import frame_stream
+    from tickfeatures.streaming.per_ticker import PerTickerFeatureJob
+
+    # made-up frames of one product: three arrive at a time, and many are late
+    rnd = random.Random(4)
+    ticks = [(i, i // 3 * 9, i // 3 * 9 - rnd.choice([0, 0, 40, 200, 900, 5000]), rnd.randrange(1, 99)) for i in range(1200)]
+    rows = [
+        (i, at(arrival), None, f'{{"type":"ticker","product_id":"AAA-USD","price":"{price}","time":"{at(s).strftime("%Y-%m-%dT%H:%M:%SZ")}"}}')
+        for i, arrival, s, price in ticks
+    ]
+    schema = "frame_id bigint, received_at timestamp, msg_key string, value string"
+    landing = str(tmp_path / "landing")
+
+    def run():
+        job = PerTickerFeatureJob(spark, str(tmp_path / "job"), "busy_ticker", live_specs(), state_partitions=4)
+        # These few ticks are spread like many: joins shuffle, and each task's rows are in a file of their own.
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            job.run_available(frame_stream(spark, landing))
+        return job, {(r.fg_name, r.timestamp // 1_000_000 - T0): r[3:] for r in job.window_counts().collect()}
+
+    for part in (rows[:700], rows[700:]):
+        spark.createDataFrame(rnd.sample(part, len(part)), schema).write.mode("append").parquet(landing)
+        job, got = run()
+
+    want, clock = {}, None
+    for _, _, s, price in ticks:
+        for h in LIVE_HORIZONS:
+            slide, size = h.slide_minutes * 60, h.window_minutes * 60
+            for end in range(s // slide * slide + slide, s + size + 1, slide):
+                on_time, late = want.setdefault((h.name, end), ([], []))
+                (late if clock is not None and end + 30 <= clock else on_time).append(price)
+        clock = s if clock is None else max(clock, s)
+    want = {k: v for k, v in want.items() if k[1] + 30 <= clock}
+    assert {k: (r[1], r[2], r[3], r[4]) for k, r in got.items()} == {
+        k: (max(v, default=None), min(v, default=None), len(v), len(late)) for k, (v, late) in want.items()
+    }
+    assert all(abs(got[k][0] - sum(v) / len(v)) < 1e-4 for k, (v, _) in want.items() if v)
+    per_file = [r["count"] for r in job.late_ticks().groupBy(F.input_file_name()).count().collect()]
+    assert max(per_file) < sum(per_file) / 3
+
+    # As if the job had stopped after the last outcomes were written, before they were noted as done.
+    written = job.features().count()
+    commits = tmp_path / "job" / "checkpoints" / "windows" / "commits"
+    for name in ("1", ".1.crc"):
+        (commits / name).unlink()
+    job, again = run()
+    assert again == got and job.features().count() == written == sum(r[3] > 0 for r in got.values())

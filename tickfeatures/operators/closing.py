@@ -8,7 +8,7 @@ table can be told without having kept it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +20,23 @@ from tickfeatures.operators.joins import small_side
 from tickfeatures.session import materialize
 
 
-def closing_times(ticks: DataFrame, horizons: Iterable[Horizon] = LIVE_HORIZONS, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
-    """``(end, closed_us)``: the first arrival that closes windows ending at ``end``, null if none has yet.
+def closing_times(
+    ticks: DataFrame, horizons: Iterable[Horizon] = LIVE_HORIZONS, delay_us: int = WATERMARK_DELAY_US, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``(*keys, end, closed_us)``: the first arrival that closes windows ending at ``end``, null if none has yet.
 
-    ``ticks`` has ``minute_start``, ``ts_us`` and ``r_us``, the arrival.  Has a row for every minute at which a window with
-    ticks ends.  Ticks are reduced to one row a minute before anything is put in order, half a million rows a year.
+    ``ticks`` has ``minute_start``, ``ts_us`` and ``r_us``, the arrival: anything that puts ticks in order.  With ``keys``,
+    each key has a clock of its own.  Has a row for every minute at which a window with ticks ends.  Ticks are reduced to
+    one row a minute before anything is put in order, half a million rows a year.
     """
     reached = F.col("ts_us") - delay_us
-    firsts = ticks.groupBy((reached - F.pmod(reached, F.lit(MINUTE_US))).alias("end")).agg(F.min("r_us").alias("first_us"))
-    ends = ticks.select("minute_start").distinct().select(
-        F.explode(F.array_distinct(windows.tagged_window_ends(F.col("minute_start"), MINUTE_US, horizons)["timestamp"])).alias("end")
+    firsts = ticks.groupBy(*keys, (reached - F.pmod(reached, F.lit(MINUTE_US))).alias("end")).agg(F.min("r_us").alias("first_us"))
+    ends = ticks.select(*keys, "minute_start").distinct().select(
+        *keys, F.explode(F.array_distinct(windows.tagged_window_ends(F.col("minute_start"), MINUTE_US, horizons)["timestamp"])).alias("end")
     ).distinct()
-    marks = firsts.join(ends.withColumn("wanted", F.lit(True)), "end", "full")
-    later = Window.orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
-    return marks.select("end", F.min("first_us").over(later).alias("closed_us"), "wanted").where("wanted").drop("wanted")
+    marks = firsts.join(ends.withColumn("wanted", F.lit(True)), [*keys, "end"], "full")
+    later = Window.partitionBy(*keys).orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
+    return marks.select(*keys, "end", F.min("first_us").over(later).alias("closed_us"), "wanted").where("wanted").drop("wanted")
 
 
 def closed_windows(ticks: DataFrame, horizons: Iterable[Horizon] = LIVE_HORIZONS, delay_us: int = WATERMARK_DELAY_US) -> DataFrame:

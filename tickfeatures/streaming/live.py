@@ -234,8 +234,8 @@ class LiveFeatureJob:
         s = self.spark.readStream.schema(DECODED_SCHEMA).parquet(self.decoded_path)
         return s.where(F.col("outcome") == "tick").select("frame_id", "ticker", "ts", "price", "received_at")
 
-    def upstream(self, frames: DataFrame) -> list[tuple[Callable[[dict], StreamingQuery], str]]:
-        """The queries before the feature tables, in order, and the tables they write."""
+    def upstream(self, frames: DataFrame) -> list[tuple[Callable[[dict], StreamingQuery], str | None]]:
+        """The queries before the feature tables, in order, and the tables they write; None if one can be read before its first batch."""
         return [(partial(self.start_decode, frames), self.decoded_path)]
 
     def start_features(self, spec: FeatureTableSpec, trigger: dict) -> StreamingQuery:
@@ -364,7 +364,7 @@ class LiveFeatureJob:
         for start, path in self.upstream(frames):
             queries.append(start(trigger))
             # The log's first entries are compacted and removed in time, so any committed batch will do.
-            while not any(name[:1].isdigit() for name in files_in(self.spark, f"{path}/_spark_metadata")):
+            while path and not any(name[:1].isdigit() for name in files_in(self.spark, f"{path}/_spark_metadata")):
                 if not queries[-1].isActive:
                     _finish(queries[-1:])
                     raise RuntimeError("a query ended before its first batch")

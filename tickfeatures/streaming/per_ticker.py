@@ -5,97 +5,114 @@ ticker's windows, and what arrives afterwards is lost.  Here a window closes onl
 when a tick of its own ticker is late enough to close it, and late ticks are
 kept::
 
-    decoded ticks --state by ticker--> closed windows --> one feature table per horizon
+    decoded ticks --clock by ticker--> closed windows --> one feature table per horizon
                                    \\-> late ticks, a row for each window they missed
 
 A ticker's ticks count in the order in which their frames were received, so it
 does not matter into which micro-batches they fall, as long as frames land in that
-order.  The ticks of one ticker and micro-batch are put in order in one task, a few
-numbers each; ``max_files_per_trigger`` of the frame stream bounds them.
+order.  Only the first arrival that closes each minute is put in order, so the ticks
+of a busy ticker are spread over all tasks, however many a micro-batch has.
+
+Each micro-batch writes one folder: the windows it closed, its late ticks, and the
+clocks and open windows from which the next one goes on.  The folder gets its name
+when it is complete, so a micro-batch that is repeated after a stop finds it and
+writes nothing twice.  Like the checkpoints, it needs a file system that renames
+folders in one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickfeatures.config import WATERMARK_DELAY_US, Horizon
-from tickfeatures.operators import validation
-from tickfeatures.session import shuffle_partitions
+from tickfeatures.config import MINUTE_US, WATERMARK_DELAY_US, Horizon
+from tickfeatures.functions.columns import minute_start_micros
+from tickfeatures.operators import validation, windows
+from tickfeatures.operators.closing import closing_times
+from tickfeatures.operators.joins import small_side
+from tickfeatures.session import path_exists, shuffle_partitions
 from tickfeatures.sources.feature_store import FeatureTableSpec
 from tickfeatures.streaming.live import LiveFeatureJob, metric_name
 
-# A closed window (``late`` false) or a window that a late tick missed.
+WINDOW = ["fg_name", "ticker", "timestamp"]
+TOTALS = ["ticks", "price_sum", "price_max", "price_min"]
+
+# By ``kind``: a ``closed`` or ``open`` window, a window that a ``late`` tick missed, or a ticker's ``clock`` in ``ts_us``.
 OUTCOME = (
-    "ticker string, fg_name string, timestamp bigint, price_avg float, price_max float, price_min float, ticks bigint, "
-    "frame_id bigint, ts_us bigint, price float, late boolean"
+    "ticker string, fg_name string, timestamp bigint, ticks bigint, price_sum double, price_max float, price_min float, "
+    "frame_id bigint, ts_us bigint, price float, kind string"
 )
 
-# The ticker's clock and its open windows.
-STATE = "clock bigint, fg_name array<string>, timestamp array<bigint>, ticks array<bigint>, total array<double>, high array<float>, low array<float>"
-
-WINDOW = ["fg_name", "timestamp"]
-
-
-def assignments(ticks: pd.DataFrame, horizons: Sequence[Horizon]) -> pd.DataFrame:
-    """Every window that each tick lies in."""
-    parts = []
-    for h in horizons:
-        first = ticks["ts_us"] // h.slide_us * h.slide_us + h.slide_us
-        for k in range(-(-h.size_us // h.slide_us)):
-            end = first + k * h.slide_us
-            inside = end <= ticks["ts_us"] + h.size_us
-            parts.append(ticks[inside].assign(fg_name=h.name, timestamp=end[inside]))
-    return pd.concat(parts)
-
-
-def by_own_clock(
-    ticks: pd.DataFrame, clock: int | None, opened: pd.DataFrame, horizons: Sequence[Horizon], delay_us: int = WATERMARK_DELAY_US
-) -> tuple[int, pd.DataFrame, pd.DataFrame, pd.DataFrame]:
-    """Apply one ticker's new ticks: its clock, the windows still open, those now closed, and the windows missed."""
-    ticks = ticks.sort_values(["r_us", "frame_id"])
-    earliest = np.iinfo(np.int64).min // 2
-    so_far = np.maximum.accumulate(np.append(earliest if clock is None else clock, ticks["ts_us"].to_numpy()))
-    placed = assignments(ticks.assign(before=so_far[:-1]), horizons)
-    late = placed["timestamp"] + delay_us <= placed["before"]
-    price = placed["price"]
-    new = placed.assign(ticks=1, total=price.astype(float), high=price, low=price)[~late]
-    merged = pd.concat([opened, new[opened.columns]]).groupby(WINDOW, as_index=False).agg(
-        {"ticks": "sum", "total": "sum", "high": "max", "low": "min"}
+EARLIEST, LATEST = -(1 << 63), (1 << 63) - 1
+
+
+def ordered_ticks(ticks: DataFrame) -> DataFrame:
+    """``frame_id, ticker, ts, price, ts_us, minute_start, r_us`` of stored ticks; ``r_us`` is their place in order of arrival."""
+    arrival = F.struct(F.coalesce(F.unix_micros("received_at"), F.lit(LATEST)).alias("us"), F.col("frame_id").alias("id"))
+    return ticks.select(
+        "frame_id", "ticker", "ts", "price", F.unix_micros("ts").alias("ts_us"), minute_start_micros("ts").alias("minute_start"),
+        arrival.alias("r_us"),
+    )
+
+
+def ticker_closings(ticks: DataFrame, before: DataFrame, horizons: Sequence[Horizon], delay_us: int = WATERMARK_DELAY_US) -> DataFrame:
+    """``ticker, end, closed_us``: the place in order of the tick that closes a ticker's windows ending at ``end``, if any."""
+    # What a clock had reached before was reached ahead of all new ticks.
+    reached = before.where("kind = 'clock'").select(
+        "ticker", "ts_us", F.lit(None).cast("long").alias("minute_start"),
+        F.struct(F.lit(EARLIEST).alias("us"), F.lit(EARLIEST).alias("id")).alias("r_us"),
     )
-    closed = merged["timestamp"] + delay_us <= so_far[-1]
-    return int(so_far[-1]), merged[~closed], merged[closed], placed[late]
-
-
-def window_outcomes(ticks: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
-    """Closed windows and missed ones of a stream of ``frame_id, ticker, ts, price, received_at``."""
-    columns = [*WINDOW, "ticks", "total", "high", "low"]
-    kinds = {"fg_name": object, "timestamp": "int64", "ticks": "int64", "total": "float64", "high": "float32", "low": "float32"}
-
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clock, *values = state.get if state.exists else (None, *[[]] * len(columns))
-        opened = pd.DataFrame({c: pd.Series(list(v), dtype=kinds[c]) for c, v in zip(columns, values)})
-        clock, opened, closed, missed = by_own_clock(pd.concat(parts), clock, opened, horizons)
-        state.update((clock, *[opened[c].tolist() for c in columns]))
-        done = closed.rename(columns={"high": "price_max", "low": "price_min"}).assign(price_avg=closed["total"] / closed["ticks"], late=False)
-        out = pd.concat([done, missed.assign(late=True)]).assign(ticker=key[0])
-        out = out.reindex(columns=[c.split()[0] for c in OUTCOME.split(", ")])
-        if len(out):
-            yield out.astype({c: "Int64" for c in ("ticks", "frame_id", "ts_us")})
+    return closing_times(ticks.select(reached.columns).unionByName(reached), horizons, delay_us, ["ticker"])
+
+
+def after_closing() -> Column:
+    return F.coalesce(F.col("r_us") > F.col("closed_us"), F.lit(False))
+
+
+def timed_ticks(ticks: DataFrame, closings: DataFrame) -> DataFrame:
+    """Ticks with ``late``: whether windows that end with the tick's own minute had closed before it."""
+    own_minute = closings.select("ticker", (F.col("end") - MINUTE_US).alias("minute_start"), "closed_us")
+    return ticks.join(own_minute, ["ticker", "minute_start"]).withColumn("late", after_closing()).drop("closed_us")
 
+
+def window_outcomes(
+    timed: DataFrame, closings: DataFrame, before: DataFrame, horizons: Sequence[Horizon], delay_us: int = WATERMARK_DELAY_US
+) -> DataFrame:
+    """What new ticks lead to, as :data:`OUTCOME` rows; ``before`` has the outcomes of the micro-batch before them."""
+    ends = F.inline(windows.tagged_window_ends(F.col("minute_start"), MINUTE_US, horizons))
+    # Later windows close later: a tick in time for the minute's own end is in time for all its windows.
+    in_time = windows.minute_partials(timed.where(~F.col("late"))).withColumnRenamed("tick_count", "ticks").select("ticker", *TOTALS, ends)
+    checked = (
+        timed.where("late").select("ticker", "frame_id", "ts_us", "price", "r_us", ends)
+        .join(closings.withColumnRenamed("end", "timestamp"), ["ticker", "timestamp"]).withColumn("late", after_closing())
+    )
+    price = F.col("price")
+    some = checked.where(~F.col("late")).select(
+        *WINDOW, F.lit(1).cast("long").alias("ticks"), price.cast("double").alias("price_sum"),
+        price.alias("price_max"), price.alias("price_min"),
+    )
+    merged = (
+        in_time.select(some.columns).unionByName(some).unionByName(before.where("kind = 'open'").select(some.columns))
+        .groupBy(*WINDOW).agg(
+            F.sum("ticks").alias("ticks"), F.sum("price_sum").alias("price_sum"),
+            F.max("price_max").alias("price_max"), F.min("price_min").alias("price_min"),
+        )
+    )
+    clocks = (
+        timed.select("ticker", "ts_us").unionByName(before.where("kind = 'clock'").select("ticker", "ts_us"))
+        .groupBy("ticker").agg(F.max("ts_us").alias("ts_us"))
+    )
+    closed = F.col("timestamp") + delay_us <= F.col("ts_us")
+    rows = merged.join(small_side(clocks), "ticker").withColumn("kind", F.when(closed, "closed").otherwise("open")).drop("ts_us")
+    missed = checked.where("late").select(*WINDOW, "frame_id", "ts_us", "price", F.lit("late").alias("kind"))
     return (
-        ticks.select("ticker", "frame_id", "price", F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("r_us"))
-        .groupBy("ticker")
-        .applyInPandasWithState(update, OUTCOME, STATE, "append", GroupStateTimeout.NoTimeout)
-        # The file sink takes no rows that come straight from Python; computing a column converts them.
-        .withColumn("late", F.coalesce("late", F.lit(False)))
+        rows.unionByName(missed, allowMissingColumns=True)
+        .unionByName(clocks.withColumn("kind", F.lit("clock")), allowMissingColumns=True)
     )
 
 
@@ -108,21 +125,45 @@ class PerTickerFeatureJob(LiveFeatureJob):
         return f"{self.root}/outcomes"
 
     def start_windows(self, trigger: dict) -> StreamingQuery:
-        horizons = [Horizon(s.name, s.window_minutes, s.slide_minutes, s.version) for s in self.specs]
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.outcomes_path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
         with shuffle_partitions(self.spark, self.state_partitions):
             return (
-                window_outcomes(self.tick_stream(), horizons)
-                .writeStream.format("parquet").partitionBy("late").outputMode("append")
-                .option("path", self.outcomes_path).option("checkpointLocation", self.checkpoint("windows"))
+                self.tick_stream().writeStream.foreachBatch(self._write_outcomes)
+                .option("checkpointLocation", self.checkpoint("windows"))
                 .trigger(**trigger).queryName(f"windows_{self.database}").start()
             )
 
-    def upstream(self, frames: DataFrame) -> list[tuple[Callable[[dict], StreamingQuery], str]]:
-        return [*super().upstream(frames), (self.start_windows, self.outcomes_path)]
+    def _write_outcomes(self, ticks: DataFrame, batch_id: int) -> None:
+        done = f"{self.outcomes_path}/batch={batch_id}"
+        if path_exists(self.spark, done):
+            return
+        spark = ticks.sparkSession
+        earlier = f"{self.outcomes_path}/batch={batch_id - 1}"
+        before = spark.read.schema(OUTCOME).parquet(earlier) if batch_id else spark.createDataFrame([], OUTCOME)
+        horizons = [Horizon(s.name, s.window_minutes, s.slide_minutes, s.version) for s in self.specs]
+        # Readers pass over names that begin with an underscore.
+        unfinished = f"{self.outcomes_path}/_{batch_id}-{uuid.uuid4().hex[:12]}"
+        placed = ordered_ticks(ticks)
+        closings = ticker_closings(placed, before, horizons).persist()
+        timed = timed_ticks(placed, closings).persist()
+        try:
+            window_outcomes(timed, closings, before, horizons).write.partitionBy("kind").parquet(unfinished)
+        finally:
+            timed.unpersist()
+            closings.unpersist()
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        if not path(done).getFileSystem(self.spark._jsc.hadoopConfiguration()).rename(path(unfinished), path(done)):
+            raise RuntimeError(f"could not rename {unfinished} to {done}")
+
+    def upstream(self, frames: DataFrame) -> list[tuple[Callable[[dict], StreamingQuery], str | None]]:
+        return [*super().upstream(frames), (self.start_windows, None)]
 
     def start_features(self, spec: FeatureTableSpec, trigger: dict) -> StreamingQuery:
-        closed = self.spark.readStream.schema(OUTCOME).parquet(self.outcomes_path).where(~F.col("late") & (F.col("fg_name") == spec.name))
-        rows = closed.select("ticker", "timestamp", "price_avg", "price_max", "price_min")
+        # The pattern names complete micro-batches only.
+        closed = self.spark.readStream.schema(OUTCOME).parquet(f"{self.outcomes_path}/batch=*/kind=closed").where(F.col("fg_name") == spec.name)
+        average = (F.col("price_sum") / F.col("ticks")).cast("float").alias("price_avg")
+        rows = closed.select("ticker", "timestamp", average, "price_max", "price_min")
         return (
             validation.counted(rows, metric_name(spec), spec.check)
             .writeStream.outputMode("append").option("checkpointLocation", self.checkpoint(f"{spec.name}_v{spec.version}"))
@@ -135,11 +176,14 @@ class PerTickerFeatureJob(LiveFeatureJob):
 
     def late_ticks(self) -> DataFrame:
         """``frame_id, ticker, ts, price, fg_name, timestamp``: each late tick and a window that it missed."""
-        return self.outcomes().where("late").select("frame_id", "ticker", F.timestamp_micros("ts_us").alias("ts"), "price", *WINDOW)
+        return self.outcomes().where("kind = 'late'").select(
+            "frame_id", "ticker", F.timestamp_micros("ts_us").alias("ts"), "price", "fg_name", "timestamp"
+        )
 
     def window_counts(self) -> DataFrame:
         """Every closed window with its ticks in time and its late ticks; one that had only late ticks has no prices."""
-        return self.outcomes().groupBy("fg_name", "ticker", "timestamp").agg(
-            *[F.max(c).alias(c) for c in ("price_avg", "price_max", "price_min")],
-            F.coalesce(F.max("ticks"), F.lit(0)).alias("ticks"), F.count_if("late").alias("late_ticks"),
+        return self.outcomes().where("kind in ('closed', 'late')").groupBy(*WINDOW).agg(
+            (F.max("price_sum") / F.max("ticks")).cast("float").alias("price_avg"),
+            F.max("price_max").alias("price_max"), F.max("price_min").alias("price_min"),
+            F.coalesce(F.max("ticks"), F.lit(0)).alias("ticks"), F.count_if(F.col("kind") == "late").alias("late_ticks"),
         )
