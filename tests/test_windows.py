@@ -1,6 +1,7 @@
 """Window features: edges, numeric cases, roll-up equality and plan shape."""
 
 import datetime as dt
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -84,6 +85,22 @@ def test_rollup_equals_direct(spark, rows):
     assert total <= 5 * n
 
 
+def expands_after_shuffles(df) -> bool:
+    """Whether rows are expanded into their windows only where no shuffle follows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_minutes_are_shuffled_before_they_are_expanded_into_windows(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randrange(-90_000, 200_000), rnd.randrange(-9, 99)) for _ in range(900)]
+    t = ticks(spark, rows + rows[:50])
+    got = windows.horizon_features(t)
+    for h in LIVE_HORIZONS:
+        assert sorted(map(str, got.where(F.col("fg_name") == h.name).drop("fg_name").collect())) == sorted(map(str, windows.window_features(t, h).collect()))
+    assert expands_after_shuffles(got)
+
+
 def test_nested_events_constant(spark):
     f = windows.with_nested_events(windows.window_features(ticks(spark, EDGE), H5))
     assert {tuple(tuple(e) for e in r.events) for r in f.collect()} == {(("sku-1", 123),)}

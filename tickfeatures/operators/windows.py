@@ -32,6 +32,9 @@ from tickfeatures.functions.columns import minute_start_micros, nested_events, w
 VALUE_COLUMNS = ("price_avg", "price_max", "price_min")
 DAY_US = 1440 * MINUTE_US
 
+# Length of a block of time in window sizes: a twelfth of the rows is in two blocks.
+SIZES_PER_BLOCK = 12
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -100,6 +103,24 @@ def window_ends(start_us: Column, span_us: int, horizon: Horizon) -> Column:
     return F.sequence(first, last, slide)
 
 
+def _by_block(rows: DataFrame, keys: list[str], start: str, size_us: int) -> DataFrame:
+    """``rows`` shuffled by key and ``_block`` of time, so that windows of up to ``size_us`` can be built where the rows are.
+
+    A row comes once for every block in which a window that holds it ends: once, or twice near the end of a block.
+    """
+    first, last = F.col(start) + MINUTE_US, F.col(start) + size_us
+    blocks = F.sequence(_block_start(first, size_us), _block_start(last, size_us), F.lit(SIZES_PER_BLOCK * size_us))
+    return rows.withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
+
+
+def _block_start(us: Column, size_us: int) -> Column:
+    return us - F.pmod(us, F.lit(SIZES_PER_BLOCK * size_us))
+
+
+def _in_block(size_us: int) -> Column:
+    return _block_start(F.col("timestamp"), size_us) == F.col("_block")
+
+
 def rollup_windows(
     partials: DataFrame,
     horizon: Horizon,
@@ -175,14 +196,34 @@ def rollup_horizons(
     ``minute_start`` meets a condition.
     """
     k = _keys(keys)
+    cols = ["fg_name", *k, "timestamp", (F.col("price_sum") / F.col("tick_count")).cast("float").alias("price_avg"),
+            "price_max", "price_min"]
+    if with_count:
+        cols.append("tick_count")
+    return horizon_totals(partials, horizons, k, counts).select(*cols, *(counts or {}))
+
+
+def horizon_totals(
+    partials: DataFrame,
+    horizons: Iterable[Horizon] = LIVE_HORIZONS,
+    keys: str | Sequence[str] = "ticker",
+    counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The merged partials behind :func:`rollup_horizons`: ``fg_name, *keys, timestamp, tick_count, price_sum, price_max, price_min``.
+
+    Partials are shuffled before they are expanded into windows: a minute is in up to 13 windows of the live horizons.
+    """
+    k = _keys(keys)
     hs = list(horizons)
-    merged = (
-        partials.select(
-            *k, F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, hs)),
+    longest = max(h.size_us for h in hs)
+    return (
+        _by_block(partials, k, "minute_start", longest)
+        .select(
+            *k, "_block", F.inline(tagged_window_ends(F.col("minute_start"), MINUTE_US, hs)),
             "minute_start", "tick_count", "price_sum", "price_max", "price_min",
         )
-        .drop("first")
-        .groupBy("fg_name", *k, "timestamp")
+        .where(_in_block(longest))
+        .groupBy("fg_name", *k, "_block", "timestamp")
         .agg(
             F.sum("tick_count").alias("tick_count"),
             F.sum("price_sum").alias("price_sum"),
@@ -190,12 +231,8 @@ def rollup_horizons(
             F.min("price_min").alias("price_min"),
             *[F.sum(F.when(c, F.col("tick_count")).otherwise(0)).alias(name) for name, c in (counts or {}).items()],
         )
+        .drop("_block")
     )
-    cols = ["fg_name", *k, "timestamp", (F.col("price_sum") / F.col("tick_count")).cast("float").alias("price_avg"),
-            "price_max", "price_min"]
-    if with_count:
-        cols.append("tick_count")
-    return merged.select(*cols, *(counts or {}))
 
 
 def with_nested_events(features: DataFrame) -> DataFrame:
