@@ -6,6 +6,7 @@ All ticks below are made up for the test.
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tickfeatures.config import LIVE_HORIZONS, WATERMARK_DELAY
@@ -418,6 +419,10 @@ def test_a_busy_ticker_is_spread_over_tasks_and_a_repeated_batch_writes_nothing(
     assert all(abs(got[k][0] - sum(v) / len(v)) < 1e-4 for k, (v, _) in want.items() if v)
     per_file = [r["count"] for r in job.late_ticks().groupBy(F.input_file_name()).count().collect()]
     assert max(per_file) < sum(per_file) / 3
+    # The rows of each feature table lie together, so that its stream can pass over the others.
+    tables = [pq.ParquetFile(f).read(["fg_name"])["fg_name"].to_pylist() for f in (tmp_path / "job" / "outcomes").glob("batch=*/kind=closed/*.parquet")]
+    assert any(len(set(names)) > 1 for names in tables)
+    assert all(names == sorted(names) for names in tables)
 
     # As if the job had stopped after the last outcomes were written, before they were noted as done.
     written = job.features().count()

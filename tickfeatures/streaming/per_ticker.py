@@ -40,7 +40,6 @@ from tickfeatures.sources.feature_store import FeatureTableSpec
 from tickfeatures.streaming.live import LiveFeatureJob, metric_name
 
 WINDOW = ["fg_name", "ticker", "timestamp"]
-TOTALS = ["ticks", "price_sum", "price_max", "price_min"]
 
 # By ``kind``: a ``closed`` or ``open`` window, a window that a ``late`` tick missed, or a ticker's ``clock`` in ``ts_us``.
 OUTCOME = (
@@ -80,17 +79,22 @@ def timed_ticks(ticks: DataFrame, closings: DataFrame) -> DataFrame:
     return ticks.join(own_minute, ["ticker", "minute_start"]).withColumn("late", after_closing()).drop("closed_us")
 
 
+def checked_windows(timed: DataFrame, closings: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
+    """Each window of the ticks that are late for one at least, with ``late``: whether that window had closed before the tick."""
+    ends = F.inline(windows.tagged_window_ends(F.col("minute_start"), MINUTE_US, horizons))
+    return (
+        timed.where("late").select("ticker", "frame_id", "ts_us", "price", "r_us", ends)
+        .join(closings.withColumnRenamed("end", "timestamp"), ["ticker", "timestamp"])
+        .select(*WINDOW, "frame_id", "ts_us", "price", after_closing().alias("late"))
+    )
+
+
 def window_outcomes(
-    timed: DataFrame, closings: DataFrame, before: DataFrame, horizons: Sequence[Horizon], delay_us: int = WATERMARK_DELAY_US
+    timed: DataFrame, checked: DataFrame, before: DataFrame, horizons: Sequence[Horizon], delay_us: int = WATERMARK_DELAY_US
 ) -> DataFrame:
     """What new ticks lead to, as :data:`OUTCOME` rows; ``before`` has the outcomes of the micro-batch before them."""
-    ends = F.inline(windows.tagged_window_ends(F.col("minute_start"), MINUTE_US, horizons))
     # Later windows close later: a tick in time for the minute's own end is in time for all its windows.
-    in_time = windows.minute_partials(timed.where(~F.col("late"))).withColumnRenamed("tick_count", "ticks").select("ticker", *TOTALS, ends)
-    checked = (
-        timed.where("late").select("ticker", "frame_id", "ts_us", "price", "r_us", ends)
-        .join(closings.withColumnRenamed("end", "timestamp"), ["ticker", "timestamp"]).withColumn("late", after_closing())
-    )
+    in_time = windows.horizon_totals(windows.minute_partials(timed.where(~F.col("late"))), horizons).withColumnRenamed("tick_count", "ticks")
     price = F.col("price")
     some = checked.where(~F.col("late")).select(
         *WINDOW, F.lit(1).cast("long").alias("ticks"), price.cast("double").alias("price_sum"),
@@ -147,9 +151,12 @@ class PerTickerFeatureJob(LiveFeatureJob):
         placed = ordered_ticks(ticks)
         closings = ticker_closings(placed, before, horizons).persist()
         timed = timed_ticks(placed, closings).persist()
+        checked = checked_windows(timed, closings, horizons).persist()
         try:
-            window_outcomes(timed, closings, before, horizons).write.partitionBy("kind").parquet(unfinished)
+            # In order of their tables, so that the reader of one table skips the rows of the others.
+            window_outcomes(timed, checked, before, horizons).sortWithinPartitions("kind", "fg_name").write.partitionBy("kind").parquet(unfinished)
         finally:
+            checked.unpersist()
             timed.unpersist()
             closings.unpersist()
         path = self.spark._jvm.org.apache.hadoop.fs.Path
