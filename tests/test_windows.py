@@ -91,6 +91,20 @@ def expands_after_shuffles(df) -> bool:
     return plan.index("Generate inline") < plan.index("Exchange")
 
 
+def test_ticks_of_many_keys_are_shuffled_once_and_give_the_same_windows(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.randrange(-9000, 90_000), rnd.randrange(-9, 99)) for _ in range(900)]
+    rows += [("a", s, p) for s in (3540, 3599, 3600, 3601, 3660) for p in (1, 1, float("nan"))]
+    odd = spark.createDataFrame([("a", None, 5.0), ("b", dt.datetime(2024, 1, 1), None), (None, None, None)], SCHEMA)
+    t = ticks(spark, rows).union(odd)
+    for h in (*LIVE_HORIZONS, Horizon("uneven", 7, 2), Horizon("tumble", 1, 1)):
+        got, want = windows.window_features(t, h, many_keys=True), windows.window_features(t, h)
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert expands_after_shuffles(got)
+    assert windows.window_features(ticks(spark, []), H5, many_keys=True).count() == 0
+
+
 def test_minutes_are_shuffled_before_they_are_expanded_into_windows(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", None]), rnd.randrange(-90_000, 200_000), rnd.randrange(-9, 99)) for _ in range(900)]

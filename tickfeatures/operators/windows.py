events_user_price_5_min: shuffle each event once, not once per window

Symptom: events_user_price_5_min shuffled 14 MB for 100000 events.
Evidence: Most users have one event in a window, so grouping before the shuffle merged nothing, and five copies of each event were shuffled.
Fix: Events are shuffled by user and block of time and put in order there; sliding frames give the windows. Other callers of window_features keep the old plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 184 -> 195 s, shuffle 0.88 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 50 MB; at 6 GB of input CPU 910 -> 483 s, shuffle 6.43 -> 0.60 GB, spill 3.79 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 919 -> 302 MB; with hot keys, at 1 GB of input CPU 173 -> 177 s, shuffle 0.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 50 MB.

@@ -22,6 +22,7 @@ Two equivalent plans are offered:
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,13 +47,18 @@ def window_features(
     keys: str | Sequence[str] = "ticker",
     ts: str = "ts",
     price: str = "price",
+    many_keys: bool = False,
 ) -> DataFrame:
     """Average, maximum and minimum price per key and sliding window.
 
     Returns ``*keys, timestamp, price_avg, price_max, price_min``.  Rows with a
-    null time or price are ignored.
+    null time or price are ignored.  ``many_keys`` is for batches in which most
+    keys have few ticks a window, so that grouping them before they are
+    shuffled would leave more rows than there are ticks.
     """
     k = _keys(keys)
+    if many_keys:
+        return _sparse_features(ticks.where(F.col(ts).isNotNull() & F.col(price).isNotNull()), horizon, k, ts, price)
     return (
         ticks.where(F.col(ts).isNotNull() & F.col(price).isNotNull())
         .groupBy(*k, F.window(ts, horizon.size, horizon.slide).alias("window"))
@@ -65,6 +71,35 @@ def window_features(
     )
 
 
+def _sparse_features(ticks: DataFrame, horizon: Horizon, keys: list[str], ts: str, price: str) -> DataFrame:
+    """:func:`window_features` from ticks in order of time: each is shuffled once, not once per window.
+
+    The last tick before a window ends gives the window's row, from the ticks in the window up to then.
+    """
+    step = gcd(horizon.size_us, horizon.slide_us)
+    us = F.unix_micros(ts)
+    series = Window.partitionBy(*keys, "_block").orderBy("_start")
+
+    def window_ending(after: int) -> Column:
+        inside = series.rangeBetween(after - horizon.size_us, 0)
+        return F.struct(
+            (F.col("_start") + after).alias("timestamp"),
+            F.avg(price).over(inside).cast("float").alias("price_avg"),
+            F.max(price).over(inside).alias("price_max"),
+            F.min(price).over(inside).alias("price_min"),
+        )
+
+    ends = [window_ending(after) for after in range(step, horizon.size_us + 1, step)]
+    return (
+        _by_block(ticks.select(*keys, (us - F.pmod(us, F.lit(step))).alias("_start"), price), keys, "_start", horizon.size_us)
+        .select(*keys, "_block", F.lead("_start").over(series).alias("_next"), F.array(*ends).alias("_windows"))
+        .select(*keys, "_block", "_next", F.inline("_windows"))
+        .where(_in_block(horizon.size_us) & (F.pmod(F.col("timestamp") - horizon.size_us, F.lit(horizon.slide_us)) == 0))
+        .where(F.col("_next").isNull() | (F.col("timestamp") <= F.col("_next")))
+        .select(*keys, "timestamp", *VALUE_COLUMNS)
+    )
+
+
 def minute_partials(
     ticks: DataFrame,
     keys: str | Sequence[str] = "ticker",

@@ -75,7 +75,7 @@ def events_price_60_min(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def events_user_price_5_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """5-minute features every minute with one key per user."""
-    return windows.window_features(event_ticks(spark, base_dir, "user_id"), H5, keys="user_id")
+    return windows.window_features(event_ticks(spark, base_dir, "user_id"), H5, keys="user_id", many_keys=True)
 
 
 @job
